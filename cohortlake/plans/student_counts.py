@@ -85,7 +85,11 @@ def _in_enrollment(d: str, as_of: dt.date) -> Column:
 def _with_race(ctx: LoadContext, df: DataFrame, school_year: int) -> DataFrame:
     race = reporting_race_by_key(ctx.table("k12_enrollment"), ctx.table("k12_person_race"), ctx.crosswalk,
                                  school_year)
-    return df.join(race, KEY, "left").withColumn("race_code", F.coalesce("race_code", F.lit(MISSING)))
+    race = race.withColumnsRenamed({k: "_race_" + k for k in KEY})
+    cond = (F.col("k_sid").eqNullSafe(F.col("_race_k_sid")) & (F.col("k_lea") == F.col("_race_k_lea"))
+            & (F.col("k_sch") == F.col("_race_k_sch")))
+    return (df.join(race, cond, "left").drop(*["_race_" + k for k in KEY])
+            .withColumn("race_code", F.coalesce("race_code", F.lit(MISSING))))
 
 
 def _status_flags(ctx: LoadContext, df: DataFrame, flags: list[str]) -> DataFrame:

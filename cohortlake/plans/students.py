@@ -49,9 +49,11 @@ def student_reporting_race(ctx: LoadContext) -> DataFrame:
     ids = (with_student_key(enr)
            .select("student_identifier_state", "lea_identifier_sea_accountability", "school_identifier_sea",
                    "school_year", *KEY).distinct())
-    return (ids.join(race, [*KEY, "school_year"], "left")
+    cond = (ids["k_sid"].eqNullSafe(race["k_sid"]) & (ids["k_lea"] == race["k_lea"])
+            & (ids["k_sch"] == race["k_sch"]) & (ids["school_year"] == race["school_year"]))
+    return (ids.join(race, cond, "left")
             .select("student_identifier_state", "lea_identifier_sea_accountability", "school_identifier_sea",
-                    "school_year", "race_code"))
+                    ids["school_year"], F.coalesce(race["race_code"], F.lit(MISSING)).alias("race_code")))
 
 
 def student_age_on_date(ctx: LoadContext) -> DataFrame:
