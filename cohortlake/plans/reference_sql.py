@@ -85,7 +85,8 @@ def _with(*parts: str) -> str:
 def _age(birth: str, ref: str) -> str:
     n = (f"((year({ref}) * 10000 + month({ref}) * 100 + day({ref})) - "
          f"(year({birth}) * 10000 + month({birth}) * 100 + day({birth})))")
-    return f"CASE WHEN {birth} IS NULL OR floor({n} / 10000) <= 0 THEN -1 ELSE CAST(floor({n} / 10000) AS INT) END"
+    return (f"CASE WHEN {birth} IS NULL OR ({ref}) IS NULL OR floor({n} / 10000) <= 0 THEN -1 "
+            f"ELSE CAST(floor({n} / 10000) AS INT) END")
 
 
 def _code(table: str, expr: str, filt: str | None = None, year: str = "e.school_year", missing: bool = True) -> str:
@@ -472,11 +473,12 @@ FROM k12_enrollment GROUP BY 1, 2, 3 HAVING count(*) > 1
 """
 
 LATEST_SCHOOL_VERSION_SQL = """
-SELECT school_identifier_sea, CAST(arg_max(school_record_start_date_time, o) AS DATE) AS record_start_date,
-       arg_max(school_organization_name, o) AS school_organization_name, arg_max(record_id, o) AS record_id
-FROM (SELECT *, (school_record_start_date_time, run_date_time, record_id) AS o FROM k12_organization
-      WHERE school_identifier_sea IS NOT NULL)
-GROUP BY 1
+SELECT school_identifier_sea, CAST(school_record_start_date_time AS DATE) AS record_start_date,
+       school_organization_name, record_id
+FROM (SELECT *, row_number() OVER (PARTITION BY school_identifier_sea ORDER BY school_record_start_date_time DESC NULLS LAST,
+                                   run_date_time DESC NULLS LAST, record_id DESC) AS rn
+      FROM k12_organization WHERE school_identifier_sea IS NOT NULL)
+WHERE rn = 1
 """
 
 UPSERT_BY_KEY_SQL = """
