@@ -36,8 +36,11 @@ def active_on(start, end, d, as_of) -> Column:
     """
     if isinstance(d, dt.date) and isinstance(as_of, dt.date):
         lit_d = F.lit(d)
-        open_end = col(end).isNull() if as_of >= d else F.lit(False)
-        return (col(start) <= lit_d) & ((col(end) >= lit_d) | open_end)
+        if as_of >= d:
+            end_ok = col(end).isNull() | (col(end) >= lit_d)
+        else:
+            end_ok = col(end).isNotNull() & (col(end) >= lit_d)
+        return (col(start) <= lit_d) & end_ok
     d = F.lit(d) if isinstance(d, dt.date) else d
     return (col(start) <= d) & (d <= F.coalesce(col(end), F.lit(as_of)))
 
