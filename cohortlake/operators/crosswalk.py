@@ -19,24 +19,41 @@ from ..functions.codes import MISSING, norm
 XWALK_COLUMNS = ["crosswalk_id", "school_year", "table_name", "table_filter", "input_code", "output_code"]
 
 
+MAX_YEARS = 10_000
+
+
+def _years(df: DataFrame) -> list[int]:
+    """Distinct non-null school years of a table: a calendar-sized list, checked before collecting."""
+    years = (df.select(F.col("school_year").cast("int").alias("y")).where(F.col("y").isNotNull()).distinct()
+             .limit(MAX_YEARS + 1).collect())
+    if len(years) > MAX_YEARS:
+        raise ValueError("more distinct school years than any calendar holds")
+    return sorted(r["y"] for r in years)
+
+
 def crosswalk_rollover(xwalk: DataFrame, staged_years: DataFrame) -> DataFrame:
     """Give each staged year without mappings a copy of the greatest mapped year.
 
     ``staged_years`` has a ``school_year`` column (duplicates allowed). Rows of
     mapped years are returned unchanged; copies keep the id of the row they
     were copied from. An empty crosswalk raises instead of mapping nothing.
+
+    Both year lists are calendar-sized, so they are resolved first and the
+    copies are generated with ``explode`` over literal years: the result stays
+    a plan over the crosswalk alone, small enough for the planner to broadcast
+    into every code lookup.
     """
-    latest = xwalk.agg(F.max("school_year").alias("y")).first()["y"]
-    if latest is None:
+    mapped = _years(xwalk)
+    if not mapped:
         raise ValueError("the code crosswalk is empty; nothing to roll over")
-    mapped = xwalk.select("school_year").distinct()
-    missing_years = (staged_years.select(F.col("school_year").cast("smallint").alias("school_year"))
-                     .where(F.col("school_year").isNotNull()).distinct()
-                     .join(mapped, "school_year", "left_anti")
-                     .withColumn("source_year", F.lit(latest).cast("smallint")))
-    source = xwalk.where(F.col("school_year") == F.lit(latest)).withColumnRenamed("school_year", "source_year")
-    copies = source.join(missing_years, "source_year", "inner").drop("source_year")
-    return xwalk.select(*XWALK_COLUMNS).unionByName(copies.select(*XWALK_COLUMNS))
+    latest = max(mapped)
+    missing = [y for y in _years(staged_years) if y not in set(mapped)]
+    base = xwalk.select(*XWALK_COLUMNS)
+    if not missing:
+        return base
+    copies = (xwalk.where(F.col("school_year") == F.lit(latest))
+              .withColumn("school_year", F.explode(F.array(*[F.lit(y).cast("smallint") for y in missing]))))
+    return base.unionByName(copies.select(*XWALK_COLUMNS))
 
 
 def code_lookup(xwalk: DataFrame, table: str, table_filter: str | None = None) -> DataFrame:
@@ -64,23 +81,49 @@ class CodeSpec:
     table_filter: str | None = None
 
 
+SEP = "\u001f"
+
+
+def _map_key(table: str, table_filter: str | None, code: Column) -> Column:
+    prefix = f"{table.upper().rstrip()}{SEP}{'' if table_filter is None else table_filter.upper().rstrip()}{SEP}"
+    return F.concat(F.lit(prefix), norm(code))
+
+
+def code_maps(xwalk: DataFrame, specs: list[CodeSpec]) -> DataFrame:
+    """One row per school year holding every lookup the specs need, as a map.
+
+    The map is keyed by table, filter and normalized source code; its size is
+    that of the crosswalk's year slice for those tables, so the whole lookup
+    for a row is one broadcast join on the year plus map probes.
+    """
+    parts = []
+    for table, filt in sorted({(s.table, s.table_filter) for s in specs}, key=lambda t: (t[0], t[1] or "")):
+        lk = code_lookup(xwalk, table, filt)
+        parts.append(lk.select("x_year", _map_key(table, filt, F.col("x_code")).alias("k"), F.col("x_out").alias("v")))
+    allk = parts[0]
+    for p in parts[1:]:
+        allk = allk.unionByName(p)
+    return allk.groupBy("x_year").agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("x_map"))
+
+
 def map_codes(df: DataFrame, xwalk: DataFrame, specs: list[CodeSpec], year_col: str | Column = "school_year",
               missing: str | None = MISSING) -> DataFrame:
     """Translate source code columns to standard codes for each row's year.
 
-    Each spec is one left equi-join on (year, normalized code) against a small
-    lookup. Unmapped or null codes become ``missing`` (None keeps them null).
+    All specs resolve through a single left join on the year against the
+    per-year code maps; unmapped or null codes become ``missing`` (None keeps
+    them null).
     """
+    if not specs:
+        return df
     year = F.col(year_col) if isinstance(year_col, str) else year_col
-    out = df
-    for i, spec in enumerate(specs):
-        lk = code_lookup(xwalk, spec.table, spec.table_filter)
-        y, c, o = f"_xy{i}", f"_xc{i}", f"_xo{i}"
-        lk = lk.select(F.col("x_year").alias(y), F.col("x_code").alias(c), F.col("x_out").alias(o))
-        out = out.join(lk, (year == F.col(y)) & (norm(spec.source) == F.col(c)), "left")
-        value = F.col(o) if missing is None else F.coalesce(F.col(o), F.lit(missing))
-        out = out.withColumn(spec.target, value).drop(y, c, o)
-    return out
+    maps = code_maps(xwalk, specs).withColumnRenamed("x_year", "_xm_year").withColumnRenamed("x_map", "_xm_map")
+    out = df.join(maps, year == F.col("_xm_year"), "left")
+    values = {}
+    for spec in specs:
+        v = F.try_element_at(F.col("_xm_map"), _map_key(spec.table, spec.table_filter, F.col(spec.source)))
+        values[spec.target] = v if missing is None else F.coalesce(v, F.lit(missing))
+    return out.withColumns(values).drop("_xm_year", "_xm_map")
 
 
 def crosswalk_ambiguity(xwalk: DataFrame) -> DataFrame:
