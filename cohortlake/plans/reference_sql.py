@@ -541,3 +541,222 @@ SELECT y.school_year, (SELECT count(*) FROM m) AS members,
           AND upper(rtrim(xw.output_code)) = m.k)) AS unmapped
 FROM (SELECT DISTINCT school_year FROM xw) y
 """
+
+LEA_VERSIONS = """
+lv AS (
+  SELECT * FROM (
+    SELECT o.*, CAST(lea_record_start_date_time AS DATE) AS record_start_date,
+           row_number() OVER (PARTITION BY lea_identifier_sea, CAST(lea_record_start_date_time AS DATE)
+                              ORDER BY run_date_time DESC NULLS LAST, record_id DESC) AS rn
+    FROM k12_organization o WHERE lea_identifier_sea IS NOT NULL) WHERE rn = 1
+)
+"""
+
+DIM_LEAS_SQL = _with(XWALK, LEA_VERSIONS) + f""",
+coded AS (
+  SELECT lv.*, {_code('RefLeaType', 'lv.lea_type', year='lv.school_year')} AS lea_type_code,
+         {_code('RefOperationalStatus', 'lv.lea_operational_status', '000174', year='lv.school_year')} AS operational_status_code,
+         {_code('RefCharterLeaStatus', 'lv.lea_charter_lea_status', year='lv.school_year')} AS charter_code
+  FROM lv)
+SELECT lea_identifier_sea, record_start_date,
+       CAST((SELECT min(b.record_start_date) FROM coded b WHERE b.lea_identifier_sea = c.lea_identifier_sea
+          AND b.record_start_date > c.record_start_date) - INTERVAL 1 DAY AS DATE) AS record_end_date,
+       lea_organization_name, lea_identifier_nces, lea_type_code, operational_status_code,
+       CASE WHEN lea_charter_school_indicator AND lea_type_code IN ('RegularNotInSupervisoryUnion', 'IndependentCharterDistrict')
+            THEN charter_code
+            WHEN EXISTS (SELECT 1 FROM k12_organization WHERE lea_charter_school_indicator) THEN 'NOTCHR' ELSE 'NA' END
+         AS charter_lea_status,
+       lea_is_reported_federally AS reported_federally
+FROM coded c
+"""
+
+DIM_K12_SCHOOLS_SQL = _with(XWALK) + f""",
+sv AS (
+  SELECT * FROM (
+    SELECT o.*, CAST(school_record_start_date_time AS DATE) AS record_start_date,
+           row_number() OVER (PARTITION BY school_identifier_sea, CAST(school_record_start_date_time AS DATE)
+                              ORDER BY run_date_time DESC NULLS LAST, record_id DESC) AS rn
+    FROM k12_organization o WHERE school_identifier_sea IS NOT NULL) WHERE rn = 1)
+SELECT school_identifier_sea, record_start_date,
+       coalesce(CAST((SELECT min(b.record_start_date) FROM sv b WHERE b.school_identifier_sea = s.school_identifier_sea
+                  AND b.record_start_date > s.record_start_date) - INTERVAL 1 DAY AS DATE),
+                CAST(school_record_end_date_time AS DATE)) AS record_end_date,
+       school_organization_name, school_identifier_nces, lea_identifier_sea, ieu_identifier_sea,
+       {_code('RefSchoolType', 's.school_type', year='s.school_year')} AS school_type_code,
+       {_code('RefOperationalStatus', 's.school_operational_status', '000533', year='s.school_year')} AS operational_status_code,
+       school_charter_school_indicator AS charter_school_indicator, school_is_reported_federally AS reported_federally
+FROM sv s
+"""
+
+DIM_PEOPLE_STUDENTS_SQL = """
+WITH g AS (
+  SELECT student_identifier_state AS sid, coalesce(upper(rtrim(first_name)), '') AS f,
+         coalesce(upper(rtrim(middle_name)), '') AS m, coalesce(upper(rtrim(last_or_surname)), '') AS l,
+         coalesce(birthdate, DATE '1900-01-01') AS b, enrollment_entry_date AS s, enrollment_exit_date AS e,
+         min(record_id) AS rid
+  FROM k12_enrollment WHERE student_identifier_state IS NOT NULL GROUP BY ALL)
+SELECT k.student_identifier_state, k.first_name, k.middle_name, k.last_or_surname, k.birthdate,
+       g.s AS record_start_date,
+       coalesce(g.e, CAST((SELECT min(x.s) FROM g x WHERE x.sid = g.sid AND x.s > g.s) - INTERVAL 1 DAY AS DATE))
+         AS record_end_date
+FROM g JOIN k12_enrollment k ON k.record_id = g.rid
+"""
+
+DIM_PEOPLE_STAFF_SQL = """
+WITH g AS (
+  SELECT staff_member_identifier_state AS sid, coalesce(upper(rtrim(first_name)), '') AS f,
+         coalesce(upper(rtrim(middle_name)), '') AS m, coalesce(upper(rtrim(last_or_surname)), '') AS l,
+         coalesce(birth_date, DATE '1900-01-01') AS b, coalesce(upper(rtrim(position_title)), '') AS t,
+         CAST(record_start_date_time AS DATE) AS s, CAST(record_end_date_time AS DATE) AS e, min(record_id) AS rid
+  FROM staff_assignment WHERE staff_member_identifier_state IS NOT NULL GROUP BY ALL)
+SELECT k.staff_member_identifier_state, k.first_name, k.middle_name, k.last_or_surname, k.birth_date, k.position_title,
+       g.s AS record_start_date,
+       coalesce(g.e, CAST((SELECT min(x.s) FROM g x WHERE x.sid = g.sid AND x.s > g.s) - INTERVAL 1 DAY AS DATE))
+         AS record_end_date
+FROM g JOIN staff_assignment k ON k.record_id = g.rid
+"""
+
+K12_PS_PERSON_LINKAGE_SQL = """
+SELECT k.record_id AS k12_record_id, p.record_id AS ps_record_id,
+       coalesce(coalesce(upper(rtrim(k.first_name)), '') = coalesce(upper(rtrim(p.first_name)), '')
+         AND coalesce(upper(rtrim(k.middle_name)), '') = coalesce(upper(rtrim(p.middle_name)), '')
+         AND k.record_start_date_time < coalesce(p.record_end_date_time, TIMESTAMP '2025-06-30 00:00:00')
+         AND coalesce(k.record_end_date_time, TIMESTAMP '2025-06-30 00:00:00') >= p.record_start_date_time, false)
+         AS full_match
+FROM k12_enrollment k JOIN ps_enrollment p
+  ON k.student_identifier_state = p.student_identifier_state
+ AND coalesce(upper(rtrim(k.last_or_surname)), '') = coalesce(upper(rtrim(p.last_or_surname)), '')
+ AND coalesce(k.birthdate, DATE '1900-01-01') = coalesce(p.birthdate, DATE '1900-01-01')
+"""
+
+STAFF_COUNT_FACT_SQL = _with(XWALK, KEYED) + f"""
+SELECT record_id, staff_member_identifier_state, lea_identifier_sea, school_identifier_sea,
+       full_time_equivalency AS fte,
+       {_code('RefK12StaffClassification', 's.k12_staff_classification', year='s.school_year')} AS classification_code,
+       {_code('RefSpecialEducationStaffCategory', 's.special_education_staff_category', year='s.school_year')} AS sped_category_code,
+       {_code('RefTeachingCredentialType', 's.teaching_credential_type', year='s.school_year')} AS credential_code,
+       credential_issuance_date, credential_expiration_date, 1 AS staff_count
+FROM staff_assignment s
+WHERE s.school_year = 2023 AND {_active('s.assignment_start_date', 's.assignment_end_date', '(SELECT ccd FROM cal)')}
+"""
+
+PS_ENROLLMENT_FACT_SQL = _with(XWALK) + f"""
+SELECT record_id, student_identifier_state, institution_ipeds_unit_id,
+       {_code('RefSex', 'p.sex', year='p.school_year')} AS sex_code,
+       {_code('RefAcademicTermDesignator', 'p.academic_term_designator', year='p.school_year')} AS term_code,
+       {_code('RefPSExitOrWithdrawalType', 'p.postsecondary_exit_or_withdrawal_type', year='p.school_year')} AS exit_code,
+       CAST(entry_date AS DATE) AS entry_date, CAST(exit_date AS DATE) AS exit_date, 1 AS enrollment_count
+FROM ps_enrollment p
+WHERE p.sex IS NULL OR {_code('RefSex', 'p.sex', year='p.school_year', missing=False)} IS NOT NULL
+"""
+
+PS_AWARD_FACT_SQL = _with(XWALK) + f""",
+c AS (
+  SELECT a.record_id AS aid, s.record_id AS sid, s.sex,
+         CASE WHEN CAST(s.entry_date AS DATE) = CAST(a.entry_date AS DATE)
+                   OR (a.academic_award_date IS NOT NULL AND CAST(a.academic_award_date AS DATE) >= CAST(s.entry_date AS DATE)
+                       AND CAST(a.academic_award_date AS DATE) <= coalesce(CAST(s.exit_date AS DATE), {AS_OF})) THEN 1
+              WHEN a.academic_award_date IS NOT NULL AND CAST(s.entry_date AS DATE) > CAST(a.academic_award_date AS DATE) THEN 2
+              WHEN a.academic_award_date IS NOT NULL AND coalesce(CAST(s.exit_date AS DATE), {AS_OF}) < CAST(a.academic_award_date AS DATE) THEN 3
+         END AS tier, CAST(s.entry_date AS DATE) AS se
+  FROM ps_academic_award a JOIN ps_enrollment s
+    ON s.student_identifier_state = a.student_identifier_state AND s.institution_ipeds_unit_id = a.institution_ipeds_unit_id),
+best AS (
+  SELECT * FROM (SELECT c.*, row_number() OVER (PARTITION BY aid ORDER BY tier,
+                   CASE WHEN tier = 3 THEN NULL ELSE se END ASC, CASE WHEN tier = 3 THEN se END DESC, sid) AS rn
+                 FROM c WHERE tier IS NOT NULL) WHERE rn = 1)
+SELECT a.record_id, b.sid AS enrollment_record_id, a.student_identifier_state, a.institution_ipeds_unit_id,
+       {_code('RefPescAwardLevelType', 'a.pesc_award_level_type', year='a.school_year')} AS award_level_code,
+       CAST(a.academic_award_date AS DATE) AS award_date,
+       {_code('RefSex', 'b.sex', year='a.school_year')} AS sex_code, 1 AS award_count
+FROM ps_academic_award a LEFT JOIN best b ON b.aid = a.record_id
+"""
+
+SPECIAL_EDUCATION_FACT_SQL = _with(XWALK, KEYED) + f""",
+m AS (SELECT sp.record_id AS srid, min(k.record_id) AS erid FROM sp JOIN e_all k ON {_key('k', 'sp')}
+      AND k.enrollment_entry_date <= coalesce(sp.program_participation_end_date, {AS_OF})
+      AND coalesce(k.enrollment_exit_date, {AS_OF}) >= sp.program_participation_begin_date GROUP BY 1)
+SELECT s.record_id, m.erid AS enrollment_record_id, s.student_identifier_state,
+       s.program_participation_begin_date AS begin_date, s.program_participation_end_date AS end_date,
+       s.special_education_fte AS fte, {_flag('s.idea_indicator')} AS idea_indicator,
+       {_code('RefSpecialEducationExitReason', 's.special_education_exit_reason', year='k.school_year')} AS exit_reason_code,
+       CASE WHEN s.idea_educational_environment_for_school_age IS NOT NULL
+            THEN {_code('RefIDEAEducationalEnvironmentSchoolAge', 's.idea_educational_environment_for_school_age', year='k.school_year')}
+            ELSE {_code('RefIDEAEducationalEnvironmentEC', 's.idea_educational_environment_for_early_childhood', year='k.school_year')}
+       END AS environment_code
+FROM special_education s JOIN m ON m.srid = s.record_id JOIN k12_enrollment k ON k.record_id = m.erid
+"""
+
+DISCIPLINE_FACT_SQL = _with(XWALK, RACE, KEYED) + f""",
+d AS (SELECT *, coalesce(lea_identifier_sea_accountability, '') AS lea, coalesce(school_identifier_sea, '') AS sch
+      FROM discipline WHERE school_year = 2023),
+m AS (SELECT d.record_id AS drid, min(k.record_id) AS erid FROM d JOIN e_all k ON {_key('k', 'd')}
+      AND {_within('d.disciplinary_action_start_date', 'k.enrollment_entry_date', 'k.enrollment_exit_date')} GROUP BY 1)
+SELECT d.record_id, m.erid AS enrollment_record_id, d.student_identifier_state, d.school_identifier_sea,
+       {_code('RefDisciplinaryActionTaken', 'd.disciplinary_action_taken', year='d.school_year')} AS action_code,
+       {_code('RefIdeaInterimRemoval', 'd.idea_interim_removal', year='d.school_year')} AS removal_code,
+       {_code('RefIdeaInterimRemovalReason', 'd.idea_interim_removal_reason', year='d.school_year')} AS removal_reason_code,
+       {_code('RefDisciplineMethodFirearms', 'd.discipline_method_firearm', year='d.school_year')} AS firearm_code,
+       {_code('RefFirearmType', 'd.firearm_type', year='d.school_year')} AS firearm_type_code,
+       coalesce(TRY_CAST(trim(d.duration_of_disciplinary_action) AS DECIMAL(9,2)), 0) AS duration,
+       CASE WHEN EXISTS (SELECT 1 FROM ps WHERE {_key('ps', 'd')} AND ps.english_learner_status AND
+            {_active('ps.english_learner_status_start_date', 'ps.english_learner_status_end_date', 'd.disciplinary_action_start_date')})
+            THEN 'Yes' ELSE 'No' END AS english_learner,
+       CASE WHEN EXISTS (SELECT 1 FROM sp WHERE {_key('sp', 'd')} AND
+            {_active('sp.program_participation_begin_date', 'sp.program_participation_end_date', 'd.disciplinary_action_start_date')})
+            THEN 'Yes' ELSE 'No' END AS idea_indicator,
+       {_race('d', 'd.school_year')} AS race_code, 1 AS discipline_count
+FROM d JOIN m ON m.drid = d.record_id
+"""
+
+RACE_BRIDGE_SQL = _with(XWALK) + """
+SELECT DISTINCT k.record_id,
+       coalesce(l.o, CASE WHEN k.hispanic_latino_ethnicity THEN 'HispanicorLatinoEthnicity' ELSE 'MISSING' END) AS race_code
+FROM k12_enrollment k
+LEFT JOIN k12_person_race p
+  ON p.student_identifier_state = k.student_identifier_state
+ AND coalesce(p.lea_identifier_sea_accountability, '') = coalesce(k.lea_identifier_sea_accountability, '')
+ AND coalesce(p.school_identifier_sea, '') = coalesce(k.school_identifier_sea, '') AND p.school_year = k.school_year
+ AND EXISTS (SELECT 1 FROM lkn WHERE lkn.y = p.school_year AND lkn.t = 'REFRACE' AND lkn.i = upper(rtrim(p.race_type)))
+LEFT JOIN lkn l ON l.y = p.school_year AND l.t = 'REFRACE' AND l.i = upper(rtrim(p.race_type))
+"""
+
+DISABILITY_BRIDGE_SQL = _with(XWALK, KEYED) + f"""
+SELECT DISTINCT e.record_id, coalesce(x.code, 'MISSING') AS disability_code
+FROM e LEFT JOIN (
+  SELECT di.*, {_code('RefIDEADisabilityType', 'di.idea_disability_type_code', year='di.school_year')} AS code FROM di
+  WHERE di.school_year = 2023
+    AND {_active('CAST(di.record_start_date_time AS DATE)', 'CAST(di.record_end_date_time AS DATE)', '(SELECT ccd FROM cal)')}) x
+  ON {_key('x', 'e')}
+"""
+
+
+
+def _school_at(d: str) -> str:
+    return (f"FROM sch WHERE sch.school_identifier_sea = k.school_identifier_sea "
+            f"AND {_active('sch.record_start_date', 'sch.record_end_date', d)}")
+
+
+def _lea_at(c: str) -> str:
+    return (f"(SELECT min(record_start_date) FROM lea WHERE lea.lea_identifier_sea = k.{c} "
+            f"AND {_active('lea.record_start_date', 'lea.record_end_date', 'k.enrollment_entry_date')})")
+
+
+_TIERS = ["k.enrollment_entry_date", "k.enrollment_exit_date", "make_date(k.school_year, 6, 30)"]
+
+K12_ENROLLMENT_FACT_SQL = (
+    "WITH sch AS (" + DIM_K12_SCHOOLS_SQL + "), lea AS (" + DIM_LEAS_SQL + ")\nSELECT k.record_id, coalesce("
+    + ", ".join(f"(SELECT min(record_start_date) {_school_at(d)})" for d in _TIERS) + ") AS school_version_start, "
+    + ", ".join(f"{_lea_at(c)} AS {r}_lea_version_start" for r, c in [
+        ("accountability", "lea_identifier_sea_accountability"), ("attendance", "lea_identifier_sea_attendance"),
+        ("funding", "lea_identifier_sea_funding"), ("graduation", "lea_identifier_sea_graduation"),
+        ("iep", "lea_identifier_sea_individualized_education_program"),
+        ("membership_resident", "lea_identifier_sea_membership_resident")])
+    + ", coalesce(CASE "
+    + " ".join(f"WHEN (SELECT min(record_start_date) {_school_at(d)}) IS NOT NULL "
+               f"THEN (SELECT arg_min(ieu_identifier_sea, record_start_date) {_school_at(d)})" for d in _TIERS)
+    + " END, (SELECT arg_min(ieu_identifier_sea, record_id) FROM k12_organization o "
+      "WHERE o.lea_identifier_sea = k.lea_identifier_sea_accountability)) AS ieu_identifier_sea, "
+      "k.enrollment_entry_date AS entry_date, k.enrollment_exit_date AS exit_date, k.full_time_equivalency AS fte "
+      "FROM k12_enrollment k"
+)

@@ -49,6 +49,19 @@ CASES = {
     "duplicate_key_check": R.DUPLICATE_KEY_CHECK_SQL,
     "mapping_coverage": R.MAPPING_COVERAGE_SQL,
     "upsert_by_key": R.UPSERT_BY_KEY_SQL,
+    "dim_leas": R.DIM_LEAS_SQL,
+    "dim_k12_schools": R.DIM_K12_SCHOOLS_SQL,
+    "dim_people_students": R.DIM_PEOPLE_STUDENTS_SQL,
+    "dim_people_staff": R.DIM_PEOPLE_STAFF_SQL,
+    "k12_ps_person_linkage": R.K12_PS_PERSON_LINKAGE_SQL,
+    "staff_count_fact": R.STAFF_COUNT_FACT_SQL,
+    "ps_enrollment_fact": R.PS_ENROLLMENT_FACT_SQL,
+    "ps_award_fact": R.PS_AWARD_FACT_SQL,
+    "special_education_fact": R.SPECIAL_EDUCATION_FACT_SQL,
+    "discipline_fact": R.DISCIPLINE_FACT_SQL,
+    "race_bridge": R.RACE_BRIDGE_SQL,
+    "disability_bridge": R.DISABILITY_BRIDGE_SQL,
+    "k12_enrollment_fact": R.K12_ENROLLMENT_FACT_SQL,
 }
 
 ORDERED = {"enrollment_trend", "unique_students_by_district", "top_schools", "ordered_sample"}
