@@ -104,18 +104,19 @@ def dim_people_unified(ctx: LoadContext) -> DataFrame:
     k12 = ctx.table("k12_enrollment").where(~F.upper(F.coalesce("data_collection_name", F.lit(""))).contains("DSCP"))
     ps = ctx.table("ps_enrollment")
 
-    def ident(df, p):
+    def ident(df, p, last):
         return df.select(
             F.col("record_id").alias(f"{p}rid"), F.col("student_identifier_state").alias(f"{p}sid"),
             name_key("first_name").alias(f"{p}first"), name_key("middle_name").alias(f"{p}middle"),
-            name_key("last_or_surname").alias(f"{p}last"), birth_key("birthdate").alias(f"{p}birth"),
+            name_key(last).alias(f"{p}last"), birth_key("birthdate").alias(f"{p}birth"),
             F.to_date("record_start_date_time").alias(f"{p}start"),
             F.coalesce(F.to_date("record_end_date_time"), F.lit(as_of)).alias(f"{p}end"),
             F.col("first_name").alias(f"{p}first_t"), F.col("middle_name").alias(f"{p}middle_t"),
             F.col("last_or_surname").alias(f"{p}last_t"), F.col("birthdate").alias(f"{p}birth_t"))
 
-    k = ident(k12.where(F.col("student_identifier_state").isNotNull()), "k_")
-    p = ident(ps.where(F.col("student_identifier_state").isNotNull()), "p_")
+    k = ident(k12.where(F.col("student_identifier_state").isNotNull()), "k_",
+              F.coalesce(F.col("last_or_surname"), F.lit(MISSING)))
+    p = ident(ps.where(F.col("student_identifier_state").isNotNull()), "p_", F.col("last_or_surname"))
     same = ((F.col("k_sid") == F.col("p_sid")) & (F.col("k_birth") == F.col("p_birth"))
             & (F.col("k_first") == F.col("p_first")) & (F.col("k_middle") == F.col("p_middle"))
             & (F.col("k_last") == F.col("p_last")))
