@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators.crosswalk import XWALK_COLUMNS, crosswalk_rollover as _rollover
-from .plans import facts, organizations, people, quality, reports, seeded, student_counts, students
+from .plans import directory, facts, organizations, people, quality, reports, seeded, student_counts, students
+from .plans.load import warehouse_year_load as _year_load
 from .plans.context import LoadContext
 from .plans.settings import reporting_calendar as _calendar
 from .session import new_run_folder
@@ -260,3 +261,22 @@ def reconcile_counts(spark, staging_dir, target_root: str | None = None) -> Data
         target_root = new_run_folder(spark, "bulk-copy")
         bulk_copy.bulk_table_copy(spark, tables, target_root)
     return bulk_copy.reconcile_counts(spark, tables, target_root)
+
+
+def organization_count_fact(spark, staging_dir, school_year=SCHOOL_YEAR) -> DataFrame:
+    return directory.organization_count_fact(_ctx(spark, staging_dir), school_year)
+
+
+def grades_offered_bridge(spark, staging_dir) -> DataFrame:
+    return directory.grades_offered_bridge(_ctx(spark, staging_dir))
+
+
+def data_dictionary(spark, staging_dir) -> DataFrame:
+    return directory.data_dictionary(_ctx(spark, staging_dir), list(STAGING_TABLES))
+
+
+def warehouse_year_load(spark, staging_dir, warehouse_dir: str | None = None, school_year=SCHOOL_YEAR,
+                        as_of=AS_OF, restart: bool = True) -> DataFrame:
+    """Load one school year end to end into ``warehouse_dir`` (a fresh folder when not given)."""
+    warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
+    return _year_load(_ctx(spark, staging_dir, as_of), warehouse_dir, school_year, restart)

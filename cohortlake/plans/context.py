@@ -50,3 +50,7 @@ class LoadContext:
     def crosswalk(self) -> DataFrame:
         """The crosswalk after rollover to every staged enrollment year."""
         return crosswalk_rollover(self.table("code_crosswalk"), self.table("k12_enrollment"))
+
+    def use_crosswalk(self, rolled: DataFrame) -> None:
+        """Use an already rolled-over (for instance written and re-read) crosswalk."""
+        self.__dict__["crosswalk"] = rolled
