@@ -54,3 +54,30 @@ def lowest(fields: dict[str, str], condition: Column | None = None, id_col: str
     else:
         s = F.when(F.col(id_col).isNotNull(), s)
     return F.min(s)
+
+
+def reduced_side(df: DataFrame, group: list[str], fields: list[str], where: Column | None = None,
+                 order: str = "record_id", prefix: str = "r_", keyed: bool = False) -> DataFrame:
+    """Pre-aggregate a right-hand table before it is joined: one row per (student key, ``group``).
+
+    Each group keeps its lowest-``order`` row's ``fields`` (a partial, map-side
+    aggregate), so repeated copies and hot keys collapse before any shuffle and
+    the later join emits at most one row per distinct date rather than one per
+    staged copy. Columns come out prefixed like :func:`right_side`, with the
+    group's lowest id as ``<prefix><order>``.
+    """
+    if not keyed:
+        df = with_student_key(df)
+    if where is not None:
+        df = df.where(where)
+    g = df.groupBy(*KEY, *group).agg(
+        F.min(F.struct(F.col(order).alias("_o"), *[F.col(f).alias(f) for f in fields])).alias("_m"))
+    return g.select(*[F.col(k).alias(prefix + k) for k in KEY], *[F.col(c).alias(prefix + c) for c in group],
+                    F.col("_m._o").alias(prefix + order), *[F.col(f"_m.{f}").alias(prefix + f) for f in fields])
+
+
+def join_one(left: DataFrame, reduced: DataFrame, how: str = "left", prefix: str = "r_") -> DataFrame:
+    """Join a right side reduced to one row per student key: many-to-one, no fan-out,
+    so a skewed key can be split across tasks by adaptive execution."""
+    joined = left.join(reduced, key_match(prefix), how)
+    return joined.drop(*[prefix + k for k in KEY])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import KEY, MISSING, NO, YES, flag_text, norm, with_student_key
 from ..functions.dates import active_on, age_on, overlaps, within
 from ..operators.crosswalk import CodeSpec, map_codes
-from ..operators.temporal import attach, exists, lowest, right_side
+from ..operators.temporal import attach, exists, join_one, lowest, reduced_side
 from .context import LoadContext
 from .settings import membership_grades
 from .students import reporting_race_by_key
@@ -93,22 +93,30 @@ def _with_race(ctx: LoadContext, df: DataFrame, school_year: int) -> DataFrame:
 
 
 def _status_flags(ctx: LoadContext, df: DataFrame, flags: list[str]) -> DataFrame:
-    """'Yes' when a status row of the key has the flag true and starting inside the enrollment."""
-    cols = sorted({c for f in flags for c in STATUS_STARTS[f]})
-    right = right_side(ctx.table("person_status"), ["record_id", *cols])
-    aggs = [_yes_missing(exists(F.col("r_" + STATUS_STARTS[f][0]) &
-                                _in_enrollment("r_" + STATUS_STARTS[f][1], ctx.as_of))).alias(f)
+    """'Yes' when a status row of the key has the flag true and starting inside the enrollment.
+
+    The status table is first reduced to distinct (key, flag, start date) of
+    true flags, so repeated status rows never multiply the join.
+    """
+    ps = with_student_key(ctx.table("person_status"))
+    parts = [ps.where(F.col(STATUS_STARTS[f][0]) & F.col(STATUS_STARTS[f][1]).isNotNull())
+             .select(*KEY, F.lit(f).alias("flag"), F.col(STATUS_STARTS[f][1]).alias("start")) for f in flags]
+    starts = parts[0]
+    for p in parts[1:]:
+        starts = starts.unionByName(p)
+    right = reduced_side(starts.withColumn("record_id", F.lit(0)), ["flag", "start"], [], keyed=True)
+    aggs = [_yes_missing(exists((F.col("r_flag") == F.lit(f)) & _in_enrollment("r_start", ctx.as_of))).alias(f)
             for f in flags]
     return attach(df, right, aggs)
 
 
 def _idea_begins(ctx: LoadContext, df: DataFrame, require_indicator: bool) -> DataFrame:
     """'Yes' when a special-education spell of the key begins inside the enrollment."""
-    right = right_side(ctx.table("special_education"), ["record_id", "program_participation_begin_date",
-                                                         "idea_indicator"])
-    cond = _in_enrollment("r_program_participation_begin_date", ctx.as_of)
+    where = F.col("program_participation_begin_date").isNotNull()
     if require_indicator:
-        cond = cond & F.col("r_idea_indicator")
+        where = where & F.col("idea_indicator")
+    right = reduced_side(ctx.table("special_education"), ["program_participation_begin_date"], [], where)
+    cond = _in_enrollment("r_program_participation_begin_date", ctx.as_of)
     return attach(df, right, [_yes_missing(exists(cond)).alias("idea_indicator")])
 
 
@@ -236,7 +244,7 @@ def hs_grad_ps_enrollment(ctx, school_year: int = 2023) -> DataFrame:
         F.col("student_identifier_state").alias("p_sid"),
         F.coalesce(norm("last_or_surname"), F.lit("")).alias("p_last"),
         F.coalesce("birthdate", F.lit(dt.date(1900, 1, 1))).alias("p_birth"),
-        F.to_date("entry_date").alias("p_entry"))
+        F.to_date("entry_date").alias("p_entry")).distinct()
     cond = ((F.col("student_identifier_state") == F.col("p_sid"))
             & (F.coalesce(norm("last_or_surname"), F.lit("")) == F.col("p_last"))
             & (F.coalesce("birthdate", F.lit(dt.date(1900, 1, 1))) == F.col("p_birth"))
@@ -253,12 +261,14 @@ def membership_count(ctx, school_year: int = 2023) -> DataFrame:
     m = d.membership_date
     e = year_enrollments(ctx, school_year, ["birthdate", "sex", "grade_level"])
     e = e.where(active_on("entry", "exit", m, ctx.as_of) & norm("grade_level").isin(membership_grades(ctx.settings)))
-    right = right_side(ctx.table("person_status"), ["record_id", "economic_disadvantage_status",
-                                                    "eligibility_status_for_school_food_service_programs"])
-    e = attach(e, right, [lowest({"econ": "r_economic_disadvantage_status",
-                                  "lunch": "r_eligibility_status_for_school_food_service_programs"}).alias("_ps")])
-    e = e.select("*", flag_text(F.col("_ps.econ")).alias("economic_disadvantage"),
-                 F.col("_ps.lunch").alias("_lunch"), age_on("birthdate", F.lit(m)).alias("age"))
+    ps = reduced_side(ctx.table("person_status"), [], ["economic_disadvantage_status",
+                                                       "eligibility_status_for_school_food_service_programs"])
+    e = join_one(e, ps)
+    e = e.select("*", flag_text(F.when(F.col("r_record_id").isNotNull(), F.col("r_economic_disadvantage_status")))
+                 .alias("economic_disadvantage"),
+                 F.col("r_eligibility_status_for_school_food_service_programs").alias("_lunch"),
+                 age_on("birthdate", F.lit(m)).alias("age")).drop(
+        "r_record_id", "r_economic_disadvantage_status", "r_eligibility_status_for_school_food_service_programs")
     e = _with_race(ctx, e, school_year)
     return _finish(ctx, e, [SEX, GRADE, CodeSpec("lunch_code", "_lunch", "RefFoodServiceEligibility")],
                    ["age", "sex_code", "race_code", "grade_code", "economic_disadvantage", "lunch_code"])
@@ -266,16 +276,35 @@ def membership_count(ctx, school_year: int = 2023) -> DataFrame:
 
 def _lowest_el(ctx: LoadContext, df: DataFrame, at: Column | dt.date, name: str,
                require_true: bool = False) -> DataFrame:
-    """The lowest-id status row of the key whose EL dates are active at a date, as an EL flag."""
-    right = right_side(ctx.table("person_status"), ["record_id", "english_learner_status",
-                                                    "english_learner_status_start_date",
-                                                    "english_learner_status_end_date",
-                                                    "iso_639_2_native_language"])
-    cond = active_on("r_english_learner_status_start_date", "r_english_learner_status_end_date", at, ctx.as_of)
+    """The lowest-id status row of the key whose EL dates are active at a date, as struct ``name``
+    (fields ``el`` and ``lang``; null when none)."""
+    fields = ["english_learner_status", "iso_639_2_native_language"]
+    ps = ctx.table("person_status")
+    start, end = "english_learner_status_start_date", "english_learner_status_end_date"
+    if isinstance(at, dt.date):
+        where = active_on(start, end, at, ctx.as_of)
+        if require_true:
+            where = where & F.col("english_learner_status")
+        r = reduced_side(ps, [], fields, where)
+        out = join_one(df, r)
+        pick = F.when(F.col("r_record_id").isNotNull(), F.struct(
+            F.col("r_record_id").alias("_id"), F.col("r_english_learner_status").alias("el"),
+            F.col("r_iso_639_2_native_language").alias("lang")))
+        return out.withColumn(name, pick).drop("r_record_id", *["r_" + f for f in fields])
+    where = F.col(start).isNotNull()
     if require_true:
-        cond = cond & F.col("r_english_learner_status")
-    return attach(df, right, [lowest({"el": "r_english_learner_status",
-                                      "lang": "r_iso_639_2_native_language"}, cond).alias(name)])
+        where = where & F.col("english_learner_status")
+    r = reduced_side(ps, [start, end], fields, where)
+    cond = active_on("r_" + start, "r_" + end, at, ctx.as_of)
+    return attach(df, r, [lowest({"el": "r_english_learner_status", "lang": "r_iso_639_2_native_language"},
+                                 cond).alias(name)])
+
+
+def _pick(name: str, fields: list[str]) -> Column:
+    """The joined reduced row as a struct (null when no row matched)."""
+    return F.when(F.col("r_record_id").isNotNull(), F.struct(
+        F.col("r_record_id").alias("_id"), *[F.col("r_" + f).alias(a) for a, f in zip(
+            [f.split(":")[0] for f in fields], [f.split(":")[-1] for f in fields])])).alias(name)
 
 
 def child_count(ctx, school_year: int = 2023) -> DataFrame:
@@ -287,19 +316,22 @@ def child_count(ctx, school_year: int = 2023) -> DataFrame:
     d = ctx.dates(school_year).child_count_date
     e = year_enrollments(ctx, school_year, ["birthdate", "sex", "grade_level"])
     e = e.where(active_on("entry", "exit", d, ctx.as_of))
-    sped = ctx.table("special_education").where(
-        active_on("program_participation_begin_date", "program_participation_end_date", d, ctx.as_of))
-    sped = right_side(sped, ["record_id", "idea_educational_environment_for_school_age",
-                             "idea_educational_environment_for_early_childhood"])
-    e = attach(e, sped, [lowest({"sa": "r_idea_educational_environment_for_school_age",
-                                 "ec": "r_idea_educational_environment_for_early_childhood"}).alias("_sp")])
-    e = e.where(F.col("_sp").isNotNull())
-    dis = ctx.table("idea_disability").where(
-        (F.col("school_year") == F.lit(school_year)) & F.col("is_primary_disability")
-        & active_on(F.to_date("record_start_date_time"), F.to_date("record_end_date_time"), d, ctx.as_of))
-    dis = right_side(dis, ["record_id", "idea_disability_type_code"])
-    e = attach(e, dis, [lowest({"code": "r_idea_disability_type_code"}).alias("_dis")])
-    e = e.where(F.col("_dis").isNotNull())
+    sped = reduced_side(ctx.table("special_education"), [],
+                        ["idea_educational_environment_for_school_age",
+                         "idea_educational_environment_for_early_childhood"],
+                        active_on("program_participation_begin_date", "program_participation_end_date", d, ctx.as_of))
+    e = join_one(e, sped, "inner")
+    e = e.select("*", _pick("_sp", ["sa:idea_educational_environment_for_school_age",
+                                    "ec:idea_educational_environment_for_early_childhood"])).drop(
+        "r_record_id", "r_idea_educational_environment_for_school_age",
+        "r_idea_educational_environment_for_early_childhood")
+    dis = reduced_side(ctx.table("idea_disability"), [], ["idea_disability_type_code"],
+                       (F.col("school_year") == F.lit(school_year)) & F.col("is_primary_disability")
+                       & active_on(F.to_date("record_start_date_time"), F.to_date("record_end_date_time"), d,
+                                   ctx.as_of))
+    e = join_one(e, dis, "inner")
+    e = e.select("*", _pick("_dis", ["code:idea_disability_type_code"])).drop("r_record_id",
+                                                                              "r_idea_disability_type_code")
     e = _lowest_el(ctx, e, d, "_el")
     e = e.select("*", age_on("birthdate", F.lit(d)).alias("age"),
                  flag_text(F.col("_el.el")).alias("english_learner"),
@@ -325,10 +357,10 @@ def special_ed_exit(ctx, school_year: int = 2023) -> DataFrame:
     """
     dts = ctx.dates(school_year)
     prev = ctx.dates(school_year - 1).child_count_date
-    sped = ctx.table("special_education").where(
-        (F.col("program_participation_end_date") >= F.lit(dts.exit_start))
-        & (F.col("program_participation_end_date") <= F.lit(dts.exit_end)))
-    sped = right_side(sped, ["record_id", "program_participation_end_date", "special_education_exit_reason"])
+    sped = reduced_side(ctx.table("special_education"), ["program_participation_end_date"],
+                        ["special_education_exit_reason"],
+                        (F.col("program_participation_end_date") >= F.lit(dts.exit_start))
+                        & (F.col("program_participation_end_date") <= F.lit(dts.exit_end)))
     e = year_enrollments(ctx, school_year, ["birthdate", "sex"])
     e = attach(e, sped, [lowest({"end": "r_program_participation_end_date",
                                  "reason": "r_special_education_exit_reason"},
@@ -339,11 +371,11 @@ def special_ed_exit(ctx, school_year: int = 2023) -> DataFrame:
                  F.col("_sp.reason").alias("_reason"))
     ref = F.when(F.col("_exit_date") < F.lit(dts.child_count_date), F.lit(prev)).otherwise(F.lit(dts.child_count_date))
     e = e.withColumn("age", age_on("birthdate", ref))
-    dis = right_side(ctx.table("idea_disability").where(F.col("is_primary_disability")),
-                     ["record_id", "idea_disability_type_code", "record_start_date_time", "record_end_date_time"])
+    dis = reduced_side(ctx.table("idea_disability").withColumns({
+        "_ds": F.to_date("record_start_date_time"), "_de": F.to_date("record_end_date_time")}),
+        ["_ds", "_de"], ["idea_disability_type_code"], F.col("is_primary_disability"))
     e = attach(e, dis, [lowest({"code": "r_idea_disability_type_code"},
-                               active_on(F.to_date("r_record_start_date_time"), F.to_date("r_record_end_date_time"),
-                                         F.col("_exit_date"), ctx.as_of)).alias("_dis")])
+                               active_on("r__ds", "r__de", F.col("_exit_date"), ctx.as_of)).alias("_dis")])
     e = _lowest_el(ctx, e, F.col("_exit_date"), "_el")
     e = e.select("*", F.col("_dis.code").alias("_dis_code"), flag_text(F.col("_el.el")).alias("english_learner"))
     e = _with_race(ctx, e, school_year)
@@ -361,11 +393,10 @@ def el_october_count(ctx, school_year: int = 2023) -> DataFrame:
     e = e.where(active_on("entry", "exit", o, ctx.as_of) & norm("grade_level").isin(grades))
     e = _lowest_el(ctx, e, o, "_el", require_true=True)
     e = e.where(F.col("_el").isNotNull()).withColumn("_lang", F.col("_el.lang"))
-    sped = ctx.table("special_education").where(
-        active_on("program_participation_begin_date", "program_participation_end_date", o, ctx.as_of)
-        & F.col("idea_indicator"))
-    e = attach(e, right_side(sped, ["record_id"]),
-               [_yes_no(exists(F.col("r_record_id").isNotNull())).alias("idea_indicator")])
+    sped = reduced_side(ctx.table("special_education"), [], [],
+                        active_on("program_participation_begin_date", "program_participation_end_date", o, ctx.as_of)
+                        & F.col("idea_indicator"))
+    e = join_one(e, sped).withColumn("idea_indicator", _yes_no(F.col("r_record_id").isNotNull())).drop("r_record_id")
     e = _with_race(ctx, e, school_year)
     return _finish(ctx, e, [CodeSpec("language_code", "_lang", "RefLanguage"), GRADE],
                    ["language_code", "race_code", "idea_indicator", "grade_code"])
@@ -380,8 +411,7 @@ def el_school_year_count(ctx, school_year: int = 2023) -> DataFrame:
     ps = ctx.table("person_status").where(
         F.col("english_learner_status")
         & overlaps("english_learner_status_start_date", "english_learner_status_end_date", lo, hi, ctx.as_of))
-    e = attach(e, right_side(ps, ["record_id"]), [exists(F.col("r_record_id").isNotNull()).alias("_el")])
-    e = e.where(F.col("_el"))
+    e = join_one(e, reduced_side(ps, [], []), "inner").drop("r_record_id")
     e = _with_race(ctx, e, school_year)
     return _finish(ctx, e, [GRADE, SEX], ["race_code", "grade_code", "sex_code"])
 
@@ -390,10 +420,10 @@ def homeless_count(ctx, school_year: int = 2023) -> DataFrame:
     """Homeless students enrolled during the year; statuses at the start of homelessness."""
     dts = ctx.dates(school_year)
     e = year_enrollments(ctx, school_year, ["birthdate", "grade_level"])
-    ps = ctx.table("person_status").where(F.col("homelessness_status"))
-    ps = right_side(ps, ["record_id", "homelessness_status_start_date", "homeless_night_time_residence",
-                         "homeless_unaccompanied_youth", "english_learner_status",
-                         "english_learner_status_start_date", "english_learner_status_end_date"])
+    ps = reduced_side(ctx.table("person_status"), ["homelessness_status_start_date"],
+                      ["homeless_night_time_residence", "homeless_unaccompanied_youth", "english_learner_status",
+                       "english_learner_status_start_date", "english_learner_status_end_date"],
+                      F.col("homelessness_status") & F.col("homelessness_status_start_date").isNotNull())
     e = attach(e, ps, [lowest({"h": "r_homelessness_status_start_date",
                                "res": "r_homeless_night_time_residence",
                                "unacc": "r_homeless_unaccompanied_youth",
@@ -407,8 +437,8 @@ def homeless_count(ctx, school_year: int = 2023) -> DataFrame:
                  flag_text(F.col("_h.unacc")).alias("unaccompanied"),
                  F.when(el_active, flag_text(F.col("_h.el"))).otherwise(F.lit(MISSING)).alias("english_learner"),
                  age_on("birthdate", F.lit(dts.year_start)).alias("age"))
-    sped = right_side(ctx.table("special_education"), ["record_id", "program_participation_begin_date",
-                                                       "program_participation_end_date"])
+    sped = reduced_side(ctx.table("special_education"), ["program_participation_begin_date",
+                                                         "program_participation_end_date"], [])
     e = attach(e, sped, [_yes_no(exists(active_on("r_program_participation_begin_date",
                                                   "r_program_participation_end_date",
                                                   F.col("_hdate"), ctx.as_of))).alias("idea_indicator")])
