@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators.crosswalk import XWALK_COLUMNS, crosswalk_rollover as _rollover
+from .operators.crosswalk import XWALK_COLUMNS
 from .plans import directory, facts, organizations, people, quality, reports, seeded, student_counts, students
 from .plans.load import warehouse_year_load as _year_load
 from .plans.context import LoadContext

@@ -82,7 +82,7 @@ def _in_enrollment(d: str, as_of: dt.date) -> Column:
     return within(d, "entry", "exit", as_of)
 
 
-def _with_race(ctx: LoadContext, df: DataFrame, school_year: int) -> DataFrame:
+def with_reporting_race(ctx: LoadContext, df: DataFrame, school_year: int) -> DataFrame:
     race = reporting_race_by_key(ctx.table("k12_enrollment"), ctx.table("k12_person_race"), ctx.crosswalk,
                                  school_year)
     race = race.withColumnsRenamed({k: "_race_" + k for k in KEY})
@@ -180,7 +180,7 @@ def tagged_count(ctx: LoadContext, name: str, school_year: int, population=None)
     e = _status_flags(ctx, e, spec.flags)
     if spec.idea:
         e = _idea_begins(ctx, e, spec.idea == "indicator")
-    e = _with_race(ctx, e, school_year)
+    e = with_reporting_race(ctx, e, school_year)
     e = e.withColumnsRenamed({"number_of_days_absent": "days_absent", "number_of_school_days": "school_days"})
     return _finish(ctx, e, spec.codes, spec.columns)
 
@@ -224,7 +224,7 @@ def graduates_completers(ctx, school_year: int = 2023) -> DataFrame:
     e = e.where((starts_in | spans) & F.col("high_school_diploma_type").isNotNull())
     e = _status_flags(ctx, e, ["economic", "english_learner", "homeless", "migrant"])
     e = _idea_begins(ctx, e, True)
-    e = _with_race(ctx, e, school_year)
+    e = with_reporting_race(ctx, e, school_year)
     return _finish(ctx, e, [CodeSpec("diploma_code", "high_school_diploma_type", "RefHighSchoolDiplomaType")],
                    ["diploma_code", "race_code", "economic", "english_learner", "homeless", "migrant",
                     "idea_indicator"])
@@ -251,7 +251,7 @@ def hs_grad_ps_enrollment(ctx, school_year: int = 2023) -> DataFrame:
             & (F.col("p_entry") >= F.coalesce(F.col("exit"), F.lit(ctx.as_of))))
     linked = e.join(ps, cond, "left_semi").select("record_id").withColumn("_linked", F.lit(True))
     e = e.join(linked, "record_id", "left").withColumn("ps_enrolled", _yes_no(F.coalesce("_linked", F.lit(False))))
-    e = _with_race(ctx, e, school_year)
+    e = with_reporting_race(ctx, e, school_year)
     return _finish(ctx, e, [], ["ps_enrolled", "race_code", "economic", "english_learner", "idea_indicator"])
 
 
@@ -269,7 +269,7 @@ def membership_count(ctx, school_year: int = 2023) -> DataFrame:
                  F.col("r_eligibility_status_for_school_food_service_programs").alias("_lunch"),
                  age_on("birthdate", F.lit(m)).alias("age")).drop(
         "r_record_id", "r_economic_disadvantage_status", "r_eligibility_status_for_school_food_service_programs")
-    e = _with_race(ctx, e, school_year)
+    e = with_reporting_race(ctx, e, school_year)
     return _finish(ctx, e, [SEX, GRADE, CodeSpec("lunch_code", "_lunch", "RefFoodServiceEligibility")],
                    ["age", "sex_code", "race_code", "grade_code", "economic_disadvantage", "lunch_code"])
 
@@ -337,7 +337,7 @@ def child_count(ctx, school_year: int = 2023) -> DataFrame:
                  flag_text(F.col("_el.el")).alias("english_learner"),
                  F.col("_sp.sa").alias("_env_sa"), F.col("_sp.ec").alias("_env_ec"),
                  F.col("_dis.code").alias("_dis_code"))
-    e = _with_race(ctx, e, school_year)
+    e = with_reporting_race(ctx, e, school_year)
     e = map_codes(e, ctx.crosswalk, [
         CodeSpec("_sa_code", "_env_sa", "RefIDEAEducationalEnvironmentSchoolAge"),
         CodeSpec("_ec_code", "_env_ec", "RefIDEAEducationalEnvironmentEC")], missing=None)
@@ -378,7 +378,7 @@ def special_ed_exit(ctx, school_year: int = 2023) -> DataFrame:
                                active_on("r__ds", "r__de", F.col("_exit_date"), ctx.as_of)).alias("_dis")])
     e = _lowest_el(ctx, e, F.col("_exit_date"), "_el")
     e = e.select("*", F.col("_dis.code").alias("_dis_code"), flag_text(F.col("_el.el")).alias("english_learner"))
-    e = _with_race(ctx, e, school_year)
+    e = with_reporting_race(ctx, e, school_year)
     return _finish(ctx, e, [SEX, CodeSpec("exit_reason_code", "_reason", "RefSpecialEducationExitReason"),
                             CodeSpec("disability_code", "_dis_code", "RefIDEADisabilityType")],
                    ["special_education_record_id", "age", "sex_code", "race_code", "exit_reason_code",
@@ -397,7 +397,7 @@ def el_october_count(ctx, school_year: int = 2023) -> DataFrame:
                         active_on("program_participation_begin_date", "program_participation_end_date", o, ctx.as_of)
                         & F.col("idea_indicator"))
     e = join_one(e, sped).withColumn("idea_indicator", _yes_no(F.col("r_record_id").isNotNull())).drop("r_record_id")
-    e = _with_race(ctx, e, school_year)
+    e = with_reporting_race(ctx, e, school_year)
     return _finish(ctx, e, [CodeSpec("language_code", "_lang", "RefLanguage"), GRADE],
                    ["language_code", "race_code", "idea_indicator", "grade_code"])
 
@@ -412,7 +412,7 @@ def el_school_year_count(ctx, school_year: int = 2023) -> DataFrame:
         F.col("english_learner_status")
         & overlaps("english_learner_status_start_date", "english_learner_status_end_date", lo, hi, ctx.as_of))
     e = join_one(e, reduced_side(ps, [], []), "inner").drop("r_record_id")
-    e = _with_race(ctx, e, school_year)
+    e = with_reporting_race(ctx, e, school_year)
     return _finish(ctx, e, [GRADE, SEX], ["race_code", "grade_code", "sex_code"])
 
 
@@ -442,7 +442,7 @@ def homeless_count(ctx, school_year: int = 2023) -> DataFrame:
     e = attach(e, sped, [_yes_no(exists(active_on("r_program_participation_begin_date",
                                                   "r_program_participation_end_date",
                                                   F.col("_hdate"), ctx.as_of))).alias("idea_indicator")])
-    e = _with_race(ctx, e, school_year)
+    e = with_reporting_race(ctx, e, school_year)
     return _finish(ctx, e, [CodeSpec("residence_code", "_res", "RefHomelessNighttimeResidence"), GRADE],
                    ["age", "residence_code", "unaccompanied", "english_learner", "idea_indicator", "race_code",
                     "grade_code"])
