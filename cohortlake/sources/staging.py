@@ -154,3 +154,37 @@ class Staging:
         st = cls(spark, "")
         st._frames.update(frames)
         return st
+
+
+# Extracts some states stage and the loads below accept when present.
+EXTRACT_SCHEMAS: dict[str, T.StructType] = {
+    "charter_school_authorizer": _schema(
+        ("record_id", I64), ("authorizer_identifier_sea", S), ("authorizer_type", S), ("authorizer_name", S),
+        ("school_year", I16), ("record_start_date_time", TS), ("record_end_date_time", TS),
+        ("data_collection_name", S), ("run_date_time", TS)),
+    "charter_school_management_organization": _schema(
+        ("record_id", I64), ("management_organization_ein", S), ("management_organization_type", S),
+        ("management_organization_name", S), ("school_year", I16), ("record_start_date_time", TS),
+        ("record_end_date_time", TS), ("data_collection_name", S), ("run_date_time", TS)),
+    "education_organization_network": _schema(
+        ("record_id", I64), ("network_identifier_sea", S), ("network_name", S), ("network_type_code", S),
+        ("school_year", I16), ("record_start_date_time", TS), ("record_end_date_time", TS),
+        ("data_collection_name", S), ("run_date_time", TS)),
+    "ps_institution": _schema(
+        ("record_id", I64), ("institution_ipeds_unit_id", S), ("organization_name", S), ("website", S),
+        ("organization_operational_status", S), ("most_prevalent_level_of_institution_code", S),
+        ("predominant_calendar_system", S), ("school_year", I16), ("record_start_date_time", TS),
+        ("record_end_date_time", TS), ("data_collection_name", S)),
+    "program_participation_title_i": _schema(
+        ("record_id", I64), ("student_identifier_state", S), ("lea_identifier_sea_accountability", S),
+        ("school_identifier_sea", S), ("program_participation_begin_date", D), ("program_participation_end_date", D),
+        ("title_i_indicator", S), ("data_collection_name", S)),
+    "program_participation_nord": _schema(
+        ("record_id", I64), ("student_identifier_state", S), ("lea_identifier_sea_accountability", S),
+        ("school_identifier_sea", S), ("program_participation_begin_date", D), ("program_participation_end_date", D),
+        ("neglected_or_delinquent_program_type", S), ("data_collection_name", S)),
+    "seclusion_restraint": _schema(
+        ("record_id", I64), ("student_identifier_state", S), ("lea_identifier_sea_attendance", S),
+        ("school_identifier_sea", S), ("date_occurred", D), ("number_secluded", T.IntegerType()),
+        ("number_restrained", T.IntegerType()), ("school_year", I16), ("data_collection_name", S)),
+}
