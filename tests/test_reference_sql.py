@@ -83,7 +83,9 @@ def test_matches_reference(spark, staging_dir, name):
 
 ODD_CASES = ["membership_count", "child_count", "special_ed_exit", "homeless_count", "dropout_count",
              "student_reporting_race", "student_age_on_date", "latest_school_version", "required_value_check",
-             "orphan_check", "demographics_summary", "upsert_by_key"]
+             "orphan_check", "demographics_summary", "upsert_by_key", "ps_award_fact", "k12_enrollment_fact",
+             "dim_leas", "dim_k12_schools", "dim_people_students", "discipline_fact", "special_education_fact",
+             "graduates_completers", "el_october_count"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
