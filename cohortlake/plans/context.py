@@ -51,6 +51,14 @@ class LoadContext:
         """The crosswalk after rollover to every staged enrollment year."""
         return crosswalk_rollover(self.table("code_crosswalk"), self.table("k12_enrollment"))
 
+    def reporting_race(self, school_year: int) -> DataFrame | None:
+        """A stored per-key reporting race for the year, when a load has written one."""
+        return self.__dict__.get("_race", {}).get(int(school_year))
+
+    def use_reporting_race(self, school_year: int, race: DataFrame) -> None:
+        """Reuse a written per-key reporting race for every fact of the year."""
+        self.__dict__.setdefault("_race", {})[int(school_year)] = race
+
     def use_crosswalk(self, rolled: DataFrame) -> None:
         """Use an already rolled-over (for instance written and re-read) crosswalk."""
         self.__dict__["crosswalk"] = rolled

@@ -20,6 +20,7 @@ from ..operators.versions import close_versions, scd2_merge
 from ..sources.sinks import append_audit, load_fact_slice, replace_collections, write_table
 from . import facts, organizations, people, reports, seeded, student_counts
 from .context import LoadContext
+from .students import reporting_race_by_key
 
 COUNT_FACTS = ["child_count", "membership_count", "special_ed_exit", "el_october_count", "el_school_year_count",
                "homeless_count", "graduates_completers", "graduation_cohort", "dropout_count",
@@ -110,6 +111,16 @@ def warehouse_year_load(ctx: LoadContext, warehouse_dir: str, school_year: int,
          "position_title", "record_start_date"]))
     L.step("dim_people", lambda: L.write("dim_people", people.dim_people_unified(ctx)))
 
+    race_path = f"{L.path('student_reporting_race')}/school_year={L.year}"
+
+    def write_race():
+        r = reporting_race_by_key(ctx.table("k12_enrollment"), ctx.table("k12_person_race"), ctx.crosswalk, L.year)
+        r.write.mode("overwrite").parquet(race_path)
+        return spark.read.parquet(race_path).count()
+
+    L.step("student_reporting_race", write_race)
+    ctx.use_reporting_race(L.year, spark.read.parquet(race_path))
+
     counts = L.path("fact_k12_student_counts")
     for name in COUNT_FACTS:
         fact_type = student_counts.FACT_TYPES[name]

@@ -83,8 +83,10 @@ def _in_enrollment(d: str, as_of: dt.date) -> Column:
 
 
 def with_reporting_race(ctx: LoadContext, df: DataFrame, school_year: int) -> DataFrame:
-    race = reporting_race_by_key(ctx.table("k12_enrollment"), ctx.table("k12_person_race"), ctx.crosswalk,
-                                 school_year)
+    race = ctx.reporting_race(school_year)
+    if race is None:
+        race = reporting_race_by_key(ctx.table("k12_enrollment"), ctx.table("k12_person_race"), ctx.crosswalk,
+                                     school_year)
     race = race.withColumnsRenamed({k: "_race_" + k for k in KEY})
     cond = (F.col("k_sid").eqNullSafe(F.col("_race_k_sid")) & (F.col("k_lea") == F.col("_race_k_lea"))
             & (F.col("k_sch") == F.col("_race_k_sch")))

@@ -23,3 +23,18 @@ def test_year_load_restart_and_rerun(spark, scratch):
     assert counts.where(F.col("fact_type") == "membership").count() == first["fact_membership_count@2023"]
     assert spark.read.parquet(f"{wh}/dim_people_students").count() == first["dim_people_students@2023"]
     assert spark.read.parquet(f"{wh}/dim_k12_schools").count() == first["dim_k12_schools@2023"]
+
+
+def test_loaded_slice_equals_standalone_job(spark, scratch):
+    from collections import Counter
+
+    from cohortlake.plans import student_counts
+    from tests.conftest import data_root
+    sf = os.path.join(data_root(), "sf0.001")
+    wh = f"{scratch}/warehouse"
+    warehouse_year_load(LoadContext.open(spark, sf), wh, 2023)
+    loaded = spark.read.parquet(f"{wh}/fact_k12_student_counts").where(
+        (F.col("fact_type") == "childcount") & (F.col("school_year") == 2023))
+    direct = student_counts.child_count(LoadContext.open(spark, sf), 2023)
+    cols = direct.columns
+    assert Counter(tuple(r) for r in loaded.select(*cols).collect()) == Counter(tuple(r) for r in direct.collect())
