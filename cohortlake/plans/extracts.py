@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.codes import MISSING
+from ..functions.codes import MISSING, with_student_key
 from ..operators.crosswalk import CodeSpec, map_codes
 from ..operators.temporal import attach, lowest, reduced_side
 from ..operators.versions import close_versions, pick_latest
@@ -128,6 +128,104 @@ def seclusion_restraint_fact(events: DataFrame) -> DataFrame:
             .distinct())
 
 
-__all__ = ["versioned_organizations", "dim_charter_authorizers", "dim_charter_management_orgs",
-           "dim_education_networks", "dim_ps_institutions", "title_i_count", "neglected_delinquent_count",
-           "seclusion_restraint_fact"]
+
+
+def organization_contacts(addresses: DataFrame, phones: DataFrame, xwalk: DataFrame, home_state: str | None = None
+                          ) -> DataFrame:
+    """Mailing and physical address and primary phone per organization and year.
+
+    Address types map through the location-type crosswalk; each slot keeps the
+    lowest-id address of its type, the phone prefers the primary number, and
+    ``out_of_state`` is set when the physical address lies outside ``home_state``.
+    """
+    a = map_codes(addresses, xwalk, [CodeSpec("_type", "address_type_for_organization",
+                                              "RefOrganizationLocationType")], missing=None)
+    fields = ["address_street_number_and_name", "address_apartment_room_or_suite_number", "address_city",
+              "state_abbreviation", "address_postal_code"]
+
+    def slot(kind):
+        return F.min(F.when(F.col("_type") == F.lit(kind), F.struct(F.col("record_id").alias("_id"), *fields)))
+
+    addr = a.groupBy("organization_identifier", "school_year").agg(slot("Mailing").alias("mailing"),
+                                                                  slot("Physical").alias("physical"))
+    ph = (phones.groupBy("organization_identifier", "school_year")
+          .agg(F.min(F.struct((~F.coalesce("primary_telephone_number_indicator", F.lit(False))).alias("_p"),
+                              F.col("record_id").alias("_id"), "telephone_number")).alias("_ph")))
+    out = addr.join(ph, ["organization_identifier", "school_year"], "full")
+    out = out.withColumn("telephone_number", F.col("_ph.telephone_number")).drop("_ph")
+    if home_state is not None:
+        out = out.withColumn("out_of_state", F.upper(F.col("physical.state_abbreviation")) != F.lit(home_state.upper()))
+    return out
+
+
+def dim_seas(state_detail: DataFrame, addresses: DataFrame, phones: DataFrame, xwalk: DataFrame) -> DataFrame:
+    """State agency versions with address, phone and chief officer from the state detail extract."""
+    v = versioned_organizations(
+        state_detail, "sea_organization_identifier_sea",
+        ["state_abbreviation_code", "sea_organization_name", "sea_website_address", "sea_contact_first_name",
+         "sea_contact_last_or_surname", "sea_contact_identifier", "sea_contact_position_title",
+         "sea_contact_phone_number"], xwalk, [])
+    contacts = organization_contacts(addresses, phones, xwalk)
+    return v.join(contacts.withColumnRenamed("organization_identifier", "sea_organization_identifier_sea"),
+                  ["sea_organization_identifier_sea", "school_year"], "left")
+
+
+ADDRESS_FIELDS = ["address_street_number_and_name", "address_apartment_room_or_suite", "address_city",
+                  "state_abbreviation", "address_postal_code"]
+
+
+def address_value_key(fields: list[str] = ADDRESS_FIELDS):
+    """A surrogate key computed from the normalized address value, so equal addresses share it."""
+    return F.xxhash64(*[F.coalesce(F.upper(F.trim(F.col(f))), F.lit("")) for f in fields])
+
+
+def address_bridge(ctx: LoadContext, addresses: DataFrame, school_year: int = 2023) -> DataFrame:
+    """Addresses of each year-Y enrollment's student valid at the child count date, keyed by value."""
+    d = ctx.dates(school_year).child_count_date
+    valid = addresses.where(
+        (F.to_date("record_start_date_time") <= F.lit(d))
+        & (F.col("record_end_date_time").isNull() | (F.to_date("record_end_date_time") >= F.lit(d))))
+    valid = reduced_side(valid.withColumn("address_key", address_value_key()), ["address_key"],
+                         ["address_type_for_learner_or_family"])
+    e = year_enrollments(ctx, school_year, [])
+    j = e.join(valid, (F.col("k_sid") == F.col("r_k_sid")) & (F.col("k_lea") == F.col("r_k_lea"))
+               & (F.col("k_sch") == F.col("r_k_sch")), "inner")
+    return j.select("record_id", F.col("r_address_key").alias("address_key"),
+                    F.col("r_address_type_for_learner_or_family").alias("address_type")).distinct()
+
+
+def course_section_fact(ctx: LoadContext, sections: DataFrame) -> DataFrame:
+    """Student by course section with course code, level and grade, and the enrollment it falls in."""
+    s = sections.withColumns({"_entry": F.to_date("entry_date")})
+    enr = reduced_side(ctx.table("k12_enrollment"), ["enrollment_entry_date", "enrollment_exit_date"], [])
+    s = attach(with_student_key(s), enr, [lowest({}, F.col("r_enrollment_entry_date").isNotNull()).alias("_enr")],
+               condition=(F.col("_entry") >= F.col("r_enrollment_entry_date"))
+               & (F.col("_entry") <= F.coalesce(F.col("r_enrollment_exit_date"), F.lit(ctx.as_of))))
+    s = map_codes(s, ctx.crosswalk, [
+        CodeSpec("course_grade_code", "course_grade_level", "RefGradeLevel", "000131"),
+        CodeSpec("course_level_code", "course_level_characteristic", "RefCourseLevelCharacteristic")])
+    return s.select("record_id", F.col("_enr._id").alias("enrollment_record_id"), "student_identifier_state",
+                    "school_identifier_sea", "sced_course_code", "course_level_code", "course_grade_code",
+                    "school_year", F.lit(1).alias("course_section_count"))
+
+
+def ps_academic_record_fact(ctx: LoadContext, records: DataFrame) -> DataFrame:
+    """College term records matched to the enrollment with the same student, institution and exact dates.
+
+    Credit hours are carried; grade-point measures are not staged and stay -1.
+    """
+    p = ctx.table("ps_enrollment").select(
+        F.col("record_id").alias("_pid"), F.col("student_identifier_state").alias("_psid"),
+        F.col("institution_ipeds_unit_id").alias("_pinst"), F.to_date("entry_date").alias("_pentry"),
+        F.to_date("exit_date").alias("_pexit"))
+    p = p.groupBy("_psid", "_pinst", "_pentry", "_pexit").agg(F.min("_pid").alias("_pid"))
+    r = records.join(p, (F.col("student_identifier_state") == F.col("_psid"))
+                     & (F.col("institution_ipeds_unit_id") == F.col("_pinst"))
+                     & (F.to_date("entry_date") == F.col("_pentry"))
+                     & (F.to_date("exit_date").eqNullSafe(F.col("_pexit"))), "left")
+    r = map_codes(r, ctx.crosswalk, [CodeSpec("term_code", "academic_term_designator", "RefAcademicTermDesignator")])
+    return r.select("record_id", F.col("_pid").alias("enrollment_record_id"), "student_identifier_state",
+                    "institution_ipeds_unit_id", "term_code",
+                    F.col("instructional_activity_hours_completed_credit").alias("credit_hours"),
+                    F.lit(-1).alias("gpa_term"), F.lit(-1).alias("gpa_cumulative"), "school_year",
+                    F.lit(1).alias("record_count"))

@@ -183,6 +183,37 @@ EXTRACT_SCHEMAS: dict[str, T.StructType] = {
         ("record_id", I64), ("student_identifier_state", S), ("lea_identifier_sea_accountability", S),
         ("school_identifier_sea", S), ("program_participation_begin_date", D), ("program_participation_end_date", D),
         ("neglected_or_delinquent_program_type", S), ("data_collection_name", S)),
+    "state_detail": _schema(
+        ("record_id", I64), ("state_abbreviation_code", S), ("sea_organization_name", S),
+        ("sea_organization_identifier_sea", S), ("sea_website_address", S), ("sea_contact_first_name", S),
+        ("sea_contact_last_or_surname", S), ("sea_contact_identifier", S), ("sea_contact_position_title", S),
+        ("sea_contact_phone_number", S), ("school_year", I16), ("record_start_date_time", TS),
+        ("record_end_date_time", TS), ("data_collection_name", S), ("run_date_time", TS)),
+    "organization_address": _schema(
+        ("record_id", I64), ("organization_identifier", S), ("organization_type", S),
+        ("address_type_for_organization", S), ("address_street_number_and_name", S),
+        ("address_apartment_room_or_suite_number", S), ("address_city", S), ("state_abbreviation", S),
+        ("address_postal_code", S), ("school_year", I16), ("record_start_date_time", TS),
+        ("record_end_date_time", TS)),
+    "organization_phone": _schema(
+        ("record_id", I64), ("organization_identifier", S), ("organization_type", S),
+        ("institution_telephone_number_type", S), ("telephone_number", S),
+        ("primary_telephone_number_indicator", B), ("school_year", I16)),
+    "k12_student_address": _schema(
+        ("record_id", I64), ("student_identifier_state", S), ("lea_identifier_sea_accountability", S),
+        ("school_identifier_sea", S), ("address_type_for_learner_or_family", S),
+        ("address_street_number_and_name", S), ("address_apartment_room_or_suite", S), ("address_city", S),
+        ("state_abbreviation", S), ("address_postal_code", S), ("school_year", I16),
+        ("record_start_date_time", TS), ("record_end_date_time", TS)),
+    "k12_student_course_section": _schema(
+        ("record_id", I64), ("student_identifier_state", S), ("lea_identifier_sea_accountability", S),
+        ("school_identifier_sea", S), ("course_grade_level", S), ("sced_course_code", S),
+        ("course_level_characteristic", S), ("entry_date", TS), ("exit_date", TS), ("school_year", I16),
+        ("data_collection_name", S)),
+    "ps_student_academic_record": _schema(
+        ("record_id", I64), ("institution_ipeds_unit_id", S), ("student_identifier_state", S),
+        ("academic_term_designator", S), ("instructional_activity_hours_completed_credit", T.DecimalType(9, 2)),
+        ("school_year", I16), ("entry_date", TS), ("exit_date", TS), ("data_collection_name", S)),
     "seclusion_restraint": _schema(
         ("record_id", I64), ("student_identifier_state", S), ("lea_identifier_sea_attendance", S),
         ("school_identifier_sea", S), ("date_occurred", D), ("number_secluded", T.IntegerType()),

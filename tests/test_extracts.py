@@ -83,3 +83,60 @@ def test_title_i_and_nord_counts(spark):
     n_year = ctx.table("k12_enrollment").where("school_year = 2023").count()
     assert nd.count() == n_year
     assert nd.where(f"record_id = {e.record_id}").first().nord_program_code == "MISSING"
+
+
+def test_contacts_pick_by_type_and_primary_phone(spark):
+    from cohortlake.plans.extracts import organization_contacts
+    xw = spark.createDataFrame([(1, 2023, "RefOrganizationLocationType", None, "M", "Mailing"),
+                                (2, 2023, "RefOrganizationLocationType", None, "P", "Physical")], XW)
+    addr = _rows(spark, "organization_address", [
+        {"record_id": 1, "organization_identifier": "O", "address_type_for_organization": "m", "address_city": "A",
+         "state_abbreviation": "AK", "school_year": 2023},
+        {"record_id": 2, "organization_identifier": "O", "address_type_for_organization": "P", "address_city": "B",
+         "state_abbreviation": "WA", "school_year": 2023}])
+    ph = _rows(spark, "organization_phone", [
+        {"record_id": 1, "organization_identifier": "O", "telephone_number": "1", "school_year": 2023},
+        {"record_id": 2, "organization_identifier": "O", "telephone_number": "2",
+         "primary_telephone_number_indicator": True, "school_year": 2023}])
+    r = organization_contacts(addr, ph, xw, home_state="AK").first()
+    assert (r.mailing.address_city, r.physical.address_city, r.telephone_number, r.out_of_state) == \
+        ("A", "B", "2", True)
+
+
+def test_address_bridge_and_term_records(spark):
+    from cohortlake.plans.extracts import address_bridge, ps_academic_record_fact
+    from tests.conftest import data_root
+    ctx = LoadContext.open(spark, os.path.join(data_root(), "sf0.001"))
+    e = ctx.table("k12_enrollment").where("school_year = 2023").orderBy("record_id").first()
+    # Made-up street addresses for the test.
+    base = {"student_identifier_state": e.student_identifier_state,
+            "lea_identifier_sea_accountability": e.lea_identifier_sea_accountability,
+            "school_identifier_sea": e.school_identifier_sea, "address_street_number_and_name": "1 Main St",
+            "address_city": "Town", "record_start_date_time": T(2020, 1, 1)}
+    addr = _rows(spark, "k12_student_address", [base | {"record_id": 1}, base | {"record_id": 2, "address_city": "TOWN "},
+                                                base | {"record_id": 3, "record_end_date_time": T(2021, 1, 1)}])
+    got = address_bridge(ctx, addr).where(f"record_id = {e.record_id}").collect()
+    assert len(got) == 1
+    p = ctx.table("ps_enrollment").orderBy("record_id").first()
+    rec = _rows(spark, "ps_student_academic_record", [
+        {"record_id": 1, "student_identifier_state": p.student_identifier_state,
+         "institution_ipeds_unit_id": p.institution_ipeds_unit_id, "entry_date": p.entry_date, "exit_date": p.exit_date,
+         "school_year": p.school_year}])
+    r = ps_academic_record_fact(ctx, rec).first()
+    assert r.enrollment_record_id is not None and r.gpa_term == -1
+
+
+def test_course_section_fact_links_enrollment(spark):
+    from cohortlake.plans.extracts import course_section_fact
+    from tests.conftest import data_root
+    ctx = LoadContext.open(spark, os.path.join(data_root(), "sf0.001"))
+    e = ctx.table("k12_enrollment").where("school_year = 2023 AND enrollment_entry_date IS NOT NULL").orderBy(
+        "record_id").first()
+    sec = _rows(spark, "k12_student_course_section", [
+        {"record_id": 1, "student_identifier_state": e.student_identifier_state,
+         "lea_identifier_sea_accountability": e.lea_identifier_sea_accountability,
+         "school_identifier_sea": e.school_identifier_sea, "course_grade_level": "09", "sced_course_code": "01001",
+         "entry_date": T.combine(e.enrollment_entry_date, dt.time()), "school_year": 2023},
+        {"record_id": 2, "student_identifier_state": "nobody", "course_grade_level": "XX", "school_year": 2023}])
+    got = {r.record_id: (r.enrollment_record_id, r.course_grade_code) for r in course_section_fact(ctx, sec).collect()}
+    assert got[1][0] is not None and got[2] == (None, "MISSING")
