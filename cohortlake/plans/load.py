@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.versions import close_versions, scd2_merge
+from ..session import checkpoint_root
 from ..sources.sinks import append_audit, load_fact_slice, replace_collections, write_table
 from . import facts, organizations, people, reports, seeded, student_counts
 from .context import LoadContext
@@ -66,6 +67,8 @@ class YearLoad:
     def write(self, name: str, df: DataFrame, cut: bool = False) -> int:
         """Write a whole table; ``cut`` first checkpoints plans that read the table they replace."""
         if cut:
+            if not self.spark.sparkContext.getCheckpointDir():
+                self.spark.sparkContext.setCheckpointDir(checkpoint_root(self.spark))
             df = df.checkpoint(eager=True)
         write_table(df, self.path(name))
         return self.spark.read.parquet(self.path(name)).count()

@@ -61,3 +61,23 @@ def warehouse_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the warehouse root for one run."""
     return f"{warehouse_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_settings(input_bytes: int, executors: int, cores_per_executor: int,
+                     target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Suggested settings for a large run, sized from the bytes the load reads.
+
+    Scan splits and shuffle partitions aim at ``target_partition_bytes`` each
+    so tasks fit executor memory without spilling much; adaptive execution then
+    coalesces small partitions and splits skewed ones at runtime.
+    """
+    slots = max(1, executors * cores_per_executor)
+    partitions = max(slots * 2, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes * 2),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
