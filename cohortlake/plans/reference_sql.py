@@ -760,3 +760,44 @@ K12_ENROLLMENT_FACT_SQL = (
       "k.enrollment_entry_date AS entry_date, k.enrollment_exit_date AS exit_date, k.full_time_equivalency AS fte "
       "FROM k12_enrollment k"
 )
+
+DIM_PEOPLE_UNIFIED_SQL = """
+WITH k AS (
+  SELECT record_id AS rid, student_identifier_state AS sid, coalesce(upper(rtrim(first_name)), '') AS f,
+         coalesce(upper(rtrim(middle_name)), '') AS m, upper(rtrim(coalesce(last_or_surname, 'MISSING'))) AS l,
+         coalesce(birthdate, DATE '1900-01-01') AS b, CAST(record_start_date_time AS DATE) AS s,
+         coalesce(CAST(record_end_date_time AS DATE), DATE '2025-06-30') AS e,
+         first_name, middle_name, coalesce(last_or_surname, 'MISSING') AS last_t, birthdate
+  FROM k12_enrollment
+  WHERE student_identifier_state IS NOT NULL AND upper(coalesce(data_collection_name, '')) NOT LIKE '%DSCP%'),
+p AS (
+  SELECT record_id AS rid, student_identifier_state AS sid, coalesce(upper(rtrim(first_name)), '') AS f,
+         coalesce(upper(rtrim(middle_name)), '') AS m, coalesce(upper(rtrim(last_or_surname)), '') AS l,
+         coalesce(birthdate, DATE '1900-01-01') AS b, CAST(record_start_date_time AS DATE) AS s,
+         coalesce(CAST(record_end_date_time AS DATE), DATE '2025-06-30') AS e,
+         first_name, middle_name, coalesce(last_or_surname, 'MISSING') AS last_t, birthdate
+  FROM ps_enrollment WHERE student_identifier_state IS NOT NULL),
+kl AS (SELECT k.*, EXISTS (SELECT 1 FROM p WHERE p.sid = k.sid AND p.b = k.b AND p.f = k.f AND p.m = k.m
+                           AND p.l = k.l AND k.s < p.e AND k.e >= p.s) AS linked FROM k),
+kv AS (SELECT sid, f, m, l, b, s, bool_or(linked) AS linked,
+              min({'r': rid, 'fn': first_name, 'mn': middle_name, 'ln': last_t, 'bd': birthdate}) AS t
+       FROM kl GROUP BY sid, f, m, l, b, s),
+kv2 AS (SELECT * FROM kv WHERE linked OR NOT EXISTS (
+          SELECT 1 FROM kv x WHERE x.linked AND x.sid = kv.sid AND x.b = kv.b AND x.s = kv.s)),
+pv AS (SELECT sid, f, m, l, b, s, min({'r': rid, 'fn': first_name, 'mn': middle_name, 'ln': last_t, 'bd': birthdate}) AS t
+       FROM p WHERE NOT EXISTS (SELECT 1 FROM k WHERE p.sid = k.sid AND p.b = k.b AND p.f = k.f AND p.m = k.m
+                                AND p.l = k.l AND k.s < p.e AND k.e >= p.s)
+       GROUP BY sid, f, m, l, b, s),
+people AS (
+  SELECT sid AS k12_student_identifier_state, CASE WHEN linked THEN sid END AS ps_student_identifier_state,
+         t.fn AS first_name, t.mn AS middle_name, t.ln AS last_or_surname, t.bd AS birthdate,
+         true AS is_active_k12_student, linked AS is_active_ps_student, s AS record_start_date, sid AS person
+  FROM kv2
+  UNION ALL
+  SELECT NULL, sid, t.fn, t.mn, t.ln, t.bd, false, true, s, sid FROM pv)
+SELECT k12_student_identifier_state, ps_student_identifier_state, first_name, middle_name, last_or_surname, birthdate,
+       is_active_k12_student, is_active_ps_student, record_start_date,
+       CAST((SELECT min(x.record_start_date) FROM people x WHERE x.person = people.person
+             AND x.record_start_date > people.record_start_date) - INTERVAL 1 DAY AS DATE) AS record_end_date
+FROM people
+"""
