@@ -9,9 +9,13 @@ versions per key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import active_on
+
 
 def next_start(df: DataFrame, key: list[str], start: str = "record_start_date") -> DataFrame:
     """Add ``_next_start``: the earliest strictly later start among rows of the same key."""
@@ -91,3 +95,36 @@ def assign_surrogate_keys(new: DataFrame, existing: DataFrame | None, surrogate:
     return (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
             .withColumn(surrogate, (F.col("_offset") + F.col("_n") + F.lit(top)).cast("bigint"))
             .drop("_pid", "_n", "_offset"))
+
+
+def version_at_first(df: DataFrame, versions: DataFrame, id_col: str, vid: str, at_cols: list, as_of: dt.date,
+                name: str) -> DataFrame:
+    """Start (and intermediate unit) of the version of ``id_col`` active at the first of
+    ``at_cols`` that finds one.
+
+    Closed versions of one id never overlap, so each date matches at most one
+    version: every tier is a plain left join on the natural key with a range
+    residual (no fan-out, no reduction), and the tiers are coalesced in order.
+    The dimension side is small, so the planner broadcasts it when its size
+    allows and falls back to a shuffled join when it does not.
+    """
+    has_ieu = "ieu_identifier_sea" in versions.columns
+    out = df
+    picks = []
+    for i, at in enumerate(at_cols):
+        p = f"_{name}{i}"
+        v = versions.select(F.col(vid).alias(p + "id"), F.col("record_start_date").alias(p + "s"),
+                            F.col("record_end_date").alias(p + "e"),
+                            *([F.col("ieu_identifier_sea").alias(p + "ieu")] if has_ieu else []))
+        out = out.join(v, (F.col(id_col) == F.col(p + "id")) & active_on(p + "s", p + "e", at, as_of), "left")
+        picks.append(p)
+    start = F.coalesce(*[F.col(p + "s") for p in picks])
+    fields = [start.alias("start")]
+    if has_ieu:
+        ieu = None
+        for p in reversed(picks):
+            ieu = F.when(F.col(p + "s").isNotNull(), F.col(p + "ieu")) if ieu is None else \
+                F.when(F.col(p + "s").isNotNull(), F.col(p + "ieu")).otherwise(ieu)
+        fields.append(ieu.alias("ieu"))
+    drop = [c for c in out.columns if any(c.startswith(p) for p in picks)]
+    return out.withColumn(name, F.struct(*fields)).drop(*drop)
