@@ -83,15 +83,27 @@ def _in_enrollment(d: str, as_of: dt.date) -> Column:
 
 
 def with_reporting_race(ctx: LoadContext, df: DataFrame, school_year: int) -> DataFrame:
+    """Attach the reporting race of each row's student key for the year.
+
+    Rows with a student id join on the plain key, reusing the partitioning of
+    the earlier student-key joins; rows without an id take the race of their
+    id-less (LEA, school) group from a broadcast side that holds at most one
+    row per district and school pair.
+    """
     race = ctx.reporting_race(school_year)
     if race is None:
         race = reporting_race_by_key(ctx.table("k12_enrollment"), ctx.table("k12_person_race"), ctx.crosswalk,
                                      school_year)
-    race = race.withColumnsRenamed({k: "_race_" + k for k in KEY})
-    cond = (F.col("k_sid").eqNullSafe(F.col("_race_k_sid")) & (F.col("k_lea") == F.col("_race_k_lea"))
+    known = race.where(F.col("k_sid").isNotNull()).withColumnsRenamed({k: "_race_" + k for k in KEY})
+    cond = ((F.col("k_sid") == F.col("_race_k_sid")) & (F.col("k_lea") == F.col("_race_k_lea"))
             & (F.col("k_sch") == F.col("_race_k_sch")))
-    return (df.join(race, cond, "left").drop(*["_race_" + k for k in KEY])
-            .withColumn("race_code", F.coalesce("race_code", F.lit(MISSING))))
+    out = df.join(known, cond, "left").drop(*["_race_" + k for k in KEY])
+    no_id = race.where(F.col("k_sid").isNull()).select(
+        F.col("k_lea").alias("_n_lea"), F.col("k_sch").alias("_n_sch"), F.col("race_code").alias("_n_race"))
+    out = out.join(F.broadcast(no_id), F.col("k_sid").isNull() & (F.col("k_lea") == F.col("_n_lea"))
+                   & (F.col("k_sch") == F.col("_n_sch")), "left")
+    return (out.withColumn("race_code", F.coalesce("race_code", "_n_race", F.lit(MISSING)))
+            .drop("_n_lea", "_n_sch", "_n_race"))
 
 
 def _status_flags(ctx: LoadContext, df: DataFrame, flags: list[str]) -> DataFrame:
