@@ -9,6 +9,7 @@ hash join on its own size estimate; nothing here forces a broadcast.
 
 from __future__ import annotations
 
+import weakref
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,34 @@ XWALK_COLUMNS = ["crosswalk_id", "school_year", "table_name", "table_filter", "i
 
 
 MAX_YEARS = 10_000
+MAX_BROADCAST_ROWS = 2_000_000
+_checked: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+
+
+def is_broadcastable(xwalk: DataFrame) -> bool:
+    """Whether lookups built from this crosswalk are small enough to broadcast.
+
+    Counts at most MAX_BROADCAST_ROWS + 1 crosswalk rows, once per crosswalk
+    DataFrame. Every lookup built from the crosswalk has at most that many
+    entries (and the per-year maps one row per school year).
+    """
+    try:
+        return _checked[xwalk]
+    except KeyError:
+        pass
+    ok = xwalk.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    _checked[xwalk] = ok
+    return ok
+
+
+def bounded(lookup: DataFrame, xwalk: DataFrame) -> DataFrame:
+    """Hint a broadcast for a crosswalk-derived lookup when the crosswalk passed the size check.
+
+    A code lookup joined by shuffle would hash on the year or the code, a few
+    values holding most rows; broadcasting avoids that, and beyond the bound
+    the planner's own join choice applies.
+    """
+    return F.broadcast(lookup) if is_broadcastable(xwalk) else lookup
 
 
 def _years(df: DataFrame) -> list[int]:
@@ -118,6 +147,7 @@ def map_codes(df: DataFrame, xwalk: DataFrame, specs: list[CodeSpec], year_col:
         return df
     year = F.col(year_col) if isinstance(year_col, str) else year_col
     maps = code_maps(xwalk, specs).withColumnRenamed("x_year", "_xm_year").withColumnRenamed("x_map", "_xm_map")
+    maps = bounded(maps, xwalk)
     out = df.join(maps, year == F.col("_xm_year"), "left")
     values = {}
     for spec in specs:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import HISPANIC, KEY, MISSING, TWO_OR_MORE, norm, with_student_key
 from ..functions.dates import age_on
-from ..operators.crosswalk import CodeSpec, code_lookup, map_codes
+from ..operators.crosswalk import CodeSpec, bounded, code_lookup, map_codes
 from .context import LoadContext
 
 
@@ -30,7 +30,7 @@ def reporting_race_by_key(enrollment: DataFrame, person_race: DataFrame, xwalk:
         races = races.where(F.col("school_year") == F.lit(school_year))
     hisp = (with_student_key(enr).groupBy(*grp)
             .agg(F.coalesce(F.bool_or(F.col("hispanic_latino_ethnicity")), F.lit(False)).alias("_hisp")))
-    lk = code_lookup(xwalk, "RefRace")
+    lk = bounded(code_lookup(xwalk, "RefRace"), xwalk)
     mapped = (with_student_key(races)
               .join(lk, (F.col("school_year") == F.col("x_year")) & (norm("race_type") == F.col("x_code")), "inner")
               .groupBy(*grp).agg(F.count(F.lit(1)).alias("_n"), F.min("x_out").alias("_one")))
