@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from ..functions.dates import active_on
 
 
+MAX_BROADCAST_VERSIONS = 5_000_000
+
+
 def next_start(df: DataFrame, key: list[str], start: str = "record_start_date") -> DataFrame:
     """Add ``_next_start``: the earliest strictly later start among rows of the same key."""
     starts = df.select(*key, start).where(F.col(start).isNotNull()).distinct()
@@ -105,10 +108,13 @@ def version_at_first(df: DataFrame, versions: DataFrame, id_col: str, vid: str,
     Closed versions of one id never overlap, so each date matches at most one
     version: every tier is a plain left join on the natural key with a range
     residual (no fan-out, no reduction), and the tiers are coalesced in order.
-    The dimension side is small, so the planner broadcasts it when its size
-    allows and falls back to a shuffled join when it does not.
+    Directory dimensions are small: after a bounded count shows at most
+    MAX_BROADCAST_VERSIONS versions they are broadcast, so a school holding a
+    large share of the rows never concentrates in one shuffle partition; beyond
+    the bound the planner's shuffled join (with adaptive skew splitting) applies.
     """
     has_ieu = "ieu_identifier_sea" in versions.columns
+    small = versions.limit(MAX_BROADCAST_VERSIONS + 1).count() <= MAX_BROADCAST_VERSIONS
     out = df
     picks = []
     for i, at in enumerate(at_cols):
@@ -116,6 +122,7 @@ def version_at_first(df: DataFrame, versions: DataFrame, id_col: str, vid: str,
         v = versions.select(F.col(vid).alias(p + "id"), F.col("record_start_date").alias(p + "s"),
                             F.col("record_end_date").alias(p + "e"),
                             *([F.col("ieu_identifier_sea").alias(p + "ieu")] if has_ieu else []))
+        v = F.broadcast(v) if small else v
         out = out.join(v, (F.col(id_col) == F.col(p + "id")) & active_on(p + "s", p + "e", at, as_of), "left")
         picks.append(p)
     start = F.coalesce(*[F.col(p + "s") for p in picks])
