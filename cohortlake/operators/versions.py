@@ -20,6 +20,16 @@ from ..functions.dates import active_on
 MAX_BROADCAST_VERSIONS = 5_000_000
 
 
+def broadcast_if_at_most(df: DataFrame, max_rows: int = MAX_BROADCAST_VERSIONS) -> DataFrame:
+    """Hint a broadcast when a bounded count shows ``df`` has at most ``max_rows`` rows.
+
+    Used for directory-sized sides joined to student-sized tables on a school
+    or district id, where a shuffled join would gather a large school's rows in
+    one partition; beyond the bound the planner's own choice applies.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def next_start(df: DataFrame, key: list[str], start: str = "record_start_date") -> DataFrame:
     """Add ``_next_start``: the earliest strictly later start among rows of the same key."""
     starts = df.select(*key, start).where(F.col(start).isNotNull()).distinct()

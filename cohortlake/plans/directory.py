@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.crosswalk import CodeSpec, map_codes
-from ..operators.versions import pick_latest
+from ..operators.versions import broadcast_if_at_most, pick_latest
 from .context import LoadContext
 from .organizations import dim_k12_schools
 
@@ -79,7 +79,7 @@ def grades_offered_bridge(ctx: LoadContext) -> DataFrame:
     enr = map_codes(enr, ctx.crosswalk, [CodeSpec("grade_code", "grade_level", "RefGradeLevel", "000100")],
                     missing=None).where(F.col("grade_code").isNotNull())
     enr = enr.select("_sch", "grade_code", "enrollment_entry_date").distinct()
-    j = enr.join(schools, (F.col("_sch") == F.col("school_identifier_sea"))
+    j = enr.join(broadcast_if_at_most(schools), (F.col("_sch") == F.col("school_identifier_sea"))
                  & (F.col("enrollment_entry_date") >= F.col("record_start_date"))
                  & (F.col("record_end_date").isNull() | (F.col("enrollment_entry_date") <= F.col("record_end_date"))),
                  "inner")

@@ -206,3 +206,23 @@ def test_convert_timestamp(spark):
     df = spark.createDataFrame([("2023-01-15 10:30:00.000",), ("nope",)], "t string")
     got = [r[0] for r in df.select(convert(F.col("t"), T.TimestampNTZType())).collect()]
     assert got[0] == dt.datetime(2023, 1, 15, 10, 30) and got[1] is None
+
+
+def test_broadcast_only_within_bound(spark, monkeypatch):
+    from cohortlake.operators import crosswalk as cw
+    from cohortlake.operators.versions import broadcast_if_at_most
+    small = spark.range(3)
+    assert "broadcast" in small.hint("broadcast")._jdf.queryExecution().logical().toString().lower()
+    assert broadcast_if_at_most(small, 2) is small
+    assert broadcast_if_at_most(small, 3) is not small
+    xw = spark.createDataFrame([(1, 2023, "RefSex", None, "M", "Male")], XW)
+    monkeypatch.setattr(cw, "MAX_BROADCAST_ROWS", 0)
+    lk = cw.code_lookup(xw, "RefSex")
+    assert cw.bounded(lk, xw) is lk
+
+
+def test_cluster_settings_scale_with_input():
+    from cohortlake.session import cluster_settings
+    s = cluster_settings(100 * 1024 ** 4, executors=1000, cores_per_executor=4)
+    assert int(s["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    assert int(cluster_settings(10, 2, 2)["spark.sql.shuffle.partitions"]) == 8
