@@ -314,11 +314,10 @@ def _lowest_el(ctx: LoadContext, df: DataFrame, at: Column | dt.date, name: str,
                                  cond).alias(name)])
 
 
-def _pick(name: str, fields: list[str]) -> Column:
-    """The joined reduced row as a struct (null when no row matched)."""
+def _pick(name: str, fields: dict[str, str]) -> Column:
+    """The joined reduced row as a struct of ``{field: source column}`` (null when no row matched)."""
     return F.when(F.col("r_record_id").isNotNull(), F.struct(
-        F.col("r_record_id").alias("_id"), *[F.col("r_" + f).alias(a) for a, f in zip(
-            [f.split(":")[0] for f in fields], [f.split(":")[-1] for f in fields])])).alias(name)
+        F.col("r_record_id").alias("_id"), *[F.col("r_" + src).alias(a) for a, src in fields.items()])).alias(name)
 
 
 def child_count(ctx, school_year: int = 2023) -> DataFrame:
@@ -335,8 +334,8 @@ def child_count(ctx, school_year: int = 2023) -> DataFrame:
                          "idea_educational_environment_for_early_childhood"],
                         active_on("program_participation_begin_date", "program_participation_end_date", d, ctx.as_of))
     e = join_one(e, sped, "inner")
-    e = e.select("*", _pick("_sp", ["sa:idea_educational_environment_for_school_age",
-                                    "ec:idea_educational_environment_for_early_childhood"])).drop(
+    e = e.select("*", _pick("_sp", {"sa": "idea_educational_environment_for_school_age",
+                                    "ec": "idea_educational_environment_for_early_childhood"})).drop(
         "r_record_id", "r_idea_educational_environment_for_school_age",
         "r_idea_educational_environment_for_early_childhood")
     dis = reduced_side(ctx.table("idea_disability"), [], ["idea_disability_type_code"],
@@ -344,7 +343,7 @@ def child_count(ctx, school_year: int = 2023) -> DataFrame:
                        & active_on(F.to_date("record_start_date_time"), F.to_date("record_end_date_time"), d,
                                    ctx.as_of))
     e = join_one(e, dis, "inner")
-    e = e.select("*", _pick("_dis", ["code:idea_disability_type_code"])).drop("r_record_id",
+    e = e.select("*", _pick("_dis", {"code": "idea_disability_type_code"})).drop("r_record_id",
                                                                               "r_idea_disability_type_code")
     e = _lowest_el(ctx, e, d, "_el")
     e = e.select("*", age_on("birthdate", F.lit(d)).alias("age"),
