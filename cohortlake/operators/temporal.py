@@ -11,7 +11,7 @@ value gathers a whole table on one partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import KEY, key_match, with_student_key
@@ -81,3 +81,30 @@ def join_one(left: DataFrame, reduced: DataFrame, how: str = "left", prefix: str
     so a skewed key can be split across tasks by adaptive execution."""
     joined = left.join(reduced, key_match(prefix), how)
     return joined.drop(*[prefix + k for k in KEY])
+
+
+def starts_within(df: DataFrame, events: DataFrame, flags: list[str], as_of, entry: str = "entry",
+                  exit_: str = "exit", id_col: str = "record_id") -> DataFrame:
+    """Per left row and flag: whether an event of that flag starts inside [entry, exit].
+
+    ``events`` has the student key, ``flag`` and ``start``. Instead of pairing
+    every row with every event of its key, left rows and events are sorted
+    together per key by date (newest first, an event before a row on the same
+    day) and a running minimum per flag gives, for each row, the first event on
+    or after its entry; the row qualifies when that event is on or before its
+    exit (open exits read as ``as_of``). One shuffle and sort per key, linear
+    in its rows, with no pairs and spillable buffers for very large keys.
+    Adds one boolean column per flag (named after the flag).
+    """
+    ev = (events.where(F.col("k_sid").isNotNull() & F.col("start").isNotNull())
+          .select(*KEY, F.col("start").alias("_d"), F.lit(0).alias("_kind"), F.col("flag").alias("_flag")))
+    rows = df.withColumns({"_d": F.col(entry), "_kind": F.lit(1), "_flag": F.lit(None).cast("string")})
+    both = rows.unionByName(ev, allowMissingColumns=True)
+    w = (Window.partitionBy(*KEY).orderBy(F.col("_d").desc_nulls_last(), F.col("_kind").asc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    nxt = {f"_next_{f}": F.min(F.when(F.col("_flag") == F.lit(f), F.col("_d"))).over(w) for f in flags}
+    out = both.withColumns(nxt).where(F.col("_kind") == 1)
+    end = F.coalesce(F.col(exit_), F.lit(as_of))
+    res = {f: F.coalesce(F.col(entry).isNotNull() & F.col("k_sid").isNotNull() & (F.col(f"_next_{f}") <= end),
+                         F.lit(False)) for f in flags}
+    return out.withColumns(res).drop("_d", "_kind", "_flag", *nxt.keys())

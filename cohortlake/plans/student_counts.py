@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import KEY, MISSING, NO, YES, flag_text, norm, with_student_key
 from ..functions.dates import active_on, age_on, overlaps, within
 from ..operators.crosswalk import CodeSpec, map_codes
-from ..operators.temporal import attach, exists, join_one, lowest, reduced_side
+from ..operators.temporal import attach, exists, join_one, lowest, reduced_side, starts_within
 from .context import LoadContext
 from .settings import membership_grades
 from .students import reporting_race_by_key
@@ -109,29 +109,28 @@ def with_reporting_race(ctx: LoadContext, df: DataFrame, school_year: int) -> Da
 def _status_flags(ctx: LoadContext, df: DataFrame, flags: list[str]) -> DataFrame:
     """'Yes' when a status row of the key has the flag true and starting inside the enrollment.
 
-    The status table is first reduced to distinct (key, flag, start date) of
-    true flags, so repeated status rows never multiply the join.
+    Status rows become distinct (key, flag, start date) events of true flags;
+    a per-key date sweep then tests each enrollment without pairing rows.
     """
     ps = with_student_key(ctx.table("person_status"))
     parts = [ps.where(F.col(STATUS_STARTS[f][0]) & F.col(STATUS_STARTS[f][1]).isNotNull())
              .select(*KEY, F.lit(f).alias("flag"), F.col(STATUS_STARTS[f][1]).alias("start")) for f in flags]
-    starts = parts[0]
+    events = parts[0]
     for p in parts[1:]:
-        starts = starts.unionByName(p)
-    right = reduced_side(starts.withColumn("record_id", F.lit(0)), ["flag", "start"], [], keyed=True)
-    aggs = [_yes_missing(exists((F.col("r_flag") == F.lit(f)) & _in_enrollment("r_start", ctx.as_of))).alias(f)
-            for f in flags]
-    return attach(df, right, aggs)
+        events = events.unionByName(p)
+    out = starts_within(df, events.distinct(), flags, ctx.as_of)
+    return out.withColumns({f: _yes_missing(F.col(f)) for f in flags})
 
 
 def _idea_begins(ctx: LoadContext, df: DataFrame, require_indicator: bool) -> DataFrame:
     """'Yes' when a special-education spell of the key begins inside the enrollment."""
-    where = F.col("program_participation_begin_date").isNotNull()
+    sp = with_student_key(ctx.table("special_education"))
     if require_indicator:
-        where = where & F.col("idea_indicator")
-    right = reduced_side(ctx.table("special_education"), ["program_participation_begin_date"], [], where)
-    cond = _in_enrollment("r_program_participation_begin_date", ctx.as_of)
-    return attach(df, right, [_yes_missing(exists(cond)).alias("idea_indicator")])
+        sp = sp.where(F.col("idea_indicator"))
+    events = sp.select(*KEY, F.lit("idea_indicator").alias("flag"),
+                       F.col("program_participation_begin_date").alias("start")).distinct()
+    out = starts_within(df, events, ["idea_indicator"], ctx.as_of)
+    return out.withColumn("idea_indicator", _yes_missing(F.col("idea_indicator")))
 
 
 def _finish(ctx: LoadContext, df: DataFrame, codes: list[CodeSpec], columns: list[str]) -> DataFrame:

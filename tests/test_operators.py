@@ -226,3 +226,33 @@ def test_cluster_settings_scale_with_input():
     s = cluster_settings(100 * 1024 ** 4, executors=1000, cores_per_executor=4)
     assert int(s["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
     assert int(cluster_settings(10, 2, 2)["spark.sql.shuffle.partitions"]) == 8
+
+
+def test_starts_within_matches_brute_force(spark):
+    import random
+    from cohortlake.operators.temporal import starts_within
+    rnd = random.Random(7)
+    base, as_of = D(2022, 1, 1), D(2022, 3, 1)
+    day = lambda: base + dt.timedelta(days=rnd.randint(0, 80))
+    keys = [("A", "L", "S"), ("B", "", "S"), (None, "L", "S"), ("C", "L", "")]
+    rows, events = [], []
+    for rid in range(200):
+        k = rnd.choice(keys)
+        entry = day() if rnd.random() > 0.05 else None
+        exit_ = (entry + dt.timedelta(days=rnd.randint(0, 20))) if entry and rnd.random() > 0.3 else None
+        rows.append((rid, *k, entry, exit_))
+    for _ in range(150):
+        k = rnd.choice(keys)
+        events.append((*k, rnd.choice(["x", "y"]), day() if rnd.random() > 0.05 else None))
+    df = spark.createDataFrame(rows, "record_id long, k_sid string, k_lea string, k_sch string, entry date, exit date")
+    ev = spark.createDataFrame(events, "k_sid string, k_lea string, k_sch string, flag string, start date")
+    got = {r.record_id: (r.x, r.y) for r in starts_within(df, ev, ["x", "y"], as_of).collect()}
+
+    def brute(rid, sid, lea, sch, entry, exit_, flag):
+        if sid is None or entry is None:
+            return False
+        end = exit_ or as_of
+        return any(e[0] == sid and e[1] == lea and e[2] == sch and e[3] == flag and e[4] is not None
+                   and entry <= e[4] <= end for e in events)
+    want = {r[0]: (brute(*r, "x"), brute(*r, "y")) for r in rows}
+    assert got == want
