@@ -108,3 +108,25 @@ def starts_within(df: DataFrame, events: DataFrame, flags: list[str], as_of, ent
     res = {f: F.coalesce(F.col(entry).isNotNull() & F.col("k_sid").isNotNull() & (F.col(f"_next_{f}") <= end),
                          F.lit(False)) for f in flags}
     return out.withColumns(res).drop("_d", "_kind", "_flag", *nxt.keys())
+
+
+def active_at_point(df: DataFrame, intervals: DataFrame, at: str, name: str, as_of) -> DataFrame:
+    """Whether some interval of the row's student key is active on the row's date ``at``.
+
+    ``intervals`` has the student key, ``start`` and ``end`` (open ends read as
+    ``as_of``, both ends inclusive). Rows and intervals are sorted together per
+    key by date (an interval before a row on the same day); the running
+    maximum of interval ends reached so far covers the row's date exactly when
+    some interval is active then. Linear per key, no pairs. Adds boolean ``name``.
+    """
+    iv = (intervals.where(F.col("k_sid").isNotNull() & F.col("start").isNotNull())
+          .select(*KEY, F.col("start").alias("_d"), F.lit(0).alias("_kind"),
+                  F.coalesce(F.col("end"), F.lit(as_of)).alias("_end")))
+    rows = df.withColumns({"_d": F.col(at), "_kind": F.lit(1), "_end": F.lit(None).cast("date")})
+    both = rows.unionByName(iv, allowMissingColumns=True)
+    w = (Window.partitionBy(*KEY).orderBy(F.col("_d").asc_nulls_last(), F.col("_kind").asc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = both.withColumn("_reach", F.max("_end").over(w)).where(F.col("_kind") == 1)
+    hit = F.coalesce(F.col(at).isNotNull() & F.col("k_sid").isNotNull() & (F.col("_reach") >= F.col(at)),
+                     F.lit(False))
+    return out.withColumn(name, hit).drop("_d", "_kind", "_end", "_reach")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import KEY, MISSING, NO, YES, flag_text, norm, with_student_key
 from ..functions.dates import active_on, age_on, overlaps, within
 from ..operators.crosswalk import CodeSpec, map_codes
-from ..operators.temporal import attach, exists, join_one, lowest, reduced_side, starts_within
+from ..operators.temporal import active_at_point, attach, join_one, lowest, reduced_side, starts_within
 from .context import LoadContext
 from .settings import membership_grades
 from .students import reporting_race_by_key
@@ -449,11 +449,10 @@ def homeless_count(ctx, school_year: int = 2023) -> DataFrame:
                  flag_text(F.col("_h.unacc")).alias("unaccompanied"),
                  F.when(el_active, flag_text(F.col("_h.el"))).otherwise(F.lit(MISSING)).alias("english_learner"),
                  age_on("birthdate", F.lit(dts.year_start)).alias("age"))
-    sped = reduced_side(ctx.table("special_education"), ["program_participation_begin_date",
-                                                         "program_participation_end_date"], [])
-    e = attach(e, sped, [_yes_no(exists(active_on("r_program_participation_begin_date",
-                                                  "r_program_participation_end_date",
-                                                  F.col("_hdate"), ctx.as_of))).alias("idea_indicator")])
+    sped = with_student_key(ctx.table("special_education")).select(
+        *KEY, F.col("program_participation_begin_date").alias("start"),
+        F.col("program_participation_end_date").alias("end")).distinct()
+    e = active_at_point(e, sped, "_hdate", "_idea", ctx.as_of).withColumn("idea_indicator", _yes_no(F.col("_idea")))
     e = with_reporting_race(ctx, e, school_year)
     return _finish(ctx, e, [CodeSpec("residence_code", "_res", "RefHomelessNighttimeResidence"), GRADE],
                    ["age", "residence_code", "unaccompanied", "english_learner", "idea_indicator", "race_code",

@@ -256,3 +256,24 @@ def test_starts_within_matches_brute_force(spark):
                    and entry <= e[4] <= end for e in events)
     want = {r[0]: (brute(*r, "x"), brute(*r, "y")) for r in rows}
     assert got == want
+
+
+def test_active_at_point_matches_brute_force(spark):
+    import random
+    from cohortlake.operators.temporal import active_at_point
+    rnd = random.Random(11)
+    base, as_of = D(2022, 1, 1), D(2022, 3, 1)
+    day = lambda: base + dt.timedelta(days=rnd.randint(0, 80))
+    keys = [("A", "L", "S"), ("B", "", "S"), (None, "L", "S")]
+    rows = [(rid, *rnd.choice(keys), day() if rnd.random() > 0.05 else None) for rid in range(200)]
+    ivs = []
+    for _ in range(120):
+        s = day() if rnd.random() > 0.05 else None
+        e = (s + dt.timedelta(days=rnd.randint(0, 15))) if s and rnd.random() > 0.3 else None
+        ivs.append((*rnd.choice(keys), s, e))
+    df = spark.createDataFrame(rows, "record_id long, k_sid string, k_lea string, k_sch string, d date")
+    iv = spark.createDataFrame(ivs, "k_sid string, k_lea string, k_sch string, start date, end date")
+    got = {r.record_id: r.hit for r in active_at_point(df, iv, "d", "hit", as_of).collect()}
+    want = {r[0]: r[1] is not None and r[4] is not None and any(
+        i[:3] == r[1:4] and i[3] is not None and i[3] <= r[4] <= (i[4] or as_of) for i in ivs) for r in rows}
+    assert got == want
