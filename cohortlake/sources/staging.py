@@ -1,7 +1,7 @@
 """Declared schemas of the staged extracts and a lazy reader for them.
 
 Every staged table is one Parquet dataset named after the table under a
-staging folder. The declared schemas are the contract the loads rely on; they
+staging folder. The declared schemas are what the loads rely on; they
 drive CSV ingest (no type inference) and the schema conformance check.
 """
 
