@@ -1,6 +1,5 @@
 """Slice replacement, collection partitions and the load audit."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 
