@@ -280,3 +280,7 @@ def warehouse_year_load(spark, staging_dir, warehouse_dir: str | None = None, sc
     """Load one school year end to end into ``warehouse_dir`` (a fresh folder when not given)."""
     warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
     return _year_load(_ctx(spark, staging_dir, as_of), warehouse_dir, school_year, restart)
+
+
+def unmapped_source_codes(spark, staging_dir) -> DataFrame:
+    return quality.unmapped_source_codes(_ctx(spark, staging_dir))

@@ -801,3 +801,25 @@ SELECT k12_student_identifier_state, ps_student_identifier_state, first_name, mi
              AND x.record_start_date > people.record_start_date) - INTERVAL 1 DAY AS DATE) AS record_end_date
 FROM people
 """
+
+
+_SPELL_YEAR = ("CAST(year(x.program_participation_begin_date) + CASE WHEN month(x.program_participation_begin_date) >= 7 "
+               "THEN 1 ELSE 0 END AS SMALLINT)")
+
+UNMAPPED_SOURCE_CODES_SQL = _with(XWALK) + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, '{ct}' AS code_table,
+       {"school_year" if t != "special_education" else _SPELL_YEAR} AS school_year,
+       {c} AS source_code, count(*) AS rows
+FROM {t} x WHERE {c} IS NOT NULL
+  AND {_code(ct, 'x.' + c, f, year=('x.school_year' if t != 'special_education' else _SPELL_YEAR), missing=False)} IS NULL
+GROUP BY 1, 2, 3, 4, 5""" for t, c, ct, f in [
+        ("k12_enrollment", "sex", "RefSex", None), ("k12_enrollment", "grade_level", "RefGradeLevel", "000100"),
+        ("k12_enrollment", "enrollment_status", "RefEnrollmentStatus", None),
+        ("k12_enrollment", "entry_type", "RefEntryType", None),
+        ("k12_enrollment", "exit_or_withdrawal_type", "RefExitOrWithdrawalType", None),
+        ("k12_person_race", "race_type", "RefRace", None),
+        ("special_education", "special_education_exit_reason", "RefSpecialEducationExitReason", None),
+        ("idea_disability", "idea_disability_type_code", "RefIDEADisabilityType", None),
+        ("discipline", "disciplinary_action_taken", "RefDisciplinaryActionTaken", None),
+        ("staff_assignment", "k12_staff_classification", "RefK12StaffClassification", None),
+        ("ps_enrollment", "sex", "RefSex", None)])
