@@ -16,7 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.versions import close_versions, scd2_merge
+from ..operators.junk import UNKNOWN_KEY
+from ..operators.versions import assign_surrogate_keys, close_versions, scd2_merge
 from ..session import checkpoint_root
 from ..sources.sinks import append_audit, load_fact_slice, replace_collections, write_table
 from . import facts, organizations, people, reports, seeded, student_counts
@@ -85,15 +86,20 @@ def warehouse_year_load(ctx: LoadContext, warehouse_dir: str, school_year: int,
     L.step("dim_races", lambda: L.write("dim_races", seeded.race_dimension(ctx, L.exists("dim_races")), cut=True))
     L.step("dim_idea_statuses", lambda: _insert_only(L, "dim_idea_statuses", seeded.idea_status_dimension))
 
-    def versioned(name, build, key):
+    def versioned(name, build, key, sk):
         fresh = build(ctx)
         old = L.exists(name)
-        merged = fresh if old is None else close_versions(scd2_merge(old, fresh, [key]), [key])
-        return L.write(name, merged, cut=old is not None)
-
-    L.step("dim_leas", lambda: versioned("dim_leas", organizations.dim_leas, "lea_identifier_sea"))
+        if old is None:
+            keyed = assign_surrogate_keys(fresh, None, sk, [key, "record_start_date"])
+        else:
+            known = old.where(F.col(sk) != F.lit(UNKNOWN_KEY))
+            keyed = close_versions(scd2_merge(known, fresh, [key], surrogate=sk), [key])
+        keyed = keyed.unionByName(unknown_member(keyed, sk, key))
+        return L.write(name, keyed, cut=old is not None)
+
+    L.step("dim_leas", lambda: versioned("dim_leas", organizations.dim_leas, "lea_identifier_sea", "k12_lea_id"))
     L.step("dim_k12_schools", lambda: versioned("dim_k12_schools", organizations.dim_k12_schools,
-                                                "school_identifier_sea"))
+                                                "school_identifier_sea", "k12_school_id"))
 
     def insert_people(name, build, key):
         fresh = build(ctx)
@@ -163,6 +169,21 @@ def warehouse_year_load(ctx: LoadContext, warehouse_dir: str, school_year: int,
     return spark.read.parquet(L.audit).where(F.col("step").endswith(f"@{L.year}"))
 
 
+def unknown_member(df: DataFrame, sk: str, key: str) -> DataFrame:
+    """The -1 member of a dimension: key -1, natural key '-1', text MISSING, other values null."""
+    cols = []
+    for f in df.schema.fields:
+        if f.name == sk:
+            cols.append(F.lit(UNKNOWN_KEY).cast(f.dataType).alias(f.name))
+        elif f.name == key:
+            cols.append(F.lit("-1").alias(f.name))
+        elif f.dataType.simpleString() == "string":
+            cols.append(F.lit("MISSING").alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.sparkSession.range(1).select(*cols)
+
+
 def _insert_only(L: YearLoad, name: str, build) -> int:
     old = L.exists(name)
     fresh = build(L.ctx, old)

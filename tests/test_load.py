@@ -18,11 +18,18 @@ def test_year_load_restart_and_rerun(spark, scratch):
     assert f"fact_{COUNT_FACTS[0]}@2023" in first
     again = warehouse_year_load(LoadContext.open(spark, sf), wh, 2023)
     assert again.count() == len(first)
+    keys_before = {(r.school_identifier_sea, r.record_start_date): r.k12_school_id
+                   for r in spark.read.parquet(f"{wh}/dim_k12_schools").collect()}
     warehouse_year_load(LoadContext.open(spark, sf), wh, 2023, restart=False)
+    keys_after = {(r.school_identifier_sea, r.record_start_date): r.k12_school_id
+                  for r in spark.read.parquet(f"{wh}/dim_k12_schools").collect()}
+    assert keys_after == keys_before and keys_after[("-1", None)] == -1
+    assert len(set(keys_after.values())) == len(keys_after)
     counts = spark.read.parquet(f"{wh}/fact_k12_student_counts")
     assert counts.where(F.col("fact_type") == "membership").count() == first["fact_membership_count@2023"]
     assert spark.read.parquet(f"{wh}/dim_people_students").count() == first["dim_people_students@2023"]
     assert spark.read.parquet(f"{wh}/dim_k12_schools").count() == first["dim_k12_schools@2023"]
+    assert spark.read.parquet(f"{wh}/dim_leas").where("k12_lea_id = -1").count() == 1
 
 
 def test_loaded_slice_equals_standalone_job(spark, scratch):
