@@ -122,6 +122,7 @@ dropout_count = _count("dropout_count")
 chronic_absence_count = _count("chronic_absence_count")
 hs_grad_ps_enrollment = _count("hs_grad_ps_enrollment")
 immigrant_count = _count("immigrant_count")
+chronically_absent_count = _count("chronically_absent_count")
 migrant_count = _count("migrant_count")
 membership_by_school_grade_race = _count("membership_by_school_grade_race")
 

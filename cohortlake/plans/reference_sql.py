@@ -823,3 +823,7 @@ GROUP BY 1, 2, 3, 4, 5""" for t, c, ct, f in [
         ("discipline", "disciplinary_action_taken", "RefDisciplinaryActionTaken", None),
         ("staff_assignment", "k12_staff_classification", "RefK12StaffClassification", None),
         ("ps_enrollment", "sex", "RefSex", None)])
+
+CHRONICALLY_ABSENT_COUNT_SQL = (CHRONIC_ABSENCE_COUNT_SQL.rstrip().removesuffix("FROM e").rstrip()
+                                + "\nFROM e WHERE e.number_of_school_days > 0"
+                                + " AND e.number_of_days_absent / e.number_of_school_days >= 0.10\n")

@@ -213,6 +213,16 @@ def chronic_absence_count(ctx, school_year: int = 2023, population=None) -> Data
     return tagged_count(ctx, "chronic_absence_count", school_year, population)
 
 
+CHRONIC_ABSENCE_SHARE = 0.10  # absent at least this share of the school days counts as chronically absent
+
+
+def chronically_absent_count(ctx, school_year: int = 2023, share: float = CHRONIC_ABSENCE_SHARE) -> DataFrame:
+    """The chronic absence fact restricted to enrollments absent at least ``share`` of their school days."""
+    rate = F.col("number_of_days_absent") / F.col("number_of_school_days")
+    return chronic_absence_count(ctx, school_year,
+                                 population=(F.col("number_of_school_days") > 0) & (rate >= F.lit(share)))
+
+
 def immigrant_count(ctx, school_year: int = 2023) -> DataFrame:
     """Enrollments tagged with immigrant and EL status; non-immigrants stay in, tagged."""
     return tagged_count(ctx, "immigrant_count", school_year)

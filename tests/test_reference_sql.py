@@ -64,6 +64,7 @@ CASES = {
     "k12_enrollment_fact": R.K12_ENROLLMENT_FACT_SQL,
     "dim_people_unified": R.DIM_PEOPLE_UNIFIED_SQL,
     "unmapped_source_codes": R.UNMAPPED_SOURCE_CODES_SQL,
+    "chronically_absent_count": R.CHRONICALLY_ABSENT_COUNT_SQL,
 }
 
 ORDERED = {"enrollment_trend", "unique_students_by_district", "top_schools", "ordered_sample"}
