@@ -88,7 +88,9 @@ ODD_CASES = ["membership_count", "child_count", "special_ed_exit", "homeless_cou
              "student_reporting_race", "student_age_on_date", "latest_school_version", "required_value_check",
              "orphan_check", "demographics_summary", "upsert_by_key", "ps_award_fact", "k12_enrollment_fact",
              "dim_leas", "dim_k12_schools", "dim_people_students", "discipline_fact", "special_education_fact",
-             "graduates_completers", "el_october_count"]
+             "graduates_completers", "el_october_count", "dim_people_unified", "k12_ps_person_linkage",
+             "race_bridge", "disability_bridge", "unmapped_source_codes", "chronically_absent_count",
+             "hs_grad_ps_enrollment", "graduation_cohort"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
