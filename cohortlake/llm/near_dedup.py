@@ -9,8 +9,10 @@ that falls with the document's total weight are thrown, so a signature costs
 about as much for a long document as for a short one.
 
 Documents sharing a band of coordinates are candidates. In each band group the
-most central document is compared with all others; what then still lies in
-different classes is compared pair by pair. All comparisons are exact.
+most central document is compared with all others. Groups that then still hold
+several classes are compared across classes: small groups pair by pair, large
+ones in random parts that are dealt anew until a round finds no further link. So
+the work grows with a group's size, not with its square. All comparisons are exact.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from .words import BASE, OTHER_BASE, mix, pieces, shingles, split_words
 
 BANDS, ROWS = 24, 4
 COORDINATES = BANDS * ROWS
+SMALL_GROUP, PART = 16, 4
+BROADCAST_IDS = 1_000_000
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -52,20 +56,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     central = banded.groupBy("text_id").agg(F.sum("n").alias("reach"))
     leaders = banded.join(central, "text_id").groupBy("band").agg(F.max_by("text_id", F.struct("reach", "text_id")).alias("leader"))
     stars = banded.join(leaders, "band").where("text_id <> leader").select(F.col("text_id").alias("a"), F.col("leader").alias("b")).distinct()
+    stars = checkpointed(stars)
     links = checkpointed(_similar(stars, rows, words, similarity))
 
     classes = connected_components(links)
-    labelled = banded.join(classes, banded["text_id"] == classes["id"], "left").select("band", "text_id", F.coalesce("component", "text_id").alias("component"))
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    mixed = checkpointed(labelled.join(mixed.select("band"), "band"))
-    x, y = mixed.alias("x"), mixed.alias("y")
-    rest = x.join(y, F.expr("x.band = y.band and x.text_id < y.text_id and x.component <> y.component")).select(F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b")).distinct()
-    tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = checkpointed(rest.join(tried, ["a", "b"], "left_anti"))
-    if not rest.isEmpty():
+    tried, turn = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), 0
+    while True:
+        rest = checkpointed(_across_classes(banded, classes, turn).join(tried, ["a", "b"], "left_anti"))
         more = checkpointed(_similar(rest, rows, words, similarity))
-        if not more.isEmpty():
-            classes = connected_components(links.unionByName(more))
+        if more.isEmpty():
+            break
+        links, turn = links.unionByName(more), turn + 1
+        classes = connected_components(links)
 
     found = members.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
     found = found.select("id", F.coalesce("component", "text_id").alias("class_id"))
@@ -74,6 +76,19 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     return out.select(key, "class_id", (F.col("class_id").isNull() | (F.col("class_id") == F.col("id"))).alias("is_kept"))
 
 
+def _across_classes(banded: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b), a < b, of one band group and different classes: all of a small group, in its first turn; of a large one those that meet in a random part."""
+    labelled = banded.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left").select("band", "n", "text_id", F.coalesce("component", "text_id").alias("component"))
+    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
+    part = F.when(F.col("n") > SMALL_GROUP, F.pmod(F.xxhash64("text_id", "band", F.lit(turn)), F.ceil(F.col("n") / PART)))
+    if turn:
+        labelled = labelled.where(F.col("n") > SMALL_GROUP)
+    groups = labelled.join(mixed, "band").groupBy("band", F.coalesce(part, F.lit(0)).alias("part")).agg(F.collect_list(F.struct("text_id", "component")).alias("members"))
+    one = groups.select(F.explode("members").alias("x"), "members")
+    pairs = one.select("x", F.explode(F.filter("members", lambda y: (y["text_id"] > F.col("x.text_id")) & (y["component"] != F.col("x.component")))).alias("y"))
+    return pairs.select(F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b")).distinct()
+
+
 def _elements(piece: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Units of weight of each text: (hash, text) pairs, distinct within a text and sorted by text; and its whole content's hash."""
     found = split_words(piece.column("text"))
@@ -190,7 +205,10 @@ def _similar(pairs: DataFrame, rows: DataFrame, words: int, similarity: float) -
                 keep.append(common >= similarity * (small + large - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    elements = rows.mapInArrow(sets, "id long, elements binary")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    elements = rows.join(ids, "id", "left_semi").mapInArrow(sets, "id long, elements binary")
     left = pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("left_set")), "a")
     both = left.join(elements.select(F.col("id").alias("b"), F.col("elements").alias("right_set")), "b")
     return both.select("a", "b", "left_set", "right_set").mapInArrow(compare, "a long, b long").distinct()
