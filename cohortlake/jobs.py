@@ -96,7 +96,7 @@ def k12_ps_person_linkage(spark, staging_dir, as_of=AS_OF) -> DataFrame:
 
 
 def version_overlap_check(spark, staging_dir) -> DataFrame:
-    """Student person versions overlapping an earlier version of the same student."""
+    """Pairs of person versions of one student that are valid on the same day."""
     v = people.dim_people_students(_ctx(spark, staging_dir))
     return quality.version_overlaps(v, "student_identifier_state")
 
@@ -231,7 +231,7 @@ def run_checks(spark, staging_dir) -> DataFrame:
 
 
 def validation_summary(spark, staging_dir) -> DataFrame:
-    return quality.validation_summary(quality.run_checks(_ctx(spark, staging_dir)))
+    return quality.validation_summary(quality.check_results(_ctx(spark, staging_dir)))
 
 
 # Sources and sinks
@@ -241,7 +241,9 @@ def upsert_by_key(spark, staging_dir, year: int = 2025) -> DataFrame:
     from pyspark.sql import functions as F
     target = org.where(F.col("school_year") < F.lit(year))
     source = org.where(F.col("school_year") == F.lit(year))
-    return _upsert(target, source, ["school_identifier_sea"])
+    path = new_run_folder(spark, "k12_organization")
+    _upsert(target, source, ["school_identifier_sea"]).write.parquet(path)
+    return spark.read.schema(org.schema).parquet(path)
 
 
 def _staged(spark, staging_dir) -> dict:

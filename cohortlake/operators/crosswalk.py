@@ -20,7 +20,6 @@ from ..functions.codes import MISSING, norm
 XWALK_COLUMNS = ["crosswalk_id", "school_year", "table_name", "table_filter", "input_code", "output_code"]
 
 
-MAX_YEARS = 10_000
 MAX_BROADCAST_ROWS = 2_000_000
 _checked: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
 
@@ -52,12 +51,9 @@ def bounded(lookup: DataFrame, xwalk: DataFrame) -> DataFrame:
 
 
 def _years(df: DataFrame) -> list[int]:
-    """Distinct non-null school years of a table: a calendar-sized list, checked before collecting."""
-    years = (df.select(F.col("school_year").cast("int").alias("y")).where(F.col("y").isNotNull()).distinct()
-             .limit(MAX_YEARS + 1).collect())
-    if len(years) > MAX_YEARS:
-        raise ValueError("more distinct school years than any calendar holds")
-    return sorted(r["y"] for r in years)
+    """Distinct non-null school years of a table; the column's type bounds how many there can be."""
+    years = df.select(F.col("school_year").cast("smallint").cast("int").alias("y")).where(F.col("y").isNotNull())
+    return sorted(r["y"] for r in years.distinct().collect())
 
 
 def crosswalk_rollover(xwalk: DataFrame, staged_years: DataFrame) -> DataFrame:
@@ -110,50 +106,23 @@ class CodeSpec:
     table_filter: str | None = None
 
 
-SEP = "\u001f"
-
-
-def _map_key(table: str, table_filter: str | None, code: Column) -> Column:
-    prefix = f"{table.upper().rstrip()}{SEP}{'' if table_filter is None else table_filter.upper().rstrip()}{SEP}"
-    return F.concat(F.lit(prefix), norm(code))
-
-
-def code_maps(xwalk: DataFrame, specs: list[CodeSpec]) -> DataFrame:
-    """One row per school year holding every lookup the specs need, as a map.
-
-    The map is keyed by table, filter and normalized source code; its size is
-    that of the crosswalk's year slice for those tables, so the whole lookup
-    for a row is one broadcast join on the year plus map probes.
-    """
-    parts = []
-    for table, filt in sorted({(s.table, s.table_filter) for s in specs}, key=lambda t: (t[0], t[1] or "")):
-        lk = code_lookup(xwalk, table, filt)
-        parts.append(lk.select("x_year", _map_key(table, filt, F.col("x_code")).alias("k"), F.col("x_out").alias("v")))
-    allk = parts[0]
-    for p in parts[1:]:
-        allk = allk.unionByName(p)
-    return allk.groupBy("x_year").agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("x_map"))
-
-
 def map_codes(df: DataFrame, xwalk: DataFrame, specs: list[CodeSpec], year_col: str | Column = "school_year",
               missing: str | None = MISSING) -> DataFrame:
     """Translate source code columns to standard codes for each row's year.
 
-    All specs resolve through a single left join on the year against the
-    per-year code maps; unmapped or null codes become ``missing`` (None keeps
-    them null).
+    Every spec is a hash join on the year and the code with its table's lookup
+    (broadcast when the crosswalk is small); unmapped or null codes become
+    ``missing`` (None keeps them null).
     """
-    if not specs:
-        return df
     year = F.col(year_col) if isinstance(year_col, str) else year_col
-    maps = code_maps(xwalk, specs).withColumnRenamed("x_year", "_xm_year").withColumnRenamed("x_map", "_xm_map")
-    maps = bounded(maps, xwalk)
-    out = df.join(maps, year == F.col("_xm_year"), "left")
-    values = {}
-    for spec in specs:
-        v = F.try_element_at(F.col("_xm_map"), _map_key(spec.table, spec.table_filter, F.col(spec.source)))
-        values[spec.target] = v if missing is None else F.coalesce(v, F.lit(missing))
-    return out.withColumns(values).drop("_xm_year", "_xm_map")
+    out, values = df.withColumn("_x_year", year), {}
+    for i, spec in enumerate(specs):
+        lookup = code_lookup(xwalk, spec.table, spec.table_filter).toDF(f"_x_year{i}", f"_x_code{i}", f"_x_out{i}")
+        match = (F.col("_x_year") == F.col(f"_x_year{i}")) & (norm(spec.source) == F.col(f"_x_code{i}"))
+        out = out.join(bounded(lookup, xwalk), match, "left")
+        found = F.col(f"_x_out{i}")
+        values[spec.target] = found if missing is None else F.coalesce(found, F.lit(missing))
+    return out.withColumns(values).drop("_x_year", *[f"_x_{c}{i}" for i in range(len(specs)) for c in ("year", "code", "out")])
 
 
 def crosswalk_ambiguity(xwalk: DataFrame) -> DataFrame:

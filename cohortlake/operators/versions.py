@@ -18,6 +18,7 @@ from ..functions.dates import active_on
 
 
 MAX_BROADCAST_VERSIONS = 5_000_000
+ROWS_PER_BUCKET = 100_000
 
 
 def broadcast_if_at_most(df: DataFrame, max_rows: int = MAX_BROADCAST_VERSIONS) -> DataFrame:
@@ -88,26 +89,26 @@ def scd2_merge(existing: DataFrame, incoming: DataFrame, key: list[str], start:
 
 
 def assign_surrogate_keys(new: DataFrame, existing: DataFrame | None, surrogate: str, order: list[str]) -> DataFrame:
-    """Number new rows after the existing maximum key, stably in ``order``.
+    """Number new rows after the existing maximum key: distinct and without gaps.
 
-    Rows are range-partitioned on the order columns, numbered within each
-    partition, and offset by the running size of the partitions before them,
-    so no step puts all rows in one partition.
+    A row's bucket is a fixed hash of its order columns, so counting the buckets
+    and numbering inside them always agree, however the rows are partitioned.
+    Up to ROWS_PER_BUCKET rows share one bucket and are numbered in order; more
+    rows are numbered in order within each bucket.
     """
     top = 0
     if existing is not None:
         top = existing.agg(F.coalesce(F.max(surrogate), F.lit(0)).alias("m")).first()["m"]
         top = max(int(top), 0)
-    ordered = new.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order])
-    w = Window.partitionBy(F.spark_partition_id()).orderBy(*order)
-    local = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_n", F.row_number().over(w))
-    sizes = local.groupBy("_pid").agg(F.max("_n").alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+    buckets = 1 + new.count() // ROWS_PER_BUCKET
+    dealt = new.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
+    sizes = dealt.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_bucket", F.coalesce(before, F.lit(0)).alias("_offset"))
+    number = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    return (dealt.withColumn("_n", number).join(F.broadcast(offsets), "_bucket")
             .withColumn(surrogate, (F.col("_offset") + F.col("_n") + F.lit(top)).cast("bigint"))
-            .drop("_pid", "_n", "_offset"))
+            .drop("_bucket", "_n", "_offset"))
 
 
 def version_at_first(df: DataFrame, versions: DataFrame, id_col: str, vid: str, at_cols: list, as_of: dt.date,

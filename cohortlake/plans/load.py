@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators.junk import UNKNOWN_KEY
 from ..operators.versions import assign_surrogate_keys, close_versions, scd2_merge
-from ..session import checkpoint_root
+from ..session import new_run_folder
 from ..sources.sinks import append_audit, load_fact_slice, replace_collections, write_table
 from . import facts, organizations, people, reports, seeded, student_counts
 from .context import LoadContext
@@ -61,17 +61,13 @@ class YearLoad:
         try:
             n = run()
         except Exception as exc:
-            append_audit(self.spark, self.audit, key, self.path(name), "FAILED", None, str(exc).splitlines()[0][:500])
+            append_audit(self.spark, self.audit, key, self.path(name), "FAILED", None, str(exc))
             raise
         append_audit(self.spark, self.audit, key, self.path(name), "SUCCESS", n)
 
-    def write(self, name: str, df: DataFrame, cut: bool = False) -> int:
-        """Write a whole table; ``cut`` first checkpoints plans that read the table they replace."""
-        if cut:
-            if not self.spark.sparkContext.getCheckpointDir():
-                self.spark.sparkContext.setCheckpointDir(checkpoint_root(self.spark))
-            df = df.checkpoint(eager=True)
-        write_table(df, self.path(name))
+    def write(self, name: str, df: DataFrame) -> int:
+        """Write a whole table; one that exists is replaced only when the new rows are complete."""
+        write_table(df, self.path(name), staged=new_run_folder(self.spark, name) if self.exists(name) else None)
         return self.spark.read.parquet(self.path(name)).count()
 
 
@@ -83,7 +79,7 @@ def warehouse_year_load(ctx: LoadContext, warehouse_dir: str, school_year: int,
     L.step("code_crosswalk", lambda: L.write("code_crosswalk", ctx.crosswalk))
     ctx.use_crosswalk(spark.read.parquet(L.path("code_crosswalk")))
 
-    L.step("dim_races", lambda: L.write("dim_races", seeded.race_dimension(ctx, L.exists("dim_races")), cut=True))
+    L.step("dim_races", lambda: L.write("dim_races", seeded.race_dimension(ctx, L.exists("dim_races"))))
     L.step("dim_idea_statuses", lambda: _insert_only(L, "dim_idea_statuses", seeded.idea_status_dimension))
 
     def versioned(name, build, key, sk):
@@ -95,7 +91,7 @@ def warehouse_year_load(ctx: LoadContext, warehouse_dir: str, school_year: int,
             known = old.where(F.col(sk) != F.lit(UNKNOWN_KEY))
             keyed = close_versions(scd2_merge(known, fresh, [key], surrogate=sk), [key])
         keyed = keyed.unionByName(unknown_member(keyed, sk, key))
-        return L.write(name, keyed, cut=old is not None)
+        return L.write(name, keyed)
 
     L.step("dim_leas", lambda: versioned("dim_leas", organizations.dim_leas, "lea_identifier_sea", "k12_lea_id"))
     L.step("dim_k12_schools", lambda: versioned("dim_k12_schools", organizations.dim_k12_schools,
@@ -108,7 +104,7 @@ def warehouse_year_load(ctx: LoadContext, warehouse_dir: str, school_year: int,
             return L.write(name, fresh)
         added = fresh.join(old.select(*key), [fresh[k].eqNullSafe(old[k]) for k in key], "left_anti")
         id_col = key[0]
-        return L.write(name, close_versions(old.unionByName(added), [id_col], mode="fill"), cut=True)
+        return L.write(name, close_versions(old.unionByName(added), [id_col], mode="fill"))
 
     L.step("dim_people_students", lambda: insert_people(
         "dim_people_students", people.dim_people_students,
@@ -140,7 +136,8 @@ def warehouse_year_load(ctx: LoadContext, warehouse_dir: str, school_year: int,
         coll = ctx.table(table).select("record_id", "data_collection_name")
         rows = df.join(coll, "record_id", "left").withColumn(
             "data_collection_name", F.coalesce("data_collection_name", F.lit("UNSPECIFIED")))
-        replace_collections(rows, L.path(name))
+        names = [r[0] for r in coll.select("data_collection_name").distinct().collect() if r[0] is not None]
+        replace_collections(rows, L.path(name), loaded=names)
         return spark.read.parquet(L.path(name)).count()
 
     schools, leas = spark.read.parquet(L.path("dim_k12_schools")), spark.read.parquet(L.path("dim_leas"))

@@ -114,8 +114,7 @@ def dim_people_unified(ctx: LoadContext) -> DataFrame:
             F.col("first_name").alias(f"{p}first_t"), F.col("middle_name").alias(f"{p}middle_t"),
             F.col("last_or_surname").alias(f"{p}last_t"), F.col("birthdate").alias(f"{p}birth_t"))
 
-    k = ident(k12.where(F.col("student_identifier_state").isNotNull()), "k_",
-              F.coalesce(F.col("last_or_surname"), F.lit(MISSING)))
+    k = ident(k12.where(F.col("student_identifier_state").isNotNull()), "k_", F.col("last_or_surname"))
     p = ident(ps.where(F.col("student_identifier_state").isNotNull()), "p_", F.col("last_or_surname"))
     same = ((F.col("k_sid") == F.col("p_sid")) & (F.col("k_birth") == F.col("p_birth"))
             & (F.col("k_first") == F.col("p_first")) & (F.col("k_middle") == F.col("p_middle"))

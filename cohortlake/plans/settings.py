@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_day, nearest_weekday, on_year
 
-MAX_SETTING_ROWS = 10_000
+QUESTIONS = ["CHDCTDTE", "MEMBERDTE", "CCDGRADE13", "CCDUNGRADED", "ADULTEDU", "DEFEXREFPER", "DEFEXREFDTESTART", "DEFEXREFDTEEND"]
 
 
 @dataclass(frozen=True)
@@ -37,14 +37,10 @@ def _is_true(v) -> bool:
 
 def read_settings(toggles: DataFrame) -> Settings:
     """Resolve the toggle responses into a frozen configuration."""
-    rows = (toggles.select(F.upper(F.trim("emaps_question_abbrv")).alias("q"), "response_value",
-                           "toggle_response_id")
-            .limit(MAX_SETTING_ROWS + 1).collect())
-    if len(rows) > MAX_SETTING_ROWS:
-        raise ValueError("toggle_responses holds more rows than any settings table should")
-    answers: dict[str, str] = {}
-    for r in sorted(rows, key=lambda r: (r["toggle_response_id"] is None, r["toggle_response_id"])):
-        answers.setdefault(r["q"], r["response_value"])
+    asked = toggles.withColumn("q", F.upper(F.trim("emaps_question_abbrv"))).where(F.col("q").isin(QUESTIONS))
+    order = F.struct(F.col("toggle_response_id").isNull(), "toggle_response_id")
+    rows = asked.groupBy("q").agg(F.min(F.struct(order.alias("place"), "response_value")).alias("first")).collect()
+    answers = {r["q"]: r["first"]["response_value"] for r in rows}
     return Settings(
         child_count=month_day(answers.get("CHDCTDTE")),
         membership=month_day(answers.get("MEMBERDTE")),

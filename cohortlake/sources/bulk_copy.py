@@ -51,7 +51,7 @@ def bulk_table_copy(spark: SparkSession, tables: dict[str, DataFrame], target_ro
             n = int(obs.get["n"])
             rows.append((target, n, n, "SUCCESS", None))
         except Exception as exc:
-            rows.append((target, None, 0, "ERROR", str(exc).splitlines()[0][:500]))
+            rows.append((target, None, 0, "ERROR", str(exc)))
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 

@@ -22,14 +22,29 @@ def _slice_path(root: str, partition: dict) -> str:
 
 
 def replace_slice(df: DataFrame, root: str, partition: dict) -> int:
-    """Overwrite exactly one partition directory with ``df`` (partition columns dropped).
+    """Replace exactly one partition directory by ``df``, once all of it is written.
 
-    Returns the number of rows written, counted while writing.
+    Returns the number of rows, counted while writing. Spark writes the new files
+    apart and exchanges the partition when the job commits, so a load that fails
+    leaves the old rows. No rows leave the partition empty.
     """
     obs = Observation()
     body = df.drop(*[c for c in partition if c in df.columns])
-    body.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(_slice_path(root, partition))
-    return int(obs.get.get("rows", 0) or 0)
+    rows = body.observe(obs, F.count(F.lit(1)).alias("rows")).withColumns({k: F.lit(v) for k, v in partition.items()})
+    _replace_partitions(rows, root, list(partition))
+    n = int(obs.get.get("rows", 0) or 0)
+    if not n:
+        _clear_partition(body, root, partition)
+    return n
+
+
+def _replace_partitions(df: DataFrame, root: str, columns: list[str]) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(root)
+
+
+def _clear_partition(body: DataFrame, root: str, partition: dict) -> None:
+    empty = body.sparkSession.createDataFrame([], body.schema)
+    empty.write.mode("overwrite").parquet(_slice_path(root, partition))
 
 
 def append_audit(spark: SparkSession, audit_path: str, step: str, target: str, status: str,
@@ -52,17 +67,27 @@ def load_fact_slice(df: DataFrame, fact_root: str, school_year: int, fact_type:
         n = replace_slice(df, fact_root, {"school_year": school_year, "fact_type": fact_type})
     except Exception as exc:
         if audit_path:
-            append_audit(spark, audit_path, step, fact_root, "FAILED", None, str(exc).splitlines()[0][:500])
+            append_audit(spark, audit_path, step, fact_root, "FAILED", None, str(exc))
         raise
     if audit_path:
         append_audit(spark, audit_path, step, fact_root, "SUCCESS", n)
     return n
 
 
-def replace_collections(df: DataFrame, root: str, column: str = "data_collection_name") -> None:
-    """Replace the partitions of the data collections present in ``df``; others stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(root))
+def replace_collections(df: DataFrame, root: str, column: str = "data_collection_name",
+                        loaded: list[str] | None = None) -> None:
+    """Replace the partitions of the data collections in ``df``; others stay.
+
+    ``loaded`` names all collections that were loaded: one of them without rows
+    in ``df`` is emptied. Old rows stay until the new ones are written.
+    """
+    loaded = sorted(set(loaded or []))
+    obs = Observation()
+    counts = [F.count_if(F.col(column) == F.lit(c)).alias(f"n{i}") for i, c in enumerate(loaded)]
+    _replace_partitions(df.observe(obs, *counts) if loaded else df, root, [column])
+    for i, name in enumerate(loaded):
+        if not obs.get.get(f"n{i}"):
+            _clear_partition(df.drop(column), root, {column: name})
 
 
 def upsert_by_key(target: DataFrame, source: DataFrame, key: list[str]) -> DataFrame:
@@ -81,9 +106,14 @@ def insert_if_absent(target: DataFrame, source: DataFrame, key: list[str]) -> Da
     return target.unionByName(source.join(target, cond, "left_anti").select(*target.columns))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write a warehouse table as Parquet, sorted within partitions for tighter statistics."""
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", staged: str | None = None) -> None:
+    """Write a warehouse table as Parquet.
+
+    With ``staged``, a new folder, the rows are computed into it first and the
+    table is replaced by copying them: a load that fails while computing leaves
+    the old table, and ``df`` may read the table it replaces.
+    """
+    if staged:
+        df.write.parquet(staged)
+        df = df.sparkSession.read.parquet(staged)
+    df.write.mode(mode).parquet(path)

@@ -3,17 +3,21 @@
 Source systems drop each data collection as new Parquet files in a landing
 folder. A file stream picks them up; every micro-batch is turned into fact
 rows by a caller-supplied DataFrame function and written by replacing the
-partitions of exactly the collections in that batch, so a resent collection
-replaces its earlier load instead of duplicating it. The stream's checkpoint
+partitions of exactly the collections in that batch. A collection may arrive in
+several parts: files of one run time add up, while a later run (or one without a
+run time) is a resend and replaces what was loaded before. The stream's checkpoint
 records which files were loaded, so a restarted job (or one whose executors
 were lost) resumes without loading a file twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.sinks import replace_collections
@@ -22,17 +26,35 @@ from ..sources.staging import SCHEMAS
 
 def start_collection_feed(spark: SparkSession, landing_dir: str, table: str, target_root: str,
                           checkpoint_dir: str, build: Callable[[DataFrame], DataFrame],
-                          available_now: bool = True, collection_col: str = "data_collection_name") -> StreamingQuery:
+                          available_now: bool = True, collection_col: str = "data_collection_name",
+                          run_col: str = "run_date_time") -> StreamingQuery:
     """Stream staged ``table`` files from ``landing_dir`` into collection partitions of ``target_root``.
 
     ``build`` maps a batch of staged rows to the rows to store; it must keep
-    ``collection_col``. With ``available_now`` the query loads what has landed
+    ``collection_col``. Stored rows also carry ``loaded_run`` and ``loaded_batch``. With ``available_now`` the query loads what has landed
     and stops; otherwise it keeps watching the folder.
     """
     stream = spark.readStream.schema(SCHEMAS[table]).parquet(landing_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rows = build(batch)
+        runs = batch.groupBy(collection_col).agg(F.max(run_col).alias("loaded_run"))
+        newest = batch.join(runs, batch[collection_col].eqNullSafe(runs[collection_col])).where(
+            F.col(run_col).eqNullSafe(F.col("loaded_run"))).select(batch["*"])
+        rows = build(newest).join(F.broadcast(runs), collection_col, "left").withColumn("loaded_batch", F.lit(batch_id))
+        try:
+            stored = spark.read.parquet(target_root)
+        except AnalysisException:
+            stored = None
+        if stored is not None:
+            # Rows of this batch are there already if it is being repeated after a failure.
+            before = stored.where(F.col("loaded_batch") != batch_id).withColumnRenamed("loaded_run", "stored_run").join(F.broadcast(runs), collection_col)
+            parts = before.where("stored_run >= loaded_run")
+            later = parts.where("stored_run > loaded_run").select(collection_col).distinct()
+            parts = parts.drop("loaded_run").withColumnRenamed("stored_run", "loaded_run").select(rows.columns)
+            rows = rows.join(F.broadcast(later), collection_col, "left_anti").select(rows.columns).unionByName(parts)
+        staged = f"{checkpoint_dir}/rows/{uuid.uuid4().hex}"
+        rows.write.parquet(staged)
+        rows = spark.read.parquet(staged)
         if not rows.isEmpty():
             replace_collections(rows, target_root, collection_col)
 

@@ -139,6 +139,16 @@ def test_surrogate_keys_are_dense_and_ordered(spark):
     assert [k for _, k in rows] == list(range(11, 511))
 
 
+def test_surrogate_keys_stay_unique_on_many_wide_rows(spark, scratch):
+    wide = [F.sha2(F.concat("id", F.lit(k)).cast("string"), 256).alias(f"w{k}") for k in range(4)]
+    new = spark.range(0, 300_000).select((F.col("id") * 7919 % 300_007).alias("code"), *wide)
+    assign_surrogate_keys(new, None, "sk", ["code"]).write.parquet(f"{scratch}/keyed")
+    first = spark.read.parquet(f"{scratch}/keyed")
+    assert first.agg(F.count("*"), F.countDistinct("sk"), F.min("sk"), F.max("sk")).first() == (300_000, 300_000, 1, 300_000)
+    again = assign_surrogate_keys(new.repartition(13), None, "again", ["code"])
+    assert first.join(again, "code").where("sk <> again").count() == 0
+
+
 def test_code_dimension_rerun_adds_only_new(spark):
     opts = spark.createDataFrame([("White",), ("asian",), ("WHITE ",)], "race_code string")
     first = code_dimension(opts, "race_code", "race_id")
@@ -197,8 +207,8 @@ def test_version_overlaps(spark):
     v = spark.createDataFrame([("A", D(2020, 1, 1), D(2020, 6, 30)), ("A", D(2020, 7, 1), None),
                                ("A", D(2021, 1, 1), D(2021, 2, 1)), ("B", D(2020, 1, 1), D(2020, 1, 31))],
                               "sid string, record_start_date date, record_end_date date")
-    got = [(r.sid, r.record_start_date) for r in version_overlaps(v, "sid").collect()]
-    assert got == [("A", D(2021, 1, 1))]
+    got = [tuple(r) for r in version_overlaps(v.unionByName(v), "sid").collect()]
+    assert got == [("A", D(2020, 7, 1), None, D(2021, 1, 1), D(2021, 2, 1))]
 
 
 def test_convert_timestamp(spark):

@@ -1,9 +1,10 @@
 """Slice replacement, collection partitions and the load audit."""
 
 
+import pytest
 from pyspark.sql import functions as F
 
-from cohortlake.sources.sinks import load_fact_slice, replace_collections
+from cohortlake.sources.sinks import load_fact_slice, replace_collections, write_table
 
 
 def _facts(spark, n, year=2023):
@@ -33,3 +34,28 @@ def test_collection_partitions_replace_only_loaded(spark, scratch):
     replace_collections(b, root)
     got = sorted((r.record_id, r.data_collection_name) for r in spark.read.parquet(root).collect())
     assert got == [(1, "C1"), (3, "C2")]
+
+
+def _failing(spark):
+    return _facts(spark, 1000).withColumn("student_count", F.expr("if(record_id = 999, raise_error('lost'), 1)").cast("int"))
+
+
+def test_failed_reload_keeps_the_old_rows(spark, scratch):
+    root, audit = f"{scratch}/fact", f"{scratch}/audit"
+    load_fact_slice(_facts(spark, 5), root, 2023, "membership", audit)
+    with pytest.raises(Exception):
+        load_fact_slice(_failing(spark), root, 2023, "membership", audit)
+    assert spark.read.parquet(root).count() == 5
+    assert spark.read.parquet(audit).where("status = 'FAILED' and error like '%lost%'").count() == 1
+    write_table(_facts(spark, 5), f"{scratch}/dim")
+    with pytest.raises(Exception):
+        write_table(_failing(spark), f"{scratch}/dim", staged=f"{scratch}/staged")
+    assert spark.read.parquet(f"{scratch}/dim").count() == 5
+
+
+def test_loaded_collection_without_rows_is_emptied(spark, scratch):
+    root = f"{scratch}/enr"
+    schema = "record_id long, data_collection_name string"
+    replace_collections(spark.createDataFrame([(1, "C1"), (2, "C2"), (3, "C3")], schema), root)
+    replace_collections(spark.createDataFrame([(4, "C2")], schema), root, loaded=["C2", "C3"])
+    assert sorted(r.record_id for r in spark.read.parquet(root).collect()) == [1, 4]

@@ -32,3 +32,19 @@ def test_collection_feed_replaces_resent_collection(spark, scratch):
     start_collection_feed(spark, landing, "k12_enrollment", target, ckpt, build).awaitTermination()
     got = sorted((r.record_id, r.data_collection_name) for r in spark.read.parquet(target).collect())
     assert got == [(2, "SPRING"), (3, "FALL")]
+
+
+def test_parts_of_one_run_add_up_and_a_later_run_replaces(spark, scratch):
+    landing, target, ckpt = f"{scratch}/landing", f"{scratch}/facts", f"{scratch}/ckpt"
+    first, later = dt.datetime(2022, 10, 1), dt.datetime(2022, 11, 1)
+
+    def load(record_id, run):
+        _land(spark, landing, [{"record_id": record_id, "school_year": 2023, "data_collection_name": "FALL", "run_date_time": run}])
+        start_collection_feed(spark, landing, "k12_enrollment", target, ckpt,
+                              lambda batch: batch.select("record_id", "data_collection_name")).awaitTermination()
+        return sorted(r.record_id for r in spark.read.parquet(target).collect())
+
+    assert load(1, first) == [1]
+    assert load(2, first) == [1, 2]
+    assert load(3, later) == [3]
+    assert load(4, first) == [3]
