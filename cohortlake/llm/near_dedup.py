@@ -11,8 +11,9 @@ about as much for a long document as for a short one.
 Documents sharing a band of coordinates are candidates. In each band group the
 most central document is compared with all others. Groups that then still hold
 several classes are compared across classes: small groups pair by pair, large
-ones in random parts that are dealt anew until a round finds no further link. So
-the work grows with a group's size, not with its square. All comparisons are exact.
+ones in random parts, dealt differently for each band. So the work grows with a
+group's size, not with its square; in a large group, a document whose only near
+ones are a few of the many can stay apart. All comparisons are exact.
 """
 
 from __future__ import annotations
@@ -60,14 +61,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     links = checkpointed(_similar(stars, rows, words, similarity))
 
     classes = connected_components(links)
-    tried, turn = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), 0
-    while True:
-        rest = checkpointed(_across_classes(banded, classes, turn).join(tried, ["a", "b"], "left_anti"))
-        more = checkpointed(_similar(rest, rows, words, similarity))
-        if more.isEmpty():
-            break
-        links, turn = links.unionByName(more), turn + 1
-        classes = connected_components(links)
+    tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = checkpointed(_across_classes(banded, classes).join(tried, ["a", "b"], "left_anti"))
+    more = checkpointed(_similar(rest, rows, words, similarity))
+    if not more.isEmpty():
+        classes = connected_components(links.unionByName(more))
 
     found = members.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
     found = found.select("id", F.coalesce("component", "text_id").alias("class_id"))
@@ -76,13 +74,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     return out.select(key, "class_id", (F.col("class_id").isNull() | (F.col("class_id") == F.col("id"))).alias("is_kept"))
 
 
-def _across_classes(banded: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b), a < b, of one band group and different classes: all of a small group, in its first turn; of a large one those that meet in a random part."""
+def _across_classes(banded: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of one band group and different classes: all of a small group, and of a large one those that meet in a random part."""
     labelled = banded.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left").select("band", "n", "text_id", F.coalesce("component", "text_id").alias("component"))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    part = F.when(F.col("n") > SMALL_GROUP, F.pmod(F.xxhash64("text_id", "band", F.lit(turn)), F.ceil(F.col("n") / PART)))
-    if turn:
-        labelled = labelled.where(F.col("n") > SMALL_GROUP)
+    part = F.when(F.col("n") > SMALL_GROUP, F.pmod(F.xxhash64("text_id", "band"), F.ceil(F.col("n") / PART)))
     groups = labelled.join(mixed, "band").groupBy("band", F.coalesce(part, F.lit(0)).alias("part")).agg(F.collect_list(F.struct("text_id", "component")).alias("members"))
     one = groups.select(F.explode("members").alias("x"), "members")
     pairs = one.select("x", F.explode(F.filter("members", lambda y: (y["text_id"] > F.col("x.text_id")) & (y["component"] != F.col("x.component")))).alias("y"))
