@@ -1,7 +1,7 @@
 """A toxicity classifier over bags of subword embeddings.
 
 Every character n-gram of a word, its borders included, has an embedding (hashed
-into a fixed table). Their average over the text, in which frequent n-grams weigh
+into a fixed table; zero if no training text had it). Their average over the text, in which frequent n-grams weigh
 less, goes through a linear softmax; both are trained jointly. A misspelt or inflected form never seen in training
 shares most n-grams, and so its score, with the forms that were.
 """
@@ -83,10 +83,13 @@ def _fit(texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray]:
         parts.append(rows)
     seen = sum((np.bincount(rows.column, rows.value, slots) for rows in parts), np.zeros(slots))
     rarity = (FREQUENT / (FREQUENT + seen / max(seen.sum(), 1))).astype(np.float32)
+    used = np.flatnonzero(seen)
+    place = np.cumsum(seen > 0) - 1
     for rows in parts:
         rows.value *= rarity[rows.column]
         rows.value /= np.maximum(np.bincount(rows.row, rows.value, rows.n), 1e-9)[rows.row].astype(np.float32)
-    embeddings = random.normal(0, 0.1, (slots, SIZE)).astype(np.float32)
+        rows.column = place[rows.column]
+    embeddings = random.normal(0, 0.1, (len(used), SIZE)).astype(np.float32)
     softmax, bias = random.normal(0, 0.5, (SIZE, 2)).astype(np.float32), np.zeros(2, np.float32)
     adam = Adam(0.03, embeddings=embeddings, softmax=softmax, bias=bias)
     for _ in range(max(EPOCHS, LEAST_STEPS // len(parts)) if n else 0):
@@ -98,5 +101,7 @@ def _fit(texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray]:
             error = chance / chance.sum(axis=1, keepdims=True)
             error[np.arange(rows.n), wanted] -= 1
             error /= rows.n
-            adam.update(embeddings=rows.turned_times(error @ softmax.T, slots) + DECAY * embeddings, softmax=mean.T @ error, bias=error.sum(axis=0))
-    return {"rarity": rarity, "embeddings": embeddings, "softmax": softmax, "bias": bias}
+            adam.update(embeddings=rows.turned_times(error @ softmax.T, len(used)) + DECAY * embeddings, softmax=mean.T @ error, bias=error.sum(axis=0))
+    table = np.zeros((slots, SIZE), np.float32)
+    table[used] = embeddings
+    return {"rarity": rarity, "embeddings": table, "softmax": softmax, "bias": bias}
