@@ -9,11 +9,12 @@ that falls with the document's total weight are thrown, so a signature costs
 about as much for a long document as for a short one.
 
 Documents sharing a band of coordinates are candidates. In each band group the
-most central document is compared with all others. Groups that then still hold
-several classes are compared across classes: small groups pair by pair, large
-ones in random parts, dealt differently for each band. So the work grows with a
-group's size, not with its square; in a large group, a document whose only near
-ones are a few of the many can stay apart. All comparisons are exact.
+most central document is compared with all others, which usually leaves one
+class. Where it doesn't, the signatures of all documents outside the group's
+largest class are held against the whole group's, in blocks of bounded size, and
+pairs of different classes with enough equal coordinates are compared: first
+each document's closest one, then, between the classes still apart, all of
+them. All comparisons are exact.
 """
 
 from __future__ import annotations
@@ -27,11 +28,12 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .store import checkpointed
-from .words import BASE, OTHER_BASE, mix, pieces, shingles, split_words
+from .words import BASE, OTHER_BASE, flat, mix, pieces, shingles, split_words
 
 BANDS, ROWS = 24, 4
 COORDINATES = BANDS * ROWS
-SMALL_GROUP, PART = 16, 4
+LEAST_EQUAL = 58
+BLOCK = 1024
 BROADCAST_IDS = 1_000_000
 
 
@@ -47,10 +49,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     Keys are integers; rows with a null key get no class (null) and are kept.
     """
     rows = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    signed = rows.mapInArrow(lambda batches: _signatures(batches, words), "id long, words_a long, words_b long, bands array<long>")
+    signed = rows.mapInArrow(lambda batches: _signatures(batches, words), "id long, words_a long, words_b long, bands array<long>, darts binary")
     signed = checkpointed(signed.where("id is not null"))
-    same = signed.groupBy("words_a", "words_b").agg(F.min("id").alias("text_id"), F.first("bands").alias("bands"))
-    members = signed.select("id", "words_a", "words_b").join(same.drop("bands"), ["words_a", "words_b"]).select("id", "text_id")
+    same = signed.groupBy("words_a", "words_b").agg(F.min("id").alias("text_id"), F.first("bands").alias("bands"), F.first("darts").alias("darts"))
+    members = signed.select("id", "words_a", "words_b").join(same.select("words_a", "words_b", "text_id"), ["words_a", "words_b"]).select("id", "text_id")
     banded = same.select("text_id", F.posexplode("bands").alias("place", "band")).select("text_id", F.xxhash64("place", "band").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     banded = checkpointed(banded.join(shared, "band"))
@@ -62,10 +64,14 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
 
     classes = connected_components(links)
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = checkpointed(_across_classes(banded, classes).join(tried, ["a", "b"], "left_anti"))
-    more = checkpointed(_similar(rest, rows, words, similarity))
-    if not more.isEmpty():
-        classes = connected_components(links.unionByName(more))
+    for closest in (True, False):
+        pairs = _across_classes(banded, same.select("text_id", "darts"), classes, closest)
+        pairs = checkpointed(pairs.join(tried, ["a", "b"], "left_anti"))
+        more = checkpointed(_similar(pairs, rows, words, similarity))
+        tried = tried.unionByName(pairs)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            classes = connected_components(links)
 
     found = members.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
     found = found.select("id", F.coalesce("component", "text_id").alias("class_id"))
@@ -74,15 +80,51 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     return out.select(key, "class_id", (F.col("class_id").isNull() | (F.col("class_id") == F.col("id"))).alias("is_kept"))
 
 
-def _across_classes(banded: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of one band group and different classes: all of a small group, and of a large one those that meet in a random part."""
-    labelled = banded.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left").select("band", "n", "text_id", F.coalesce("component", "text_id").alias("component"))
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    part = F.when(F.col("n") > SMALL_GROUP, F.pmod(F.xxhash64("text_id", "band"), F.ceil(F.col("n") / PART)))
-    groups = labelled.join(mixed, "band").groupBy("band", F.coalesce(part, F.lit(0)).alias("part")).agg(F.collect_list(F.struct("text_id", "component")).alias("members"))
-    one = groups.select(F.explode("members").alias("x"), "members")
-    pairs = one.select("x", F.explode(F.filter("members", lambda y: (y["text_id"] > F.col("x.text_id")) & (y["component"] != F.col("x.component")))).alias("y"))
-    return pairs.select(F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b")).distinct()
+def _across_classes(banded: DataFrame, darts: DataFrame, classes: DataFrame, closest: bool) -> DataFrame:
+    """Pairs (a, b), a < b, of one band group and different classes that have LEAST_EQUAL coordinates in common.
+
+    With `closest`, only the best pair of each text outside its group's largest
+    class. Both those texts and the whole group are dealt into blocks, and every
+    block of the one meets every block of the other.
+    """
+    labelled = banded.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left").select("band", "text_id", F.coalesce("component", "text_id").alias("component"))
+    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("largest")).where("largest < n")
+    mixed = mixed.select("band", "main", F.ceil(F.col("n") / BLOCK).alias("blocks"), F.ceil((F.col("n") - F.col("largest")) / BLOCK).alias("asking_blocks"))
+    texts = labelled.join(mixed, "band").join(darts, "text_id")
+
+    def dealt(rows: DataFrame, asks: bool) -> DataFrame:
+        own, other = ("asking_blocks", "blocks") if asks else ("blocks", "asking_blocks")
+        block = F.pmod(F.xxhash64("text_id"), F.col(own))
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        member = F.struct("text_id", "component", "darts", F.lit(asks).alias("asks")).alias("member")
+        return rows.select("band", block.alias(own), every.alias(other), member)
+
+    cells = dealt(texts, False).unionByName(dealt(texts.where("component <> main"), True))
+    cells = cells.groupBy("band", "blocks", "asking_blocks").agg(F.collect_list("member").alias("members")).select("members")
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("members")
+            ids, component, signature, asks = lists.flatten().flatten()
+            ids, component, asks = (x.to_numpy(zero_copy_only=False) for x in (ids, component, asks))
+            signature = flat(signature)[0].reshape(-1, COORDINATES)
+            ends = np.cumsum(lists.value_lengths().to_numpy())
+            left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for start, end in zip(np.append(0, ends), ends):
+                asking = start + np.flatnonzero(asks[start:end])
+                asked = start + np.flatnonzero(~asks[start:end])
+                darts_asked = signature[asked]
+                for k in asking:
+                    equal = (darts_asked == signature[k]).sum(axis=1) * (component[asked] != component[k])
+                    near = asked[equal >= LEAST_EQUAL]
+                    if closest and len(near):
+                        near = asked[[equal.argmax()]]
+                    left.append(np.minimum(ids[near], ids[k]))
+                    right.append(np.maximum(ids[near], ids[k]))
+            yield pa.record_batch([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
+
+    return cells.mapInArrow(meet, "a long, b long").distinct()
 
 
 def _elements(piece: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,7 +165,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
             sizes = np.where(weight > 0, BANDS, 0)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(bands[used].ravel().view(np.int64)))
             content = [_content(found, piece, k) for k in range(n)]
-            yield pa.record_batch([piece.column("id"), pa.array([x[0] for x in content], pa.int64()), pa.array([x[1] for x in content], pa.int64()), lists], ["id", "words_a", "words_b", "bands"])
+            darts = pa.array([row.tobytes() for row in coordinates.astype(np.uint8)], pa.binary())
+            yield pa.record_batch([piece.column("id"), pa.array([x[0] for x in content], pa.int64()), pa.array([x[1] for x in content], pa.int64()), lists, darts], ["id", "words_a", "words_b", "bands", "darts"])
 
 
 def _content(found, piece: pa.RecordBatch, k: int) -> tuple[int, int]:

@@ -3,6 +3,7 @@
 import datetime as dt
 import re
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,24 @@ def test_large_group_of_near_copies_is_one_class(spark, prose):
     assert near_duplicates(table(spark, copies)).select("class_id").distinct().count() == 1
 
 
+def test_classes_of_many_similar_texts_match_brute_force(spark, prose):
+    """A family of texts around the threshold, and a chain in which only neighbours are near."""
+    random, base, other, new = Random(4), prose(120).split(), prose(120).split(), prose(120).split()
+    family = [" ".join(f"edit{random.random()}" if random.random() < share else w for w in base) for share in [0.01, 0.02, 0.03, 0.05] * 40]
+    texts = family + [" ".join(new[:k] + other[k:]) for k in range(0, 120, 2)]
+    sets = [Counter(zip(*(words(t)[k:] for k in range(5)))) for t in texts]
+    classes = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            common = (sets[a] & sets[b]).total()
+            if classes[a] != classes[b] and common >= 0.8 * (sets[a].total() + sets[b].total() - common):
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if c == high else c for c in classes]
+    assert 10 < len(set(classes)) < 150
+    found = {r.doc_id: r.class_id for r in near_duplicates(table(spark, texts)).collect()}
+    assert [found[k] for k in range(len(texts))] == classes
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(20)] + [(30, 31), (31, 30), (40, 40)], "a long, b long")
     assert {r.id: r.component for r in connected_components(edges).collect()} == {k: 0 for k in range(21)} | {30: 30, 31: 30}
