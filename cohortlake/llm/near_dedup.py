@@ -12,9 +12,8 @@ Documents sharing a band of coordinates are candidates. In each band group the
 most central document is compared with all others, which usually leaves one
 class. Where it doesn't, the signatures of all documents outside the group's
 largest class are held against the whole group's, in blocks of bounded size, and
-pairs of different classes with enough equal coordinates are compared: first
-each document's closest one, then, between the classes still apart, all of
-them. All comparisons are exact.
+pairs of different classes with enough equal coordinates are compared there and
+then, so that only links leave a block. All comparisons are exact.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ from .words import BASE, OTHER_BASE, flat, mix, pieces, shingles, split_words
 BANDS, ROWS = 24, 4
 COORDINATES = BANDS * ROWS
 LEAST_EQUAL = 58
-BLOCK = 1024
+BLOCK, BLOCK_UNITS = 1024, 4 << 20
 BROADCAST_IDS = 1_000_000
 
 
@@ -49,11 +48,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     Keys are integers; rows with a null key get no class (null) and are kept.
     """
     rows = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    signed = rows.mapInArrow(lambda batches: _signatures(batches, words), "id long, words_a long, words_b long, bands array<long>, darts binary")
+    signed = rows.mapInArrow(lambda batches: _signatures(batches, words), "id long, words_a long, words_b long, bands array<long>, darts binary, weight long")
     signed = checkpointed(signed.where("id is not null"))
-    same = signed.groupBy("words_a", "words_b").agg(F.min("id").alias("text_id"), F.first("bands").alias("bands"), F.first("darts").alias("darts"))
+    same = signed.groupBy("words_a", "words_b").agg(F.min("id").alias("text_id"), F.first("bands").alias("bands"), F.first("darts").alias("darts"), F.first("weight").alias("weight"))
     members = signed.select("id", "words_a", "words_b").join(same.select("words_a", "words_b", "text_id"), ["words_a", "words_b"]).select("id", "text_id")
-    banded = same.select("text_id", F.posexplode("bands").alias("place", "band")).select("text_id", F.xxhash64("place", "band").alias("band"))
+    banded = same.select("text_id", F.posexplode("bands").alias("place", "band")).select("text_id", "place", F.xxhash64("place", "band").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     banded = checkpointed(banded.join(shared, "band"))
     central = banded.groupBy("text_id").agg(F.sum("n").alias("reach"))
@@ -63,15 +62,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     links = checkpointed(_similar(stars, rows, words, similarity))
 
     classes = connected_components(links)
-    tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    for closest in (True, False):
-        pairs = _across_classes(banded, same.select("text_id", "darts"), classes, closest)
-        pairs = checkpointed(pairs.join(tried, ["a", "b"], "left_anti"))
-        more = checkpointed(_similar(pairs, rows, words, similarity))
-        tried = tried.unionByName(pairs)
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            classes = connected_components(links)
+    more = checkpointed(_across_classes(banded, same, classes, rows, words, similarity))
+    if not more.isEmpty():
+        classes = connected_components(links.unionByName(more))
 
     found = members.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
     found = found.select("id", F.coalesce("component", "text_id").alias("class_id"))
@@ -80,51 +73,55 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     return out.select(key, "class_id", (F.col("class_id").isNull() | (F.col("class_id") == F.col("id"))).alias("is_kept"))
 
 
-def _across_classes(banded: DataFrame, darts: DataFrame, classes: DataFrame, closest: bool) -> DataFrame:
-    """Pairs (a, b), a < b, of one band group and different classes that have LEAST_EQUAL coordinates in common.
+def _across_classes(banded: DataFrame, texts: DataFrame, classes: DataFrame, rows: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links (a, b) that join all classes with a near pair in a common band group.
 
-    With `closest`, only the best pair of each text outside its group's largest
-    class. Both those texts and the whole group are dealt into blocks, and every
-    block of the one meets every block of the other.
+    The texts outside a group's largest class and the whole group are dealt into
+    blocks, and every block of the one meets every block of the other. A pair is
+    compared only in the first group it shares, and only while nothing else in
+    the block has joined its classes.
     """
-    labelled = banded.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left").select("band", "text_id", F.coalesce("component", "text_id").alias("component"))
-    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("largest")).where("largest < n")
-    mixed = mixed.select("band", "main", F.ceil(F.col("n") / BLOCK).alias("blocks"), F.ceil((F.col("n") - F.col("largest")) / BLOCK).alias("asking_blocks"))
-    texts = labelled.join(mixed, "band").join(darts, "text_id")
+    labelled = banded.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left").join(texts.select("text_id", "darts", "weight"), "text_id")
+    labelled = labelled.select("band", "place", "text_id", "darts", "weight", F.coalesce("component", "text_id").alias("component"))
+    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
+    mixed = sizes.groupBy("band").agg(F.max(F.struct("n", "component", "weight")).alias("main"), F.sum("n").alias("n"), F.sum("weight").alias("weight")).where("main.n < n")
 
-    def dealt(rows: DataFrame, asks: bool) -> DataFrame:
+    def blocks(n, weight):
+        return F.ceil(F.greatest(n / BLOCK, weight / BLOCK_UNITS))
+
+    mixed = mixed.select("band", F.col("main.component").alias("main"), blocks(F.col("n"), F.col("weight")).alias("blocks"), blocks(F.col("n") - F.col("main.n"), F.col("weight") - F.col("main.weight")).alias("asking_blocks"))
+    labelled = checkpointed(labelled.drop("weight").join(mixed, "band"))
+    labelled = labelled.join(_sets(rows, labelled.select(F.col("text_id").alias("id")).distinct(), words).withColumnRenamed("id", "text_id"), "text_id")
+
+    def dealt(asks: bool) -> DataFrame:
         own, other = ("asking_blocks", "blocks") if asks else ("blocks", "asking_blocks")
         block = F.pmod(F.xxhash64("text_id"), F.col(own))
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
-        member = F.struct("text_id", "component", "darts", F.lit(asks).alias("asks")).alias("member")
-        return rows.select("band", block.alias(own), every.alias(other), member)
+        member = F.struct("text_id", "component", "darts", "elements", F.lit(asks).alias("asks")).alias("member")
+        return labelled.where("component <> main" if asks else "true").select("band", "place", block.alias(own), every.alias(other), member)
 
-    cells = dealt(texts, False).unionByName(dealt(texts.where("component <> main"), True))
-    cells = cells.groupBy("band", "blocks", "asking_blocks").agg(F.collect_list("member").alias("members")).select("members")
+    cells = dealt(False).unionByName(dealt(True)).groupBy("band", "place", "blocks", "asking_blocks").agg(F.collect_list("member").alias("members"))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("members")
-            ids, component, signature, asks = lists.flatten().flatten()
-            ids, component, asks = (x.to_numpy(zero_copy_only=False) for x in (ids, component, asks))
-            signature = flat(signature)[0].reshape(-1, COORDINATES)
-            ends = np.cumsum(lists.value_lengths().to_numpy())
-            left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for start, end in zip(np.append(0, ends), ends):
-                asking = start + np.flatnonzero(asks[start:end])
-                asked = start + np.flatnonzero(~asks[start:end])
-                darts_asked = signature[asked]
-                for k in asking:
-                    equal = (darts_asked == signature[k]).sum(axis=1) * (component[asked] != component[k])
-                    near = asked[equal >= LEAST_EQUAL]
-                    if closest and len(near):
-                        near = asked[[equal.argmax()]]
-                    left.append(np.minimum(ids[near], ids[k]))
-                    right.append(np.maximum(ids[near], ids[k]))
-            yield pa.record_batch([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
-
-    return cells.mapInArrow(meet, "a long, b long").distinct()
+            for place, members in zip(batch.column("place").to_pylist(), batch.column("members")):
+                ids, component, darts, sets, asks = members.values.flatten()
+                ids, component, asks = (np.array(x.to_numpy(zero_copy_only=False)) for x in (ids, component, asks))
+                darts = flat(darts)[0].reshape(len(ids), -1)
+                darts, bands = darts[:, :COORDINATES], np.ascontiguousarray(darts[:, COORDINATES:]).view(np.uint32)[:, :place]
+                asked, found = np.flatnonzero(~asks), []
+                asked_darts, asked_bands = darts[asked], bands[asked]
+                for k in np.flatnonzero(asks):
+                    equal = (asked_darts == darts[k]).sum(axis=1)
+                    near = (equal >= LEAST_EQUAL) & (component[asked] != component[k])
+                    near[near] = ~(asked_bands[near] == bands[k]).any(axis=1)
+                    for j in asked[near]:
+                        if component[j] != component[k] and _near(sets[int(j)], sets[int(k)], similarity):
+                            component[component == component[j]] = component[k]
+                            found.append((ids[j], ids[k]))
+                yield pa.record_batch([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return cells.select("place", "members").mapInArrow(meet, "a long, b long")
 
 
 def _elements(piece: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,8 +162,9 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
             sizes = np.where(weight > 0, BANDS, 0)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(bands[used].ravel().view(np.int64)))
             content = [_content(found, piece, k) for k in range(n)]
-            darts = pa.array([row.tobytes() for row in coordinates.astype(np.uint8)], pa.binary())
-            yield pa.record_batch([piece.column("id"), pa.array([x[0] for x in content], pa.int64()), pa.array([x[1] for x in content], pa.int64()), lists, darts], ["id", "words_a", "words_b", "bands", "darts"])
+            short = np.hstack([coordinates.astype(np.uint8), bands.astype(np.uint32).view(np.uint8)])
+            darts = pa.array([row.tobytes() for row in short], pa.binary())
+            yield pa.record_batch([piece.column("id"), pa.array([x[0] for x in content], pa.int64()), pa.array([x[1] for x in content], pa.int64()), lists, darts, pa.array(weight, pa.int64())], ["id", "words_a", "words_b", "bands", "darts", "weight"])
 
 
 def _content(found, piece: pa.RecordBatch, k: int) -> tuple[int, int]:
@@ -216,11 +214,8 @@ def _throw(units: np.ndarray, doc: np.ndarray, weight: np.ndarray) -> np.ndarray
     return best
 
 
-def _similar(pairs: DataFrame, rows: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose weighted Jaccard similarity reaches the threshold.
-
-    Elements are compared by 32 bits of their hash.
-    """
+def _sets(rows: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The weighted shingle sets of some texts: (id, elements), 32 bits of each element's hash in order."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -230,24 +225,32 @@ def _similar(pairs: DataFrame, rows: DataFrame, words: int, similarity: float) -
             ends = np.searchsorted(doc, np.arange(piece.num_rows + 1))
             yield pa.record_batch([piece.column("id"), pa.array([np.sort(units[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())], ["id", "elements"])
 
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return rows.join(ids, "id", "left_semi").mapInArrow(sets, "id long, elements binary")
+
+
+def _near(x: pa.Scalar, y: pa.Scalar, similarity: float) -> bool:
+    """Whether the weighted Jaccard similarity of two sets reaches the threshold."""
+    x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
+    small, large = sorted((len(x), len(y)))
+    if small < similarity * large:
+        return False
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")
+    common = np.count_nonzero(both[1:] == both[:-1])
+    return bool(common >= similarity * (small + large - common))
+
+
+def _similar(pairs: DataFrame, rows: DataFrame, words: int, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose weighted Jaccard similarity reaches the threshold."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("left_set"), batch.column("right_set")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-                small, large = sorted((len(x), len(y)))
-                common = 0
-                if small >= similarity * large:
-                    both = np.concatenate([x, y])
-                    both.sort(kind="stable")
-                    common = int((both[1:] == both[:-1]).sum())
-                keep.append(common >= similarity * (small + large - common))
+            keep = [_near(x, y, similarity) for x, y in zip(batch.column("left_set"), batch.column("right_set"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    elements = rows.join(ids, "id", "left_semi").mapInArrow(sets, "id long, elements binary")
+    elements = _sets(rows, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), words)
     left = pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("left_set")), "a")
     both = left.join(elements.select(F.col("id").alias("b"), F.col("elements").alias("right_set")), "b")
     return both.select("a", "b", "left_set", "right_set").mapInArrow(compare, "a long, b long").distinct()
