@@ -17,8 +17,8 @@ def data_root() -> str:
 def spark():
     s = build_session("local[8]", 8)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cohortlake-test-ckpt-", dir="/tmp"))
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlake-test-ckpt-", dir="/tmp"))
     yield s
 
 
