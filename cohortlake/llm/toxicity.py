@@ -1,9 +1,12 @@
 """A toxicity classifier over bags of subword embeddings.
 
 Every character n-gram of a word, its borders included, has an embedding (hashed
-into a fixed table; zero if no training text had it). Their average over the text, in which frequent n-grams weigh
-less, goes through a linear softmax; both are trained jointly. A misspelt or inflected form never seen in training
-shares most n-grams, and so its score, with the forms that were.
+into a fixed table; zero if no training text had it). Their average over the text,
+in which frequent n-grams weigh less, goes through a linear softmax; both are
+trained jointly. The softmax's constants are fixed at the share of toxic training
+texts, which is what a text of unknown n-grams alone scores. A misspelt or
+inflected form never seen in training shares most n-grams, and so its score, with
+the forms that were.
 """
 
 from __future__ import annotations
@@ -27,17 +30,18 @@ LEAST_STEPS = 500
 BATCH = 128
 FREQUENT = 1e-4
 DECAY = 3e-5
+ASSUMED_TOXIC, ASSUMED_CLEAN = 1, 9
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 5000, text: str = "text", key: str = "doc_id", label: str = "toxic") -> dict[str, np.ndarray]:
-    """Fit on about `rows` labelled texts (0 or 1), none of them held out. Without any label of 1 or 0 the scores are constant."""
+    """Fit on about `rows` labelled texts (0 or 1), none of them held out. Without any label of 1 or 0 every score is 0.1, the share assumed before labels are seen."""
     return trained(labelled_sample(docs, labels, label, rows, text, key), _fit)
 
 
 def score_toxicity(docs: DataFrame, model: dict[str, np.ndarray], text: str = "text") -> DataFrame:
     """Each row's columns in `row`, and `score`: the chance that its whole text is toxic.
 
-    Null, empty and wordless texts all get the same score, that of an average of nothing.
+    Null, empty and wordless texts all get the same score, the share of toxic texts in training.
     """
     out = docs.select(F.struct("*").alias("row"), F.lit(0.0).alias("score")).schema
     weights = (model["embeddings"] @ (model["softmax"][:, 1] - model["softmax"][:, 0])).astype(np.float64)
@@ -90,8 +94,9 @@ def _fit(texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray]:
         rows.value /= np.maximum(np.bincount(rows.row, rows.value, rows.n), 1e-9)[rows.row].astype(np.float32)
         rows.column = place[rows.column]
     embeddings = random.normal(0, 0.1, (len(used), SIZE)).astype(np.float32)
-    softmax, bias = random.normal(0, 0.5, (SIZE, 2)).astype(np.float32), np.zeros(2, np.float32)
-    adam = Adam(0.03, embeddings=embeddings, softmax=softmax, bias=bias)
+    softmax = random.normal(0, 0.5, (SIZE, 2)).astype(np.float32)
+    bias = np.log(np.bincount(labels, minlength=2) + [ASSUMED_CLEAN, ASSUMED_TOXIC]).astype(np.float32)
+    adam = Adam(0.03, embeddings=embeddings, softmax=softmax)
     for _ in range(max(EPOCHS, LEAST_STEPS // len(parts)) if n else 0):
         for k in random.permutation(len(parts)):
             rows, wanted = parts[k], labels[k * BATCH : k * BATCH + parts[k].n]
@@ -101,7 +106,7 @@ def _fit(texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray]:
             error = chance / chance.sum(axis=1, keepdims=True)
             error[np.arange(rows.n), wanted] -= 1
             error /= rows.n
-            adam.update(embeddings=rows.turned_times(error @ softmax.T, len(used)) + DECAY * embeddings, softmax=mean.T @ error, bias=error.sum(axis=0))
+            adam.update(embeddings=rows.turned_times(error @ softmax.T, len(used)) + DECAY * embeddings, softmax=mean.T @ error)
     table = np.zeros((slots, SIZE), np.float32)
     table[used] = embeddings
     return {"rarity": rarity, "embeddings": table, "softmax": softmax, "bias": bias}

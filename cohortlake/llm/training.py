@@ -39,6 +39,8 @@ def trained(sample: DataFrame, fit) -> dict[str, np.ndarray]:
 
     sample = sample.select(F.col("key").cast("long").alias("key"), "text", "label")
     found = sample.repartition(1).mapInArrow(run, "name string, body binary, shape array<int>").collect()
+    if not found:  # an empty sample may run no task at all
+        return fit(pa.array([], pa.string()), np.zeros(0, np.int32))
     return {r["name"]: np.frombuffer(bytes(r["body"]), np.float32).reshape(r["shape"]) for r in found}
 
 
