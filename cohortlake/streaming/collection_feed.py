@@ -1,21 +1,19 @@
 """Load newly landed data collections with Structured Streaming.
 
 Source systems drop each data collection as new Parquet files in a landing
-folder. A file stream picks them up; every micro-batch is turned into fact
-rows by a caller-supplied DataFrame function and written by replacing the
-partitions of exactly the collections in that batch. A collection may arrive in
-several parts: files of one run time add up, while a later run (or one without a
-run time) is a resend and replaces what was loaded before. The stream's checkpoint
-records which files were loaded, so a restarted job (or one whose executors
-were lost) resumes without loading a file twice.
+folder. A file stream picks them up and adds every micro-batch to the log of
+submissions beside the stream's checkpoint. Of each spell the newest submission
+counts, whenever it arrives; the facts of the collections in the batch are built
+anew from all their current submissions. So a collection may arrive in any
+number of parts, in any order, and rows delivered twice change nothing. The
+checkpoint records which files were loaded; a batch that is repeated after a
+failure leaves the same facts.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,39 +22,47 @@ from ..sources.sinks import replace_collections
 from ..sources.staging import SCHEMAS
 
 
+STUDENT = "student_identifier_state"
+SPELL = (STUDENT, "lea_identifier_sea_accountability", "school_identifier_sea", "enrollment_entry_date")
+
+
+def newest_submissions(rows: DataFrame, collection_col: str = "data_collection_name", run_col: str = "run_date_time",
+                       spell: Sequence[str] = SPELL) -> DataFrame:
+    """One row per collection and spell: the latest run, then the greatest record_id.
+
+    Keys compare exactly, nulls are equal. Rows without a student id form no spell:
+    each is kept, once however often it was delivered.
+    """
+    row = F.struct(*rows.columns)
+    no_spell = F.when(F.col(STUDENT).isNull(), row).alias("no_spell")
+    newest = F.max(F.struct(run_col, "record_id", row.alias("row"))).alias("newest")
+    return rows.groupBy(collection_col, *spell, no_spell).agg(newest).select("newest.row.*")
+
+
 def start_collection_feed(spark: SparkSession, landing_dir: str, table: str, target_root: str,
                           checkpoint_dir: str, build: Callable[[DataFrame], DataFrame],
                           available_now: bool = True, collection_col: str = "data_collection_name",
-                          run_col: str = "run_date_time") -> StreamingQuery:
+                          run_col: str = "run_date_time", spell: Sequence[str] = SPELL) -> StreamingQuery:
     """Stream staged ``table`` files from ``landing_dir`` into collection partitions of ``target_root``.
 
-    ``build`` maps a batch of staged rows to the rows to store; it must keep
-    ``collection_col``. Stored rows also carry ``loaded_run`` and ``loaded_batch``. With ``available_now`` the query loads what has landed
-    and stops; otherwise it keeps watching the folder.
+    ``build`` maps the current submissions of whole collections to the rows to
+    store; it must keep ``collection_col``. ``spell`` names the columns that tell
+    the spells of a collection apart. With ``available_now`` the query loads what
+    has landed and stops; otherwise it keeps watching the folder.
     """
     stream = spark.readStream.schema(SCHEMAS[table]).parquet(landing_dir)
+    log = f"{checkpoint_dir}/submissions"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        runs = batch.groupBy(collection_col).agg(F.max(run_col).alias("loaded_run"))
-        newest = batch.join(runs, batch[collection_col].eqNullSafe(runs[collection_col])).where(
-            F.col(run_col).eqNullSafe(F.col("loaded_run"))).select(batch["*"])
-        rows = build(newest).join(F.broadcast(runs), collection_col, "left").withColumn("loaded_batch", F.lit(batch_id))
-        try:
-            stored = spark.read.parquet(target_root)
-        except AnalysisException:
-            stored = None
-        if stored is not None:
-            # Rows of this batch are there already if it is being repeated after a failure.
-            before = stored.where(F.col("loaded_batch") != batch_id).withColumnRenamed("loaded_run", "stored_run").join(F.broadcast(runs), collection_col)
-            parts = before.where("stored_run >= loaded_run")
-            later = parts.where("stored_run > loaded_run").select(collection_col).distinct()
-            parts = parts.drop("loaded_run").withColumnRenamed("stored_run", "loaded_run").select(rows.columns)
-            rows = rows.join(F.broadcast(later), collection_col, "left_anti").select(rows.columns).unionByName(parts)
-        staged = f"{checkpoint_dir}/rows/{uuid.uuid4().hex}"
-        rows.write.parquet(staged)
-        rows = spark.read.parquet(staged)
-        if not rows.isEmpty():
-            replace_collections(rows, target_root, collection_col)
+        # A partition of the target holds both null and empty names, so they are rebuilt together.
+        batch = batch.withColumn("log_part", F.xxhash64(F.coalesce(collection_col, F.lit(""))))
+        arrived = batch.select(collection_col, "log_part").distinct().collect()
+        if not arrived:
+            return
+        batch.write.mode("append").partitionBy("log_part").parquet(log)
+        rows = spark.read.schema(batch.schema).parquet(log).where(F.col("log_part").isin([r.log_part for r in arrived]))
+        rows = build(newest_submissions(rows.drop("log_part"), collection_col, run_col, spell))
+        replace_collections(rows, target_root, collection_col, loaded=[r[0] for r in arrived if r[0]])
 
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,4 +1,4 @@
-"""A landed collection is loaded once; a resent collection replaces its partition."""
+"""Landed submissions are loaded once; of each spell the newest one counts."""
 
 import datetime as dt
 
@@ -14,12 +14,12 @@ def _land(spark, path, rows):
     spark.createDataFrame(data, schema).write.mode("append").parquet(path)
 
 
-def test_collection_feed_replaces_resent_collection(spark, scratch):
+def test_collection_feed_replaces_resent_spell(spark, scratch):
     landing, target, ckpt = f"{scratch}/landing", f"{scratch}/facts", f"{scratch}/ckpt"
     d = dt.date(2022, 9, 1)
-    _land(spark, landing, [{"record_id": 1, "school_year": 2023, "enrollment_entry_date": d,
+    _land(spark, landing, [{"record_id": 1, "school_year": 2023, "student_identifier_state": "A", "enrollment_entry_date": d,
                             "data_collection_name": "FALL"},
-                           {"record_id": 2, "school_year": 2023, "enrollment_entry_date": d,
+                           {"record_id": 2, "school_year": 2023, "student_identifier_state": "A", "enrollment_entry_date": d,
                             "data_collection_name": "SPRING"}])
 
     def build(batch):
@@ -27,24 +27,23 @@ def test_collection_feed_replaces_resent_collection(spark, scratch):
 
     start_collection_feed(spark, landing, "k12_enrollment", target, ckpt, build).awaitTermination()
     assert spark.read.parquet(target).count() == 2
-    _land(spark, landing, [{"record_id": 3, "school_year": 2023, "enrollment_entry_date": d,
+    _land(spark, landing, [{"record_id": 3, "school_year": 2023, "student_identifier_state": "A", "enrollment_entry_date": d,
                             "data_collection_name": "FALL"}])
     start_collection_feed(spark, landing, "k12_enrollment", target, ckpt, build).awaitTermination()
     got = sorted((r.record_id, r.data_collection_name) for r in spark.read.parquet(target).collect())
     assert got == [(2, "SPRING"), (3, "FALL")]
 
 
-def test_parts_of_one_run_add_up_and_a_later_run_replaces(spark, scratch):
+def test_newest_submission_of_each_spell_counts_in_any_order(spark, scratch):
     landing, target, ckpt = f"{scratch}/landing", f"{scratch}/facts", f"{scratch}/ckpt"
-    first, later = dt.datetime(2022, 10, 1), dt.datetime(2022, 11, 1)
 
-    def load(record_id, run):
-        _land(spark, landing, [{"record_id": record_id, "school_year": 2023, "data_collection_name": "FALL", "run_date_time": run}])
+    def load(*rows):
+        _land(spark, landing, [{"record_id": k, "student_identifier_state": student, "data_collection_name": "FALL",
+                                "run_date_time": day and dt.datetime(2022, 10, day)} for k, student, day in rows])
         start_collection_feed(spark, landing, "k12_enrollment", target, ckpt,
                               lambda batch: batch.select("record_id", "data_collection_name")).awaitTermination()
         return sorted(r.record_id for r in spark.read.parquet(target).collect())
 
-    assert load(1, first) == [1]
-    assert load(2, first) == [1, 2]
-    assert load(3, later) == [3]
-    assert load(4, first) == [3]
+    assert load((1, "A", 1), (2, "B", 2), (3, "C", 3), (4, None, 1), (5, None, 2)) == [1, 2, 3, 4, 5]
+    assert load((6, "A", 9), (7, "D", 8)) == [2, 3, 4, 5, 6, 7]
+    assert load((8, "B", 1), (9, "C", 3), (10, "E", None), (4, None, 1), (7, "D", 8)) == [2, 4, 5, 6, 7, 9, 10]
