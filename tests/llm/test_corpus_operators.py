@@ -126,6 +126,15 @@ def test_shared_passages(spark, texts):
     assert (got[2].first_word, got[2].end_word) == (0, 300)
 
 
+def passages(spark, texts):
+    return sorted((r.doc_id, r.first_word, r.end_word) for r in shared_passages(table(spark, texts)).collect())
+
+
+def test_passages_apart_are_found_each(spark, prose):
+    one, two = prose(50), prose(50)
+    assert passages(spark, [f"{prose(40)} {one} {prose(30)} {two} {prose(40)}" for _ in range(2)]) == [(k, *span) for k in (0, 1) for span in ((40, 90), (120, 170))]
+
+
 def test_sources_reach_their_weights(spark):
     rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), F.expr("case when id % 3 > 0 then 'big' when id % 2 = 0 then 'small' end").alias("source"))
     mixed = mix_sources(rows, {"big": 1.0, "small": 1.0, None: 2.0}).cache()
