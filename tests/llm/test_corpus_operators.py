@@ -135,6 +135,13 @@ def test_passages_apart_are_found_each(spark, prose):
     assert passages(spark, [f"{prose(40)} {one} {prose(30)} {two} {prose(40)}" for _ in range(2)]) == [(k, *span) for k in (0, 1) for span in ((40, 90), (120, 170))]
 
 
+def test_passages_are_found_though_the_first_document_has_a_piece(spark, prose):
+    shared = [prose(55) for _ in range(30)]
+    pieces = [" ".join(p.split()[:45]) for p in shared]
+    texts = [f"{prose(30)} {p} {prose(30)}" for p in pieces + shared + shared]
+    assert passages(spark, texts) == [(k, 30, 85) for k in range(30, 90)]
+
+
 def test_sources_reach_their_weights(spark):
     rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), F.expr("case when id % 3 > 0 then 'big' when id % 2 = 0 then 'small' end").alias("source"))
     mixed = mix_sources(rows, {"big": 1.0, "small": 1.0, None: 2.0}).cache()
