@@ -142,6 +142,16 @@ def test_passages_are_found_though_the_first_document_has_a_piece(spark, prose):
     assert passages(spark, texts) == [(k, 30, 85) for k in range(30, 90)]
 
 
+def test_edited_passages_are_found_down_to_the_stated_identity(spark, prose):
+    def edited(passage, every):
+        return " ".join(f"edit{k}x{every}" if k % every == every - 1 else w for k, w in enumerate(passage.split()))
+
+    shared = [(prose(64), every) for every in (10, 8, 5) for _ in range(20)]
+    texts = [f"{prose(30)} {p} {prose(30)}" for p, _ in shared] + [f"{prose(30)} {edited(p, every)} {prose(30)}" for p, every in shared]
+    found = {k for k, start, end in passages(spark, texts) if start <= 34 and end >= 89}
+    assert set(range(40)) | set(range(60, 100)) <= found and len(found) >= 80 + 34
+
+
 def test_sources_reach_their_weights(spark):
     rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), F.expr("case when id % 3 > 0 then 'big' when id % 2 = 0 then 'small' end").alias("source"))
     mixed = mix_sources(rows, {"big": 1.0, "small": 1.0, None: 2.0}).cache()
