@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -39,19 +39,40 @@ BROADCAST_IDS = 1_000_000
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Each row's class of near-duplicates: (key, class_id, is_kept).
 
-    class_id is the smallest key of the class; is_kept marks one row of each
-    class. Classes are the connected components of document pairs whose weighted
+    class_id is the smallest key of the class; is_kept marks exactly one row
+    of each class. Classes are the connected components of document pairs whose weighted
     Jaccard similarity over shingles of `words` words is `similarity` or more; a
     pair at 0.8 is missed with a probability under 0.00001. A text of fewer
     words is one shingle. Texts with the same words are always in one class, and
     so are equal texts without words, null and empty ones included.
-    Keys are integers; rows with a null key get no class (null) and are kept.
+    Keys are integers; they may be null or repeat with the same or other texts. A
+    class of null keys alone has a null class_id.
     """
-    rows = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    signed = rows.mapInArrow(lambda batches: _signatures(batches, words), "id long, words_a long, words_b long, bands array<long>, darts binary, weight long")
-    signed = checkpointed(signed.where("id is not null"))
+    rows = docs.select(F.col(f"`{key}`").alias(key), _row_id(text, key).alias("id"))
+    found = rows.join(_classes(docs, text, key, words, similarity), "id")
+    number = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    return found.select(key, "class_id", (F.col("is_first") & (number == 1)).alias("is_kept"))
+
+
+def without_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The rows of docs, one of each class of near-duplicates; only rows that are repeated as a whole are shuffled to do so."""
+    kept = checkpointed(_classes(docs, text, key, words, similarity).where("is_first").select(F.col("id").alias("_row_id"), F.col("n").alias("_n")))
+    found = docs.withColumn("_row_id", _row_id(text, key)).join(kept, "_row_id")
+    return found.where("_n = 1").unionByName(found.where("_n > 1").dropDuplicates(["_row_id"])).select(docs.columns)
+
+
+def _row_id(text: str, key: str) -> Column:
+    """Tells rows apart by key and text."""
+    return F.xxhash64(F.col(f"`{key}`").cast("long"), F.col(f"`{text}`"))
+
+
+def _classes(docs: DataFrame, text: str, key: str, words: int, similarity: float) -> DataFrame:
+    """For each row id its class_id, whether it is the one to keep of its class, and how many rows have it (n)."""
+    rows = docs.select(_row_id(text, key).alias("id"), F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").alias("text"))
+    signed = rows.mapInArrow(lambda batches: _signatures(batches, words), "id long, key long, words_a long, words_b long, bands array<long>, darts binary, weight long")
+    signed = checkpointed(signed)
     same = signed.groupBy("words_a", "words_b").agg(F.min("id").alias("text_id"), F.first("bands").alias("bands"), F.first("darts").alias("darts"), F.first("weight").alias("weight"))
-    members = signed.select("id", "words_a", "words_b").join(same.select("words_a", "words_b", "text_id"), ["words_a", "words_b"]).select("id", "text_id")
+    members = signed.select("id", "key", "words_a", "words_b").join(same.select("words_a", "words_b", "text_id"), ["words_a", "words_b"]).select("id", "key", "text_id")
     banded = same.select("text_id", F.posexplode("bands").alias("place", "band")).select("text_id", "place", F.xxhash64("place", "band").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     banded = checkpointed(banded.join(shared, "band"))
@@ -67,10 +88,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
         classes = connected_components(links.unionByName(more))
 
     found = members.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
-    found = found.select("id", F.coalesce("component", "text_id").alias("class_id"))
-    found = found.groupBy("id").agg(F.min("class_id").alias("class_id"))
-    out = docs.select(F.col(f"`{key}`").alias(key)).join(found, F.col(key).cast("long") == F.col("id"), "left")
-    return out.select(key, "class_id", (F.col("class_id").isNull() | (F.col("class_id") == F.col("id"))).alias("is_kept"))
+    found = found.groupBy("id").agg(F.first("key").alias("key"), F.first(F.coalesce("component", "text_id")).alias("class"), F.count("*").alias("n"))
+    first = F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "id"))
+    classes = found.groupBy("class").agg(first.alias("first"))
+    return found.join(classes, "class").select("id", F.col("first.key").alias("class_id"), (F.col("id") == F.col("first.id")).alias("is_first"), "n")
 
 
 def _across_classes(banded: DataFrame, texts: DataFrame, classes: DataFrame, rows: DataFrame, words: int, similarity: float) -> DataFrame:
@@ -164,7 +185,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
             content = [_content(found, piece, k) for k in range(n)]
             short = np.hstack([coordinates.astype(np.uint8), bands.astype(np.uint32).view(np.uint8)])
             darts = pa.array([row.tobytes() for row in short], pa.binary())
-            yield pa.record_batch([piece.column("id"), pa.array([x[0] for x in content], pa.int64()), pa.array([x[1] for x in content], pa.int64()), lists, darts, pa.array(weight, pa.int64())], ["id", "words_a", "words_b", "bands", "darts", "weight"])
+            yield pa.record_batch([piece.column("id"), piece.column("key"), pa.array([x[0] for x in content], pa.int64()), pa.array([x[1] for x in content], pa.int64()), lists, darts, pa.array(weight, pa.int64())], ["id", "key", "words_a", "words_b", "bands", "darts", "weight"])
 
 
 def _content(found, piece: pa.RecordBatch, k: int) -> tuple[int, int]:
@@ -227,7 +248,8 @@ def _sets(rows: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return rows.join(ids, "id", "left_semi").mapInArrow(sets, "id long, elements binary")
+    # Rows may be repeated as a whole.
+    return rows.join(ids, "id", "left_semi").mapInArrow(sets, "id long, elements binary").dropDuplicates(["id"])
 
 
 def _near(x: pa.Scalar, y: pa.Scalar, similarity: float) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlake.llm.decontaminate import find_passages
 from cohortlake.llm.jobs import TOXIC_FROM, contaminated
 from cohortlake.llm.mixing import mix_sources
-from cohortlake.llm.near_dedup import near_duplicates
+from cohortlake.llm.near_dedup import without_near_duplicates
 from cohortlake.llm.repeated_text import cut_repeats
 from cohortlake.llm.store import written
 from cohortlake.llm.toxicity import score_toxicity, train_toxicity
@@ -27,8 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near-duplicates."""
-    extra = near_duplicates(docs).where("not is_kept").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    return without_near_duplicates(docs)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

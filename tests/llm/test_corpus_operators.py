@@ -12,7 +12,7 @@ from cohortlake.llm.components import connected_components
 from cohortlake.llm.decontaminate import find_passages
 from cohortlake.llm.licences import Automaton, scan_licences
 from cohortlake.llm.mixing import mix_sources
-from cohortlake.llm.near_dedup import near_duplicates
+from cohortlake.llm.near_dedup import near_duplicates, without_near_duplicates
 from cohortlake.llm.passages import shared_passages
 from cohortlake.llm.quality import score_quality, train_quality
 from cohortlake.llm.repeated_text import cut_repeats
@@ -72,6 +72,15 @@ def test_near_duplicates_share_a_class(spark, texts):
     assert near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def test_one_row_of_each_class_is_kept_whatever_the_keys(spark, prose):
+    one, two, three, four = (prose(100) for _ in range(4))
+    rows = [(1, one), (1, one), (None, one), (2, f"{one} end"), (2, two), (None, three), (None, three), (3, four), (3, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates(docs).collect()
+    assert len(found) == len(rows) and sorted(r.class_id or 0 for r in found if r.is_kept) == [0, 1, 2, 3]
+    assert sorted(map(tuple, without_near_duplicates(docs).collect()), key=str) == sorted([(1, one), (2, two), (None, three), (3, four)], key=str)
+
+
 def test_large_group_of_near_copies_is_one_class(spark, prose):
     base, copies = prose(120).split(), []
     for k in range(120):
