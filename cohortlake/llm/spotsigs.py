@@ -2,7 +2,8 @@
 
 Every anchor (an article or a form of "to be") starts a chain of the next
 content words; other common words are skipped. The set of hashed chains is the
-text's fingerprint. Prose keeps its chains when lines, menus or markup around it
+text's fingerprint. Where no anchor came for `SPARSE` words, as in code, tables or
+other languages, every second content word, chosen by its hash, is an anchor too. Prose keeps its chains when lines, menus or markup around it
 change. Two fingerprints are compared by their Jaccard similarity, and skipped
 without a look inside when their lengths alone rule the wanted similarity out.
 """
@@ -28,6 +29,7 @@ COMMON = (
     "y en que se por con del su para al lo como"
 ).split()
 CHAIN = 2
+SPARSE = 8
 DIGITS = 8
 
 
@@ -83,9 +85,14 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     found = split_words(texts)
     words, doc, n = found.hashes, found.doc, len(found.hashes)
     anchor = _among(words, _ANCHORS)
-    content = np.flatnonzero(~_among(words, _COMMON))
+    is_content = ~_among(words, _COMMON)
+    content = np.flatnonzero(is_content)
     # A text's first word starts a chain of its own; other chains start after an anchor.
     first = found.first()[:-1][found.counts > 0]
+    known = anchor.copy()
+    known[first] = True
+    since = np.arange(n) - np.maximum.accumulate(np.where(known, np.arange(n), 0))
+    anchor |= is_content & (since > SPARSE) & (words % np.uint64(2) == 0)
     start = np.concatenate([first, np.flatnonzero(anchor) + 1])
     owner = np.concatenate([doc[first], doc[start[len(first) :] - 1]])
     value = np.concatenate([np.zeros(len(first), np.uint64), words[start[len(first) :] - 1]])

@@ -193,6 +193,13 @@ def test_fingerprints(spark, texts):
     assert got[10].print == got[11].print != ""
 
 
+def test_fingerprints_cover_texts_without_common_words(spark):
+    code = [f"call{k}" for k in range(80)]
+    docs = table(spark, [" ".join(code)]).withColumn("other", F.lit(" ".join(code[:60] + [f"new{k}" for k in range(20)])))
+    near = add_likeness(add_fingerprints(docs, {"text": "print", "other": "other_print"}), {"near": ("print", "other_print")}).first().near
+    assert 0.3 < near < 0.9
+
+
 def test_classifiers_on_held_out_rows(spark, prose):
     # Made-up marker words stand for insults; unseen endings test the shared n-grams.
     rows = [(k, f"{prose(15)} {'grobnix' + prose(1) if k % 2 else prose(1)} {prose(10)}{' *** $$$ !!!' * (k % 3 == 0)}", k % 2, int(k % 3 > 0)) for k in range(1200)]
