@@ -31,10 +31,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut 200-byte strings that occur more than once; characters cut in half go too."""
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = cut_repeats(docs).select("row.*", F.when(F.col("n_bytes") > 0, text).alias("text"))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Cut 200-byte strings that occur more than once; characters cut in half go too. Other documents stay as they are."""
+    found = cut_repeats(docs.withColumn("no_text", F.col("text").isNull()))
+    text, lost, escape = F.col("kept").cast("string"), F.lit("\ufffd"), F.lit("\x01")
+    # Replacement characters of the text itself are escaped while broken bytes become such characters and go.
+    whole = F.replace(F.replace(text, escape, F.lit("\x01a")), lost, F.lit("\x01b"))
+    whole = F.replace(F.make_valid_utf8(whole), lost, F.lit(""))
+    whole = F.replace(F.replace(whole, F.lit("\x01b"), lost), F.lit("\x01a"), escape)
+    is_cut = F.col("n_removed") > 0
+    cut = found.select("row.*", F.when(~F.col("row.no_text"), F.when(is_cut, whole).otherwise(text)).alias("text"), is_cut.alias("is_cut"))
+    return cut.withColumn("n_chars", F.when(F.col("is_cut"), F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -48,6 +48,15 @@ def test_every_stage_takes_effect(spark, folder):
     assert set(mixed) <= set(uncontaminated) and "copy" in docs.columns
 
 
+def test_cutting_repeats_leaves_other_text_alone(spark, scratch, prose):
+    # Made-up texts with replacement characters of their own.
+    copied = "x" + prose(60)
+    texts = ["a \ufffd b", "", None, f"one \ufffd \x01b é{copied}", f"two è{copied}"]
+    docs = spark.createDataFrame([(k, t, None, "web", len(t or "")) for k, t in enumerate(texts)], DOCUMENTS)
+    got = {r.doc_id: r.text for r in pipeline.cut_repeated_text(spark, docs, scratch).collect()}
+    assert got == {0: texts[0], 1: "", 2: None, 3: "one \ufffd \x01b é", 4: "two è"}
+
+
 def test_no_documents_give_no_rows(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for name, stage in pipeline.STAGES:
