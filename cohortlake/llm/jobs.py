@@ -7,16 +7,22 @@ read whole; a null text counts as empty.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .bpe import add_tokens
+from .centroids import centroid_digest, cluster_vectors
 from .decontaminate import find_passages
+from .fill_in_middle import rearrange_middles, restored
 from .licences import scan_licences
 from .mixing import mix_sources
 from .near_dedup import near_duplicates
 from .passages import shared_passages
 from .quality import score_quality, train_quality
 from .repeated_text import cut_repeats
+from .store import written
 from .toxicity import score_toxicity, train_toxicity
 from .training import is_held_out
 
@@ -85,3 +91,28 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once."""
     found = cut_repeats(_texts(spark, folder), length=200)
     return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's tokens and of the text they decode to; without a path, the tokenizer is word_bpe_49k.json in TOKENIZER_DIR."""
+    found = add_tokens(_texts(spark, folder), tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return found.select("row.doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with how tight each cluster and the whole are."""
+    found, centroids = cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    found = written(found)
+    digests = spark.createDataFrame([(k, centroid_digest(c)) for k, c in enumerate(centroids)], "cluster int, centroid_sha256 string")
+    each = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = each.agg(F.sum("cluster_inertia").alias("inertia"))
+    clusters = each.join(digests, "cluster").join(F.broadcast(total))  # one row per centroid
+    return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents with their middle moved to the end, and digests to check that nothing is lost."""
+    found = rearrange_middles(_texts(spark, folder))
+    digests = [F.sha2(c, 256).alias(n) for n, c in (("output_sha256", F.col("output")), ("restored_sha256", restored(F.col("output"), F.col("form"))))]
+    return found.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
