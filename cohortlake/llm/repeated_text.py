@@ -15,7 +15,7 @@ distinct ones. Two exchanges settle every position:
 
 Only hashes are exchanged, dealt into buckets by their value and packed; every
 task sends a repeated string once, so no passage is too common. Texts are
-shuffled once and cached compressed (recomputed if an executor is lost).
+shuffled once and kept compressed in the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +58,7 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> DataF
     texts = texts.withColumn("cell", F.pmod(F.xxhash64(F.to_json("row"), "text"), F.lit(cells)))
     packed = texts.mapInArrow(_compress, texts.withColumn("text", F.col("text").cast("binary")).withColumn("size", F.lit(0)).schema)
     width = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + total // (64 << 20))
-    packed = packed.repartition(width, "cell").persist(StorageLevel.MEMORY_AND_DISK)
+    packed = checkpointed(packed.repartition(width, "cell"))
 
     def phrases(table: pa.Table) -> pa.Table:
         cell = _Cell(table, length)

@@ -33,7 +33,7 @@ SPARSE = 8
 DIGITS = 8
 
 
-def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+def addfingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add a fingerprint column for each text column: {text column: new column}.
 
     A fingerprint is the sorted set of hashed chains, each as 8 hexadecimal
@@ -49,7 +49,7 @@ def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text0"):
-            yield pa.record_batch([piece.column("row"), *(_fingerprints(piece.column(f"text{k}")) for k in range(len(places)))], ["row", *names])
+            yield pa.record_batch([piece.column("row"), *(fingerprints(piece.column(f"text{k}")) for k in range(len(places)))], ["row", *names])
 
     found = packed.mapInArrow(run, packed.select("row", *[F.lit("").alias(n) for n in names]).schema)
     return found.select("row.*", *[F.col(n).alias(columns[c]) for n, c in zip(names, places)])
@@ -81,7 +81,8 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _fingerprints(texts: pa.Array) -> pa.Array:
+def fingerprints(texts: pa.Array) -> pa.Array:
+    """The fingerprint of each text, for use inside a task."""
     found = split_words(texts)
     words, doc, n = found.hashes, found.doc, len(found.hashes)
     anchor = _among(words, _ANCHORS)
