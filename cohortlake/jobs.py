@@ -10,16 +10,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators.crosswalk import XWALK_COLUMNS
-from .plans import directory, facts, organizations, people, quality, reports, seeded, student_counts, students
+from .operators.crosswalk import XWALK_COLUMNS, mapped_codes
+from .plans import directory, facts, federal, organizations, outcomes, people, quality, reports, seeded, student_counts, students
 from .plans.load import warehouse_year_load as _year_load
 from .plans.context import LoadContext
 from .plans.settings import reporting_calendar as _calendar
 from .session import new_run_folder
 from .sources import bulk_copy
-from .sources.sinks import upsert_by_key as _upsert
-from .sources.staging import STAGING_TABLES
+from .sources.sinks import replace_slice, upsert_by_key as _upsert
+from .sources.staging import CROSSWALK_TABLES, STAGING_TABLES
+from .streaming.collection_feed import current_submissions, start_submission_feed
 
 SCHOOL_YEAR = 2023
 AS_OF = dt.date(2025, 6, 30)
@@ -238,7 +240,6 @@ def validation_summary(spark, staging_dir) -> DataFrame:
 def upsert_by_key(spark, staging_dir, year: int = 2025) -> DataFrame:
     """Directory rows before ``year`` upserted with that year's rows, keyed by school id."""
     org = _ctx(spark, staging_dir).table("k12_organization")
-    from pyspark.sql import functions as F
     target = org.where(F.col("school_year") < F.lit(year))
     source = org.where(F.col("school_year") == F.lit(year))
     path = new_run_folder(spark, "k12_organization")
@@ -287,3 +288,68 @@ def warehouse_year_load(spark, staging_dir, warehouse_dir: str | None = None, sc
 
 def unmapped_source_codes(spark, staging_dir) -> DataFrame:
     return quality.unmapped_source_codes(_ctx(spark, staging_dir))
+
+
+def _stored(spark, df: DataFrame, name: str, target: str | None, partition: dict | None = None) -> DataFrame:
+    """Write a report below ``target`` (a fresh folder when not given), replacing only ``partition``, and read it back."""
+    target = target or new_run_folder(spark, name)
+    if partition:
+        replace_slice(df, target, partition)
+    else:
+        df.write.mode("overwrite").parquet(target)
+    return spark.read.schema(df.schema).parquet(target).select(df.columns)
+
+
+def mapped_code_dimensions(spark, staging_dir, target: str | None = None) -> DataFrame:
+    """Every standard code per code table and year, with the source codes that map to it."""
+    c = _ctx(spark, staging_dir)
+    return _stored(spark, mapped_codes(*[c.table(t) for t in CROSSWALK_TABLES]), "mapped-codes", target)
+
+
+def student_school_paths(spark, staging_dir, as_of=AS_OF, target: str | None = None) -> DataFrame:
+    """Each student's continuous stays at schools, in order."""
+    return _stored(spark, outcomes.student_school_paths(_ctx(spark, staging_dir, as_of)), "school-paths", target)
+
+
+def high_school_college_outcomes(spark, staging_dir) -> DataFrame:
+    """What became of each school's graduates in college."""
+    return outcomes.high_school_college_outcomes(_ctx(spark, staging_dir))
+
+
+def cohort_graduation_rates(spark, staging_dir, graduation_year=SCHOOL_YEAR, target: str | None = None) -> DataFrame:
+    """Graduation rates of one cohort; earlier cohorts stored below ``target`` stay."""
+    rates = outcomes.cohort_graduation_rates(_ctx(spark, staging_dir), graduation_year)
+    target = target or new_run_folder(spark, "graduation-rates")
+    replace_slice(rates, target, {"graduation_year": graduation_year})
+    return spark.read.schema(rates.schema).parquet(f"{target}/graduation_year={graduation_year}")
+
+
+def federal_child_count_report(spark, staging_dir, school_year=SCHOOL_YEAR, as_of=AS_OF, target: str | None = None) -> DataFrame:
+    """The child count file of one year; other reports and years stored below ``target`` stay."""
+    report = federal.federal_child_count_report(_ctx(spark, staging_dir, as_of), school_year)
+    slice_ = {"report_code": federal.CHILD_COUNT_FILE, "school_year": school_year}
+    return _stored(spark, report, "federal-reports", target, slice_).where(
+        (F.col("report_code") == slice_["report_code"]) & (F.col("school_year") == school_year))
+
+
+def discipline_risk_ratios(spark, staging_dir, school_year=SCHOOL_YEAR, as_of=AS_OF) -> DataFrame:
+    """How much likelier children with disabilities of one race are to be disciplined, by district."""
+    return federal.discipline_risk_ratios(_ctx(spark, staging_dir, as_of), school_year)
+
+
+def teacher_equity_report(spark, staging_dir, school_year=SCHOOL_YEAR, as_of=AS_OF) -> DataFrame:
+    """Teacher FTE by experience and field in schools of high and low poverty."""
+    return federal.teacher_equity_report(_ctx(spark, staging_dir, as_of), school_year)
+
+
+def enrollment_submission_feed(spark, staging_dir, target: str | None = None) -> DataFrame:
+    """The newest submission of every enrollment spell, taken in as a stream.
+
+    With ``target``, a later call goes on where the last one stopped.
+    """
+    target = target or new_run_folder(spark, "submissions")
+    source = f"{staging_dir.rstrip('/')}/{{k12_enrollment.parquet}}"  # a pattern, as a file stream can't read a single file by its path
+    start_submission_feed(spark, source, "k12_enrollment", f"{target}/spells", f"{target}/progress").awaitTermination()
+    return current_submissions(spark, "k12_enrollment", f"{target}/spells").select(
+        "record_id", "data_collection_name", "student_identifier_state", "lea_identifier_sea_accountability",
+        "school_identifier_sea", "enrollment_entry_date", "enrollment_exit_date", "grade_level", "run_date_time")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import weakref
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,6 +139,33 @@ def crosswalk_ambiguity(xwalk: DataFrame) -> DataFrame:
             .where(F.col("output_codes") > 1))
 
 
+def mapped_codes(*crosswalks: DataFrame) -> DataFrame:
+    """Every standard code of every code table in every crosswalk year, with the source codes mapped to it.
+
+    The crosswalks are read as one, the first ones' spellings counting first.
+    Each code table also has the member MISSING. A member that nothing maps to
+    in a year keeps one row with a null filter and source code, so each year's
+    slice is a complete dimension. Columns: table_name, member_code,
+    school_year, table_filter, source_code (in comparison form).
+    """
+    parts = [x.select(F.lit(i).alias("_part"), *XWALK_COLUMNS) for i, x in enumerate(crosswalks)]
+    rows = reduce(DataFrame.unionByName, parts).select(
+        F.struct("_part", "crosswalk_id").alias("_place"), "school_year", "table_name", "output_code",
+        norm("table_name").alias("_table"), norm("output_code").alias("_member"),
+        norm("table_filter").alias("table_filter"), norm("input_code").alias("source_code"))
+    years = _years(rows)
+    names = rows.groupBy("_table").agg(F.min_by("table_name", "_place").alias("table_name"))
+    coded = rows.where(F.col("_member").isNotNull() & (F.col("_member") != MISSING))
+    members = (coded.groupBy("_table", "_member").agg(F.min_by("output_code", "_place").alias("member_code"))
+               .unionByName(names.select("_table", F.lit(MISSING).alias("_member"), F.lit(MISSING).alias("member_code"))))
+    grid = members.withColumn("school_year", F.explode(F.array(*[F.lit(y).cast("smallint") for y in years])
+                                                       if years else F.array().cast("array<smallint>")))
+    sources = rows.where(F.col("source_code").isNotNull()).select(
+        "_table", "_member", "school_year", "table_filter", "source_code").distinct()
+    return (grid.join(sources, ["_table", "_member", "school_year"], "left").join(names, "_table")
+            .select("table_name", "member_code", "school_year", "table_filter", "source_code"))
+
+
 def code_option_set(xwalk: DataFrame, table: str, column: str) -> DataFrame:
     """Distinct standard codes of one code table, any year, as one column.
 

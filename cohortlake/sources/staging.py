@@ -8,6 +8,7 @@ drive CSV ingest (no type inference) and the schema conformance check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, B, D, TS = T.StringType(), T.BooleanType(), T.DateType(), T.TimestampNTZType()
@@ -143,6 +144,10 @@ class Staging:
             self._frames[name] = read_table(self.spark, self.staging_dir, name)
         return self._frames[name]
 
+    def extract(self, table: str, name: str, kind: str = "extract_name") -> DataFrame:
+        """The rows of one extract from a table that holds several."""
+        return self.table(table).where(F.col(kind) == F.lit(name)).drop(kind)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
@@ -156,66 +161,5 @@ class Staging:
         return st
 
 
-# Extracts some states stage and the loads below accept when present.
-EXTRACT_SCHEMAS: dict[str, T.StructType] = {
-    "charter_school_authorizer": _schema(
-        ("record_id", I64), ("authorizer_identifier_sea", S), ("authorizer_type", S), ("authorizer_name", S),
-        ("school_year", I16), ("record_start_date_time", TS), ("record_end_date_time", TS),
-        ("data_collection_name", S), ("run_date_time", TS)),
-    "charter_school_management_organization": _schema(
-        ("record_id", I64), ("management_organization_ein", S), ("management_organization_type", S),
-        ("management_organization_name", S), ("school_year", I16), ("record_start_date_time", TS),
-        ("record_end_date_time", TS), ("data_collection_name", S), ("run_date_time", TS)),
-    "education_organization_network": _schema(
-        ("record_id", I64), ("network_identifier_sea", S), ("network_name", S), ("network_type_code", S),
-        ("school_year", I16), ("record_start_date_time", TS), ("record_end_date_time", TS),
-        ("data_collection_name", S), ("run_date_time", TS)),
-    "ps_institution": _schema(
-        ("record_id", I64), ("institution_ipeds_unit_id", S), ("organization_name", S), ("website", S),
-        ("organization_operational_status", S), ("most_prevalent_level_of_institution_code", S),
-        ("predominant_calendar_system", S), ("school_year", I16), ("record_start_date_time", TS),
-        ("record_end_date_time", TS), ("data_collection_name", S)),
-    "program_participation_title_i": _schema(
-        ("record_id", I64), ("student_identifier_state", S), ("lea_identifier_sea_accountability", S),
-        ("school_identifier_sea", S), ("program_participation_begin_date", D), ("program_participation_end_date", D),
-        ("title_i_indicator", S), ("data_collection_name", S)),
-    "program_participation_nord": _schema(
-        ("record_id", I64), ("student_identifier_state", S), ("lea_identifier_sea_accountability", S),
-        ("school_identifier_sea", S), ("program_participation_begin_date", D), ("program_participation_end_date", D),
-        ("neglected_or_delinquent_program_type", S), ("data_collection_name", S)),
-    "state_detail": _schema(
-        ("record_id", I64), ("state_abbreviation_code", S), ("sea_organization_name", S),
-        ("sea_organization_identifier_sea", S), ("sea_website_address", S), ("sea_contact_first_name", S),
-        ("sea_contact_last_or_surname", S), ("sea_contact_identifier", S), ("sea_contact_position_title", S),
-        ("sea_contact_phone_number", S), ("school_year", I16), ("record_start_date_time", TS),
-        ("record_end_date_time", TS), ("data_collection_name", S), ("run_date_time", TS)),
-    "organization_address": _schema(
-        ("record_id", I64), ("organization_identifier", S), ("organization_type", S),
-        ("address_type_for_organization", S), ("address_street_number_and_name", S),
-        ("address_apartment_room_or_suite_number", S), ("address_city", S), ("state_abbreviation", S),
-        ("address_postal_code", S), ("school_year", I16), ("record_start_date_time", TS),
-        ("record_end_date_time", TS)),
-    "organization_phone": _schema(
-        ("record_id", I64), ("organization_identifier", S), ("organization_type", S),
-        ("institution_telephone_number_type", S), ("telephone_number", S),
-        ("primary_telephone_number_indicator", B), ("school_year", I16)),
-    "k12_student_address": _schema(
-        ("record_id", I64), ("student_identifier_state", S), ("lea_identifier_sea_accountability", S),
-        ("school_identifier_sea", S), ("address_type_for_learner_or_family", S),
-        ("address_street_number_and_name", S), ("address_apartment_room_or_suite", S), ("address_city", S),
-        ("state_abbreviation", S), ("address_postal_code", S), ("school_year", I16),
-        ("record_start_date_time", TS), ("record_end_date_time", TS)),
-    "k12_student_course_section": _schema(
-        ("record_id", I64), ("student_identifier_state", S), ("lea_identifier_sea_accountability", S),
-        ("school_identifier_sea", S), ("course_grade_level", S), ("sced_course_code", S),
-        ("course_level_characteristic", S), ("entry_date", TS), ("exit_date", TS), ("school_year", I16),
-        ("data_collection_name", S)),
-    "ps_student_academic_record": _schema(
-        ("record_id", I64), ("institution_ipeds_unit_id", S), ("student_identifier_state", S),
-        ("academic_term_designator", S), ("instructional_activity_hours_completed_credit", T.DecimalType(9, 2)),
-        ("school_year", I16), ("entry_date", TS), ("exit_date", TS), ("data_collection_name", S)),
-    "seclusion_restraint": _schema(
-        ("record_id", I64), ("student_identifier_state", S), ("lea_identifier_sea_attendance", S),
-        ("school_identifier_sea", S), ("date_occurred", D), ("number_secluded", T.IntegerType()),
-        ("number_restrained", T.IntegerType()), ("school_year", I16), ("data_collection_name", S)),
-}
+# Tables that hold several extracts each; `extract_name` or `entry_type` tells whose row it is.
+CROSSWALK_TABLES = ("code_crosswalk", "code_crosswalk_extension")

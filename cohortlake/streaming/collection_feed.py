@@ -67,3 +67,30 @@ def start_collection_feed(spark: SparkSession, landing_dir: str, table: str, tar
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def start_submission_feed(spark: SparkSession, source: str, table: str, target: str, checkpoint_dir: str,
+                          available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+    """Stream staged ``table`` files and keep the newest submission of every spell as keyed state.
+
+    State holds one row per spell, so a batch reads and writes only the spells it
+    changes, however late its rows are. Each batch stores its changed spells in a
+    folder of its own under ``target``, which a repeated batch writes anew;
+    ``current_submissions`` reads the present ones.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    newest = newest_submissions(reader.parquet(source))
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    writer = newest.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def current_submissions(spark: SparkSession, table: str, target: str) -> DataFrame:
+    """The newest submission of every spell that a submission feed has stored."""
+    return newest_submissions(spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(target))

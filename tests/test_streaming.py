@@ -4,8 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from cohortlake import jobs
 from cohortlake.sources.staging import SCHEMAS
-from cohortlake.streaming.collection_feed import start_collection_feed
+from cohortlake.streaming.collection_feed import (current_submissions, newest_submissions, start_collection_feed,
+                                                  start_submission_feed)
 
 
 def _land(spark, path, rows):
@@ -47,3 +49,16 @@ def test_newest_submission_of_each_spell_counts_in_any_order(spark, scratch):
     assert load((1, "A", 1), (2, "B", 2), (3, "C", 3), (4, None, 1), (5, None, 2)) == [1, 2, 3, 4, 5]
     assert load((6, "A", 9), (7, "D", 8)) == [2, 3, 4, 5, 6, 7]
     assert load((8, "B", 1), (9, "C", 3), (10, "E", None), (4, None, 1), (7, "D", 8)) == [2, 4, 5, 6, 7, 9, 10]
+
+
+def test_submission_feed_goes_on_after_a_stop(spark, odd_dir, scratch):
+    rows = spark.read.parquet(f"{odd_dir}/k12_enrollment.parquet")
+    whole = newest_submissions(rows).select("record_id", "data_collection_name")
+    parts = rows.randomSplit([1.0] * 4, seed=3)
+    for part in (*parts, parts[1]):  # the second part is delivered twice
+        part.write.mode("append").parquet(f"{scratch}/landing")
+        feed = start_submission_feed(spark, f"{scratch}/landing", "k12_enrollment", f"{scratch}/spells", f"{scratch}/progress", files_per_batch=5)
+        feed.awaitTermination()
+    got = current_submissions(spark, "k12_enrollment", f"{scratch}/spells").select("record_id", "data_collection_name")
+    assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
+    assert sorted(map(str, whole.collect())) == sorted(map(str, jobs.enrollment_submission_feed(spark, odd_dir).select("record_id", "data_collection_name").collect()))
