@@ -10,6 +10,7 @@ versions per key.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -111,10 +112,36 @@ def assign_surrogate_keys(new: DataFrame, existing: DataFrame | None, surrogate:
             .drop("_bucket", "_n", "_offset"))
 
 
+def fallback_version(df: DataFrame, versions: DataFrame, identity: Callable[[DataFrame], list[Column]], key: str,
+                     at: Column, lo: Column, hi: Column, as_of: dt.date, unknown: int = -1) -> DataFrame:
+    """Add ``key`` of the version each row means, by the first of three tiers that finds one.
+
+    Of the versions with the row's ``identity``: the one valid at ``at``, else one
+    that overlaps [lo, hi], else any; always the earliest start, then the lowest key.
+    An identity's versions are gathered in order first (there are at most as many as
+    it has distinct validities), so all tiers take one join that never multiplies rows.
+    """
+    names = [f"_i{k}" for k in range(len(identity(versions)))]
+    entry = F.struct(F.col("record_start_date").alias("start"), F.col(key).alias("key"), F.col("record_end_date").alias("end"))
+    people = (versions.select(*[c.alias(n) for c, n in zip(identity(versions), names)], entry.alias("v"))
+              .where(F.col(names[0]).isNotNull()).groupBy(*names).agg(F.array_sort(F.collect_list("v")).alias("_versions")))
+    keyed = df.withColumns({f"{n}_": c for n, c in zip(names, identity(df))})
+    out = keyed.join(people, [F.col(f"{n}_") == F.col(n) for n in names], "left")
+    at, lo, hi = F.coalesce(at, lo), F.coalesce(lo, at), F.coalesce(hi, F.lit(as_of))
+
+    def first(test: Callable[[Column], Column]) -> Column:
+        return F.get(F.filter("_versions", test), F.lit(0))["key"]
+
+    found = F.coalesce(first(lambda v: active_on(v["start"], v["end"], at, as_of)),
+                       first(lambda v: (v["start"] <= hi) & (F.coalesce(v["end"], F.lit(as_of)) >= lo)),
+                       F.get("_versions", F.lit(0))["key"], F.lit(unknown).cast("long"))
+    return out.withColumn(key, found).drop("_versions", *names, *[f"{n}_" for n in names])
+
+
 def version_at_first(df: DataFrame, versions: DataFrame, id_col: str, vid: str, at_cols: list, as_of: dt.date,
-                name: str) -> DataFrame:
+                name: str, surrogate: str | None = None) -> DataFrame:
     """Start (and intermediate unit) of the version of ``id_col`` active at the first of
-    ``at_cols`` that finds one.
+    ``at_cols`` that finds one, and its ``surrogate`` key where one is named.
 
     Closed versions of one id never overlap, so each date matches at most one
     version: every tier is a plain left join on the natural key with a range
@@ -132,12 +159,15 @@ def version_at_first(df: DataFrame, versions: DataFrame, id_col: str, vid: str,
         p = f"_{name}{i}"
         v = versions.select(F.col(vid).alias(p + "id"), F.col("record_start_date").alias(p + "s"),
                             F.col("record_end_date").alias(p + "e"),
-                            *([F.col("ieu_identifier_sea").alias(p + "ieu")] if has_ieu else []))
+                            *([F.col("ieu_identifier_sea").alias(p + "ieu")] if has_ieu else []),
+                            *([F.col(surrogate).alias(p + "key")] if surrogate else []))
         v = F.broadcast(v) if small else v
         out = out.join(v, (F.col(id_col) == F.col(p + "id")) & active_on(p + "s", p + "e", at, as_of), "left")
         picks.append(p)
     start = F.coalesce(*[F.col(p + "s") for p in picks])
     fields = [start.alias("start")]
+    if surrogate:
+        fields.append(F.coalesce(*[F.col(p + "key") for p in picks]).alias("key"))
     if has_ieu:
         ieu = None
         for p in reversed(picks):

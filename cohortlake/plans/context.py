@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import cached_property
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,10 @@ from ..sources.staging import Staging
 from .settings import ReportingDates, Settings, read_settings, reporting_dates
 
 
+if TYPE_CHECKING:
+    from .keys import Dimensions
+
+
 def as_date(v) -> dt.date:
     if isinstance(v, dt.datetime):
         return v.date()
@@ -31,6 +36,7 @@ class LoadContext:
         self.staging = staging
         self.spark: SparkSession = staging.spark
         self.as_of = as_date(as_of)
+        self.dimensions: Dimensions | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, staging_dir: str, as_of=dt.date(2025, 6, 30)) -> "LoadContext":
@@ -59,6 +65,10 @@ class LoadContext:
         """Reuse a written per-key reporting race for every fact of the year."""
         self.__dict__.setdefault("_race", {})[int(school_year)] = race
 
+    def use_dimensions(self, dimensions: "Dimensions") -> None:
+        """Key all facts built from now on to these written dimensions."""
+        self.dimensions = dimensions
+
     def use_crosswalk(self, rolled: DataFrame) -> None:
         """Use an already rolled-over (for instance written and re-read) crosswalk."""
         self.__dict__["crosswalk"] = rolled

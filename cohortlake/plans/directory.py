@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.crosswalk import CodeSpec, map_codes
 from ..operators.versions import broadcast_if_at_most, pick_latest
+from ..sources.sinks import insert_if_absent
 from .context import LoadContext
 from .organizations import dim_k12_schools
 
@@ -41,7 +42,8 @@ def organization_count_fact(ctx: LoadContext, school_year: int = 2023) -> DataFr
         CodeSpec("operational_status_code", "school_operational_status", "RefOperationalStatus", "000533")])
     cols = ["organization_level", "organization_identifier_sea", "parent_identifier_sea", "organization_name",
             "type_code", "operational_status_code", "improvement_allocation", "charter_authorizer_id",
-            "organization_count"]
+            "district_count", "school_count", "organization_count"]
+    none = F.lit(None).cast("bigint")
     lea_rows = leas.select(
         F.lit("LEA").alias("organization_level"), F.col("lea_identifier_sea").alias("organization_identifier_sea"),
         F.lit(None).cast("string").alias("parent_identifier_sea"), F.col("lea_organization_name").alias("organization_name"),
@@ -53,9 +55,10 @@ def organization_count_fact(ctx: LoadContext, school_year: int = 2023) -> DataFr
         F.col("school_organization_name").alias("organization_name"), "type_code", "operational_status_code",
         F.round("school_improvement_allocation").cast("bigint").alias("improvement_allocation"),
         F.lit(-1).alias("charter_authorizer_id"), F.lit(1).alias("organization_count"))
-    body = lea_rows.unionByName(school_rows)
-    sea = body.agg(F.count_if(F.col("organization_level") == "LEA").alias("leas"),
-                   F.sum("improvement_allocation").alias("alloc")).select(
+    body = lea_rows.unionByName(school_rows).withColumns({"district_count": none, "school_count": none})
+    sea = body.agg(F.count_if(F.col("organization_level") == "LEA").alias("district_count"),
+                   F.count_if(F.col("organization_level") == "K12School").alias("school_count"),
+                   F.sum("improvement_allocation").alias("alloc")).select("district_count", "school_count",
         F.lit("SEA").alias("organization_level"), F.lit(None).cast("string").alias("organization_identifier_sea"),
         F.lit(None).cast("string").alias("parent_identifier_sea"), F.lit(None).cast("string").alias("organization_name"),
         F.lit("SEA").alias("type_code"), F.lit("Open").alias("operational_status_code"),
@@ -64,8 +67,8 @@ def organization_count_fact(ctx: LoadContext, school_year: int = 2023) -> DataFr
     return body.unionByName(sea).select(*cols).withColumn("school_year", F.lit(school_year).cast("smallint"))
 
 
-def grades_offered_bridge(ctx: LoadContext) -> DataFrame:
-    """Grades per school version, rolled up to the district; insert-only by key.
+def grades_offered_bridge(ctx: LoadContext, existing: DataFrame | None = None) -> DataFrame:
+    """Grades per school version, rolled up to the district; rows in ``existing`` stay, only new ones are added.
 
     Without a grades-offered extract, a school version offers the standard
     grades (entry-grade crosswalk) of the enrollments that started while the
@@ -89,7 +92,8 @@ def grades_offered_bridge(ctx: LoadContext) -> DataFrame:
     lea_rows = j.where(F.col("lea_identifier_sea").isNotNull()).select(
         F.lit("LEA").alias("organization_level"), F.col("lea_identifier_sea").alias("organization_identifier_sea"),
         F.lit(None).cast("date").alias("record_start_date"), "grade_code").distinct()
-    return school_rows.unionByName(lea_rows)
+    found = school_rows.unionByName(lea_rows)
+    return found if existing is None else insert_if_absent(existing, found, found.columns)
 
 
 def data_dictionary(ctx: LoadContext, tables: list[str]) -> DataFrame:

@@ -12,22 +12,28 @@ already shows as successful for the same school year.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.junk import UNKNOWN_KEY
 from ..operators.versions import assign_surrogate_keys, close_versions, scd2_merge
-from ..session import new_run_folder
-from ..sources.sinks import append_audit, load_fact_slice, replace_collections, write_table
-from . import facts, organizations, people, reports, seeded, student_counts
+from ..sources.sinks import append_audit, load_fact_slice, publish, published, replace_collections
+from . import directory, facts, organizations, people, reports, student_counts
 from .context import LoadContext
+from .keys import CODE_DIMENSIONS, Dimensions, code_dimension_rows, orphan_keys, person_key
 from .students import reporting_race_by_key
 
 COUNT_FACTS = ["child_count", "membership_count", "special_ed_exit", "el_october_count", "el_school_year_count",
                "homeless_count", "graduates_completers", "graduation_cohort", "dropout_count",
                "chronic_absence_count", "hs_grad_ps_enrollment", "immigrant_count", "migrant_count"]
 
+KEYED_FACTS = ["fact_k12_student_counts", "fact_k12_student_enrollments", "fact_special_education",
+               "fact_k12_student_disciplines", "fact_k12_program_participations"]
+NO_COLLECTION = "UNSPECIFIED"
+
 
 class YearLoad:
     def __init__(self, ctx: LoadContext, warehouse_dir: str, school_year: int, restart: bool = True):
@@ -43,16 +49,16 @@ class YearLoad:
     def _done_steps(self) -> set[str]:
         try:
             a = self.spark.read.parquet(self.audit)
-        except Exception:
-            return set()
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return set()
+            raise
         rows = a.where((F.col("status") == "SUCCESS") & F.col("step").endswith(f"@{self.year}")).select("step")
         return {r.step for r in rows.distinct().collect()}
 
-    def exists(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except Exception:
-            return None
+    def table(self, name: str) -> DataFrame | None:
+        """The current snapshot of a whole table, None before its first load."""
+        return published(self.spark, self.path(name))
 
     def step(self, name: str, run: Callable[[], int | None]) -> None:
         key = f"{name}@{self.year}"
@@ -65,104 +71,125 @@ class YearLoad:
             raise
         append_audit(self.spark, self.audit, key, self.path(name), "SUCCESS", n)
 
-    def write(self, name: str, df: DataFrame) -> int:
-        """Write a whole table; one that exists is replaced only when the new rows are complete."""
-        write_table(df, self.path(name), staged=new_run_folder(self.spark, name) if self.exists(name) else None)
-        return self.spark.read.parquet(self.path(name)).count()
+    def whole(self, name: str, build: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        """Load a whole table from its current snapshot as a step of its own, and return the new one."""
+        self.step(name, lambda: publish(build(self.table(name)), self.path(name)).count())
+        return self.table(name)
+
+    def slice(self, name: str, table: str, build: Callable[[], DataFrame], fact_type: str) -> None:
+        """Replace the year's slice of a fact table."""
+        self.step(name, lambda: load_fact_slice(build(), self.path(table), self.year, fact_type))
+
+    def collections(self, name: str, build: Callable[[], DataFrame], staged: str) -> None:
+        """Replace the partitions of all staged collections, and of the rows that name none."""
+        column = "data_collection_name"
+
+        def load() -> int:
+            source, rows = self.ctx.table(staged), build()
+            if column not in rows.columns:
+                rows = rows.join(source.select("record_id", column), "record_id", "left")
+            names = [r[0] for r in source.select(column).distinct().collect() if r[0]]
+            rows = rows.withColumn(column, F.coalesce(F.nullif(column, F.lit("")), F.lit(NO_COLLECTION)))
+            replace_collections(rows, self.path(name), loaded=[*names, NO_COLLECTION])
+            return self.spark.read.parquet(self.path(name)).count()
+
+        self.step(name, load)
 
 
 def warehouse_year_load(ctx: LoadContext, warehouse_dir: str, school_year: int, restart: bool = True) -> DataFrame:
-    """Run the whole load for one school year and return its audit rows."""
+    """Run the whole load for one school year and return its audit rows.
+
+    Facts carry the surrogate keys of their dimensions, -1 where there is no
+    member; the last step checks that no key is an orphan.
+    """
     L = YearLoad(ctx, warehouse_dir, school_year, restart)
     spark = ctx.spark
+    ctx.use_crosswalk(L.whole("code_crosswalk", lambda old: ctx.crosswalk))
+    codes = {name: L.whole(name, lambda old, n=name: code_dimension_rows(ctx.crosswalk, n, old)) for name in CODE_DIMENSIONS}
+
+    def versioned(build, key, sk):
+        def merged(old: DataFrame | None) -> DataFrame:
+            fresh = build(ctx)
+            if old is None:
+                keyed = assign_surrogate_keys(fresh, None, sk, [key, "record_start_date"])
+            else:
+                known = old.where(F.col(sk) != F.lit(UNKNOWN_KEY))
+                keyed = close_versions(scd2_merge(known, fresh, [key], surrogate=sk), [key])
+            return keyed.unionByName(unknown_member(keyed, sk, key))
+        return merged
+
+    leas = L.whole("dim_leas", versioned(organizations.dim_leas, "lea_identifier_sea", "k12_lea_id"))
+    schools = L.whole("dim_k12_schools", versioned(organizations.dim_k12_schools, "school_identifier_sea", "k12_school_id"))
+
+    def persons(versions, sk, id_col, birth, others=()):
+        def merged(old: DataFrame | None) -> DataFrame:
+            known = people.merge_people(old, versions(ctx), sk, id_col, birth, others)
+            return known.unionByName(unknown_member(known, sk, id_col))
+        return merged
+
+    students = L.whole("dim_people_students", persons(people.student_versions, "k12_student_id", "student_identifier_state", "birthdate"))
+    staff = L.whole("dim_people_staff", persons(people.staff_versions, "k12_staff_id", "staff_member_identifier_state", "birth_date", ("position_title",)))
+    L.whole("dim_people", lambda old: people.dim_people_unified(ctx))
+    race = L.whole(f"student_reporting_race_{L.year}", lambda old: reporting_race_by_key(
+        ctx.table("k12_enrollment"), ctx.table("k12_person_race"), ctx.crosswalk, L.year))
+    ctx.use_reporting_race(L.year, race)
+    ctx.use_dimensions(Dimensions(students, schools, leas, codes))
 
-    L.step("code_crosswalk", lambda: L.write("code_crosswalk", ctx.crosswalk))
-    ctx.use_crosswalk(spark.read.parquet(L.path("code_crosswalk")))
-
-    L.step("dim_races", lambda: L.write("dim_races", seeded.race_dimension(ctx, L.exists("dim_races"))))
-    L.step("dim_idea_statuses", lambda: _insert_only(L, "dim_idea_statuses", seeded.idea_status_dimension))
-
-    def versioned(name, build, key, sk):
-        fresh = build(ctx)
-        old = L.exists(name)
-        if old is None:
-            keyed = assign_surrogate_keys(fresh, None, sk, [key, "record_start_date"])
-        else:
-            known = old.where(F.col(sk) != F.lit(UNKNOWN_KEY))
-            keyed = close_versions(scd2_merge(known, fresh, [key], surrogate=sk), [key])
-        keyed = keyed.unionByName(unknown_member(keyed, sk, key))
-        return L.write(name, keyed)
-
-    L.step("dim_leas", lambda: versioned("dim_leas", organizations.dim_leas, "lea_identifier_sea", "k12_lea_id"))
-    L.step("dim_k12_schools", lambda: versioned("dim_k12_schools", organizations.dim_k12_schools,
-                                                "school_identifier_sea", "k12_school_id"))
-
-    def insert_people(name, build, key):
-        fresh = build(ctx)
-        old = L.exists(name)
-        if old is None:
-            return L.write(name, fresh)
-        added = fresh.join(old.select(*key), [fresh[k].eqNullSafe(old[k]) for k in key], "left_anti")
-        id_col = key[0]
-        return L.write(name, close_versions(old.unionByName(added), [id_col], mode="fill"))
-
-    L.step("dim_people_students", lambda: insert_people(
-        "dim_people_students", people.dim_people_students,
-        ["student_identifier_state", "first_name", "middle_name", "last_or_surname", "birthdate",
-         "record_start_date"]))
-    L.step("dim_people_staff", lambda: insert_people(
-        "dim_people_staff", people.dim_people_staff,
-        ["staff_member_identifier_state", "first_name", "middle_name", "last_or_surname", "birth_date",
-         "position_title", "record_start_date"]))
-    L.step("dim_people", lambda: L.write("dim_people", people.dim_people_unified(ctx)))
-
-    race_path = f"{L.path('student_reporting_race')}/school_year={L.year}"
-
-    def write_race():
-        r = reporting_race_by_key(ctx.table("k12_enrollment"), ctx.table("k12_person_race"), ctx.crosswalk, L.year)
-        r.write.mode("overwrite").parquet(race_path)
-        return spark.read.parquet(race_path).count()
-
-    L.step("student_reporting_race", write_race)
-    ctx.use_reporting_race(L.year, spark.read.parquet(race_path))
-
-    counts = L.path("fact_k12_student_counts")
     for name in COUNT_FACTS:
-        fact_type = student_counts.FACT_TYPES[name]
-        L.step(f"fact_{name}", lambda n=name, t=fact_type: load_fact_slice(
-            getattr(student_counts, n)(ctx, L.year), counts, L.year, t))
-
-    def by_collection(name, df, table):
-        coll = ctx.table(table).select("record_id", "data_collection_name")
-        rows = df.join(coll, "record_id", "left").withColumn(
-            "data_collection_name", F.coalesce("data_collection_name", F.lit("UNSPECIFIED")))
-        names = [r[0] for r in coll.select("data_collection_name").distinct().collect() if r[0] is not None]
-        replace_collections(rows, L.path(name), loaded=names)
-        return spark.read.parquet(L.path(name)).count()
-
-    schools, leas = spark.read.parquet(L.path("dim_k12_schools")), spark.read.parquet(L.path("dim_leas"))
-    L.step("fact_k12_student_enrollments", lambda: by_collection(
-        "fact_k12_student_enrollments", facts.k12_enrollment_fact(ctx, schools, leas), "k12_enrollment"))
-    L.step("fact_special_education", lambda: by_collection(
-        "fact_special_education", facts.special_education_fact(ctx), "special_education"))
-    L.step("fact_ps_student_enrollments", lambda: by_collection(
-        "fact_ps_student_enrollments", facts.ps_enrollment_fact(ctx), "ps_enrollment"))
-    L.step("fact_ps_student_academic_awards", lambda: by_collection(
-        "fact_ps_student_academic_awards", facts.ps_award_fact(ctx), "ps_academic_award"))
-    L.step("fact_k12_student_disciplines", lambda: load_fact_slice(
-        facts.discipline_fact(ctx, L.year), L.path("fact_k12_student_disciplines"), L.year, "discipline"))
-    L.step("fact_k12_staff_counts", lambda: load_fact_slice(
-        facts.staff_count_fact(ctx, L.year), L.path("fact_k12_staff_counts"), L.year, "staffcount"))
-
-    L.step("bridge_k12_student_enrollment_races", lambda: L.write(
-        "bridge_k12_student_enrollment_races", facts.race_bridge(ctx)))
-    L.step("bridge_k12_student_enrollment_disabilities", lambda: load_fact_slice(
-        facts.disability_bridge(ctx, L.year), L.path("bridge_k12_student_enrollment_disabilities"), L.year,
-        "childcount"))
-    L.step("enrollment_summary_by_school", lambda: L.write(
-        "enrollment_summary_by_school", reports.enrollment_summary_by_school(ctx)))
-    L.step("demographics_summary", lambda: L.write("demographics_summary", reports.demographics_summary(ctx)))
-
+        L.slice(f"fact_{name}", "fact_k12_student_counts", lambda n=name: getattr(student_counts, n)(ctx, L.year),
+                student_counts.FACT_TYPES[name])
+
+    def enrollments() -> DataFrame:
+        identity = ["student_identifier_state", *student_counts.IDENTITY]
+        rows = facts.k12_enrollment_fact(ctx, schools, leas, keep=[*identity, "data_collection_name"])
+        return person_key(rows, students, F.col("entry_date"), F.col("entry_date"), F.col("exit_date"), ctx.as_of).drop(*identity)
+
+    L.collections("fact_k12_student_enrollments", enrollments, "k12_enrollment")
+    keyed = spark.read.parquet(L.path("fact_k12_student_enrollments")).select(
+        F.col("record_id").alias("enrollment_record_id"), "k12_student_id", "k12_school_id")
+
+    def with_enrollment_keys(fact: DataFrame) -> DataFrame:
+        """The person and school of the enrollment that a fact row belongs to."""
+        unknown = {k: F.coalesce(k, F.lit(UNKNOWN_KEY).cast("long")) for k in ("k12_student_id", "k12_school_id")}
+        return fact.join(keyed, "enrollment_record_id", "left").withColumns(unknown)
+
+    L.collections("fact_special_education", lambda: with_enrollment_keys(facts.special_education_fact(ctx)), "special_education")
+    L.collections("fact_ps_student_enrollments", lambda: facts.ps_enrollment_fact(ctx, keep=["data_collection_name"]), "ps_enrollment")
+    L.collections("fact_ps_student_academic_awards", lambda: facts.ps_award_fact(ctx), "ps_academic_award")
+    L.slice("fact_k12_student_disciplines", "fact_k12_student_disciplines", lambda: with_enrollment_keys(facts.discipline_fact(ctx, L.year)), "discipline")
+    L.slice("fact_organization_counts", "fact_organization_counts", lambda: directory.organization_count_fact(ctx, L.year), "directory")
+    L.whole("fact_k12_program_participations", lambda old: with_enrollment_keys(facts.program_participation_fact(ctx)))
+
+    def staff_counts() -> DataFrame:
+        identity = ["first_name", "middle_name", "last_or_surname", "birth_date", "assignment_start_date", "assignment_end_date"]
+        rows = facts.staff_count_fact(ctx, L.year, keep=identity)
+        at = F.lit(ctx.dates(L.year).child_count_date)
+        return person_key(rows, staff, at, F.col("assignment_start_date"), F.col("assignment_end_date"), ctx.as_of,
+                          "k12_staff_id", "staff_member_identifier_state", "birth_date").drop(*identity)
+
+    L.slice("fact_k12_staff_counts", "fact_k12_staff_counts", staff_counts, "staffcount")
+    L.whole("bridge_k12_student_enrollment_races", lambda old: facts.race_bridge(ctx))
+    L.slice("bridge_k12_student_enrollment_disabilities", "bridge_k12_student_enrollment_disabilities",
+            lambda: facts.disability_bridge(ctx, L.year), "childcount")
+    L.whole("bridge_grades_offered", lambda old: directory.grades_offered_bridge(ctx, old))
+    L.whole("enrollment_summary_by_school", lambda old: reports.enrollment_summary_by_school(ctx))
+    L.whole("demographics_summary", lambda old: reports.demographics_summary(ctx))
+
+    def no_orphans() -> int:
+        by_key = {"k12_student_id": students, "k12_school_id": schools, "k12_lea_id": leas,
+                  **{CODE_DIMENSIONS[n][0]: d for n, d in codes.items()}}
+        checks = []
+        for table in KEYED_FACTS:
+            fact = published(spark, L.path(table)) or spark.read.option("mergeSchema", True).parquet(L.path(table))
+            own = {k: d for k, d in by_key.items() if k in fact.columns}
+            checks.append(orphan_keys(fact, own).select(F.lit(table).alias("table_name"), "*"))
+        found = publish(reduce(DataFrame.unionByName, checks), L.path("key_check"))
+        orphans = found.agg(F.sum("orphan_rows")).first()[0]
+        if orphans:
+            raise ValueError(f"{orphans} fact keys have no dimension row; see {L.path('key_check')}")
+        return found.count()
+
+    L.step("key_check", no_orphans)
     return spark.read.parquet(L.audit).where(F.col("step").endswith(f"@{L.year}"))
 
 
@@ -179,12 +206,3 @@ def unknown_member(df: DataFrame, sk: str, key: str) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.sparkSession.range(1).select(*cols)
-
-
-def _insert_only(L: YearLoad, name: str, build) -> int:
-    old = L.exists(name)
-    fresh = build(L.ctx, old)
-    if old is None:
-        return L.write(name, fresh)
-    write_table(fresh, L.path(name), mode="append")
-    return L.spark.read.parquet(L.path(name)).count()

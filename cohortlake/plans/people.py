@@ -14,15 +14,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.codes import MISSING, name_key
-from ..operators.versions import close_versions
+from ..functions.codes import MISSING, col, name_key
+from ..operators.versions import assign_surrogate_keys, close_versions
 from .context import LoadContext
 
 NO_BIRTH = dt.date(1900, 1, 1)
 
 
-def birth_key(c: str) -> Column:
-    return F.coalesce(F.col(c), F.lit(NO_BIRTH))
+def birth_key(c: str | Column) -> Column:
+    return F.coalesce(col(c), F.lit(NO_BIRTH))
 
 
 def _versions(df: DataFrame, idcol: str, names: list[str], birth: str, extra_keys: list[Column],
@@ -35,21 +35,25 @@ def _versions(df: DataFrame, idcol: str, names: list[str], birth: str, extra_key
     return pre.groupBy(*group).agg(F.min_by(F.struct(*text), F.col("record_id")).alias("_t"))
 
 
-def dim_people_students(ctx: LoadContext) -> DataFrame:
-    """One version per distinct student identity and enrollment spell; open ends filled."""
+def student_versions(ctx: LoadContext) -> DataFrame:
+    """One version per distinct student identity and enrollment spell, with its end as staged."""
     e = ctx.table("k12_enrollment")
     v = _versions(e, "student_identifier_state", ["first_name", "middle_name", "last_or_surname"], "birthdate",
                   [F.col("enrollment_entry_date").alias("record_start_date"),
                    F.col("enrollment_exit_date").alias("record_end_date")],
                   ["student_identifier_state", "first_name", "middle_name", "last_or_surname", "birthdate"])
-    v = v.select("_t.*", "record_start_date", "record_end_date")
-    v = close_versions(v, ["student_identifier_state"], mode="fill")
+    return v.select("_t.*", "record_start_date", "record_end_date")
+
+
+def dim_people_students(ctx: LoadContext) -> DataFrame:
+    """One version per distinct student identity and enrollment spell; open ends filled."""
+    v = close_versions(student_versions(ctx), ["student_identifier_state"], mode="fill")
     return v.select("student_identifier_state", "first_name", "middle_name", "last_or_surname", "birthdate",
                     "record_start_date", "record_end_date")
 
 
-def dim_people_staff(ctx: LoadContext) -> DataFrame:
-    """One version per distinct staff identity, position title and assignment record dates."""
+def staff_versions(ctx: LoadContext) -> DataFrame:
+    """One version per distinct staff identity, position title and assignment record dates, with its end as staged."""
     s = ctx.table("staff_assignment")
     v = _versions(s, "staff_member_identifier_state", ["first_name", "middle_name", "last_or_surname"], "birth_date",
                   [name_key("position_title").alias("_title"),
@@ -57,17 +61,35 @@ def dim_people_staff(ctx: LoadContext) -> DataFrame:
                    F.to_date("record_end_date_time").alias("record_end_date")],
                   ["staff_member_identifier_state", "first_name", "middle_name", "last_or_surname", "birth_date",
                    "position_title"])
-    v = v.select("_t.*", "record_start_date", "record_end_date")
-    v = close_versions(v, ["staff_member_identifier_state"], mode="fill")
+    return v.select("_t.*", "record_start_date", "record_end_date")
+
+
+def dim_people_staff(ctx: LoadContext) -> DataFrame:
+    """Staff person versions; open ends filled."""
+    v = close_versions(staff_versions(ctx), ["staff_member_identifier_state"], mode="fill")
     return v.select("staff_member_identifier_state", "first_name", "middle_name", "last_or_surname", "birth_date",
                     "position_title", "record_start_date", "record_end_date")
 
 
-def insert_new_versions(existing: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
-    """Insert-only load: incoming versions whose key is absent are added; existing rows stay."""
-    cond = [existing[k].eqNullSafe(incoming[k]) for k in key]
-    fresh = incoming.join(existing, cond, "left_anti")
-    return existing.unionByName(fresh)
+def merge_people(stored: DataFrame | None, fresh: DataFrame, key: str, id_col: str, birth: str, others: tuple[str, ...] = ()) -> DataFrame:
+    """Insert-only load of person versions with surrogate keys: those not yet present are added, open ends filled anew.
+
+    A version is told by identity, ``others``, start and staged end. The staged end
+    is kept beside the filled one, so a new exit date makes a new version and a
+    repeated load none.
+    """
+    fresh = fresh.withColumnRenamed("record_end_date", "staged_end_date")
+
+    def version(df: DataFrame) -> list[Column]:
+        names = [name_key(df[c]) for c in ("first_name", "middle_name", "last_or_surname", *others)]
+        return [df[id_col], *names, birth_key(df[birth]), df["record_start_date"], df["staged_end_date"]]
+
+    if stored is not None:
+        stored = stored.where(F.col(key) != -1).drop("record_end_date")
+        fresh = fresh.join(stored, [a.eqNullSafe(b) for a, b in zip(version(fresh), version(stored))], "left_anti")
+    keyed = assign_surrogate_keys(fresh, stored, key, fresh.columns)
+    everyone = keyed if stored is None else stored.unionByName(keyed)
+    return close_versions(everyone.withColumn("record_end_date", F.col("staged_end_date")), [id_col], mode="fill")
 
 
 def _identity(df: DataFrame, prefix: str) -> DataFrame:

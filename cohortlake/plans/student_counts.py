@@ -31,6 +31,8 @@ from .students import reporting_race_by_key
 
 ID_COLUMNS = ["record_id", "student_identifier_state", "lea_identifier_sea_accountability", "school_identifier_sea"]
 
+IDENTITY = ["first_name", "middle_name", "last_or_surname", "birthdate"]
+
 FACT_TYPES = {
     "child_count": "childcount",
     "membership_count": "membership",
@@ -73,7 +75,8 @@ def year_enrollments(ctx: LoadContext, school_year: int, columns: list[str]) ->
     e = ctx.table("k12_enrollment").where(F.col("school_year") == F.lit(school_year))
     base = ["record_id", "student_identifier_state", "lea_identifier_sea_accountability",
             "school_identifier_sea", "school_year", "enrollment_entry_date", "enrollment_exit_date"]
-    cols = base + [c for c in columns if c not in base]
+    columns = [*columns, *IDENTITY] if ctx.dimensions else columns
+    cols = list(dict.fromkeys([*base, *columns]))
     return with_student_key(e.select(*cols)).withColumnsRenamed(
         {"enrollment_entry_date": "entry", "enrollment_exit_date": "exit"})
 
@@ -133,8 +136,14 @@ def _idea_begins(ctx: LoadContext, df: DataFrame, require_indicator: bool) -> Da
     return out.withColumn("idea_indicator", _yes_missing(F.col("idea_indicator")))
 
 
-def _finish(ctx: LoadContext, df: DataFrame, codes: list[CodeSpec], columns: list[str]) -> DataFrame:
+def _finish(ctx: LoadContext, df: DataFrame, codes: list[CodeSpec], columns: list[str],
+            at: Column | dt.date | None = None) -> DataFrame:
+    """The fact's columns; in a load also its dimension keys, with versions valid at ``at`` (the entry date when not given)."""
     out = map_codes(df, ctx.crosswalk, codes) if codes else df
+    if ctx.dimensions:
+        at = F.col("entry") if at is None else F.lit(at) if isinstance(at, dt.date) else at
+        out = ctx.dimensions.add_keys(out, {c.target: c.source for c in codes}, at, ctx.as_of)
+        columns = [*columns, *ctx.dimensions.key_columns()]
     return out.withColumn("student_count", F.lit(1)).select(*ID_COLUMNS, *columns, "student_count")
 
 
@@ -294,7 +303,7 @@ def membership_count(ctx, school_year: int = 2023) -> DataFrame:
         "r_record_id", "r_economic_disadvantage_status", "r_eligibility_status_for_school_food_service_programs")
     e = with_reporting_race(ctx, e, school_year)
     return _finish(ctx, e, [SEX, GRADE, CodeSpec("lunch_code", "_lunch", "RefFoodServiceEligibility")],
-                   ["age", "sex_code", "race_code", "grade_code", "economic_disadvantage", "lunch_code"])
+                   ["age", "sex_code", "race_code", "grade_code", "economic_disadvantage", "lunch_code"], at=m)
 
 
 def _lowest_el(ctx: LoadContext, df: DataFrame, at: Column | dt.date, name: str,
@@ -365,10 +374,13 @@ def child_count(ctx, school_year: int = 2023) -> DataFrame:
         CodeSpec("_ec_code", "_env_ec", "RefIDEAEducationalEnvironmentEC")], missing=None)
     e = e.withColumn("environment_code", F.when(F.col("_env_sa").isNotNull(), F.col("_sa_code"))
                      .otherwise(F.col("_ec_code")))
-    e = e.withColumn("environment_code", F.coalesce("environment_code", F.lit(MISSING)))
+    e = e.withColumns({
+        "environment_code": F.coalesce("environment_code", F.lit(MISSING)),
+        "school_age_code": F.when(F.col("_env_sa").isNull(), F.lit(MISSING)).otherwise(F.col("_sa_code")),
+        "early_childhood_code": F.when(F.col("_env_ec").isNull(), F.lit(MISSING)).otherwise(F.col("_ec_code"))})
     return _finish(ctx, e, [SEX, GRADE, CodeSpec("disability_code", "_dis_code", "RefIDEADisabilityType")],
                    ["age", "sex_code", "race_code", "grade_code", "english_learner", "environment_code",
-                    "disability_code"])
+                    "disability_code"], at=d)
 
 
 def special_ed_exit(ctx, school_year: int = 2023) -> DataFrame:
@@ -404,7 +416,7 @@ def special_ed_exit(ctx, school_year: int = 2023) -> DataFrame:
     return _finish(ctx, e, [SEX, CodeSpec("exit_reason_code", "_reason", "RefSpecialEducationExitReason"),
                             CodeSpec("disability_code", "_dis_code", "RefIDEADisabilityType")],
                    ["special_education_record_id", "age", "sex_code", "race_code", "exit_reason_code",
-                    "disability_code", "english_learner"])
+                    "disability_code", "english_learner"], at=F.col("_exit_date"))
 
 
 def el_october_count(ctx, school_year: int = 2023) -> DataFrame:
@@ -421,7 +433,7 @@ def el_october_count(ctx, school_year: int = 2023) -> DataFrame:
     e = join_one(e, sped).withColumn("idea_indicator", _yes_no(F.col("r_record_id").isNotNull())).drop("r_record_id")
     e = with_reporting_race(ctx, e, school_year)
     return _finish(ctx, e, [CodeSpec("language_code", "_lang", "RefLanguage"), GRADE],
-                   ["language_code", "race_code", "idea_indicator", "grade_code"])
+                   ["language_code", "race_code", "idea_indicator", "grade_code"], at=o)
 
 
 def el_school_year_count(ctx, school_year: int = 2023) -> DataFrame:
@@ -466,7 +478,7 @@ def homeless_count(ctx, school_year: int = 2023) -> DataFrame:
     e = with_reporting_race(ctx, e, school_year)
     return _finish(ctx, e, [CodeSpec("residence_code", "_res", "RefHomelessNighttimeResidence"), GRADE],
                    ["age", "residence_code", "unaccompanied", "english_learner", "idea_indicator", "race_code",
-                    "grade_code"])
+                    "grade_code"], at=F.col("_hdate"))
 
 
 def membership_by_school_grade_race(ctx, school_year: int = 2023) -> DataFrame:

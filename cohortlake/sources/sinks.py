@@ -9,16 +9,24 @@ and an empty reload leaves that slice empty.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+SNAPSHOTS = "number long, name string"
 AUDIT_SCHEMA = ("step string, target string, status string, row_count bigint, error string, "
                 "finished_at timestamp_ntz")
 
 
 def _slice_path(root: str, partition: dict) -> str:
-    return root.rstrip("/") + "/" + "/".join(f"{k}={v}" for k, v in partition.items())
+    """The folder Spark keeps a partition in: special characters are escaped, null and '' have a name of their own."""
+    def escaped(v) -> str:
+        return re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", str(v)) if v not in (None, "") else NO_VALUE
+    return root.rstrip("/") + "/" + "/".join(f"{k}={escaped(v)}" for k, v in partition.items())
 
 
 def replace_slice(df: DataFrame, root: str, partition: dict) -> int:
@@ -106,14 +114,34 @@ def insert_if_absent(target: DataFrame, source: DataFrame, key: list[str]) -> Da
     return target.unionByName(source.join(target, cond, "left_anti").select(*target.columns))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", staged: str | None = None) -> None:
-    """Write a warehouse table as Parquet.
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write a new snapshot of a whole table and make it the current one; returns it.
 
-    With ``staged``, a new folder, the rows are computed into it first and the
-    table is replaced by copying them: a load that fails while computing leaves
-    the old table, and ``df`` may read the table it replaces.
+    The snapshot gets a folder of its own. Only when it is complete does one more
+    row in the table's log name it, so a load that fails at any point leaves the
+    snapshot before it, and ``df`` may read the table it replaces. Older snapshots
+    stay until someone removes them.
     """
-    if staged:
-        df.write.parquet(staged)
-        df = df.sparkSession.read.parquet(staged)
-    df.write.mode(mode).parquet(path)
+    spark, name = df.sparkSession, f"snapshot-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{path}/{name}")
+    current = _current(spark, path)
+    row = spark.createDataFrame([(current[0] + 1 if current else 1, name)], SNAPSHOTS)
+    row.coalesce(1).write.mode("append").parquet(f"{path}/log")
+    return spark.read.parquet(f"{path}/{name}")
+
+
+def published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current snapshot of a table, or None before the first."""
+    current = _current(spark, path)
+    return spark.read.parquet(f"{path}/{current[1]}") if current else None
+
+
+def _current(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    try:
+        log = spark.read.schema(SNAPSHOTS).parquet(f"{path}/log")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    last = log.agg(F.max(F.struct("number", "name")).alias("last")).first()["last"]
+    return tuple(last) if last else None

@@ -4,7 +4,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlake.sources.sinks import load_fact_slice, replace_collections, write_table
+from cohortlake.sources.sinks import load_fact_slice, publish, published, replace_collections
 
 
 def _facts(spark, n, year=2023):
@@ -47,10 +47,30 @@ def test_failed_reload_keeps_the_old_rows(spark, scratch):
         load_fact_slice(_failing(spark), root, 2023, "membership", audit)
     assert spark.read.parquet(root).count() == 5
     assert spark.read.parquet(audit).where("status = 'FAILED' and error like '%lost%'").count() == 1
-    write_table(_facts(spark, 5), f"{scratch}/dim")
+
+
+def test_published_table_outlives_a_failure_at_any_point(spark, scratch, monkeypatch):
+    path = f"{scratch}/dim"
+    assert published(spark, path) is None
+    publish(_facts(spark, 5), path)
     with pytest.raises(Exception):
-        write_table(_failing(spark), f"{scratch}/dim", staged=f"{scratch}/staged")
-    assert spark.read.parquet(f"{scratch}/dim").count() == 5
+        publish(_failing(spark), path)
+    assert published(spark, path).count() == 5
+    with monkeypatch.context() as broken:  # lost after the rows are written, before they are named
+        broken.setattr("cohortlake.sources.sinks._current", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            publish(_facts(spark, 7), path)
+    assert published(spark, path).count() == 5
+    publish(published(spark, path).where("record_id > 0"), path)
+    assert published(spark, path).count() == 4
+
+
+def test_emptied_collections_with_special_names(spark, scratch):
+    root, names = f"{scratch}/enr", ["2023/24 Fall", "a=b", "50 % {x}: 'q'", "plain"]
+    schema = "record_id long, data_collection_name string"
+    replace_collections(spark.createDataFrame([(k, n) for k, n in enumerate([*names, None])], schema), root)
+    replace_collections(spark.createDataFrame([], schema), root, loaded=[*names[:3], ""])
+    assert [r.record_id for r in spark.read.parquet(root).collect()] == [3]
 
 
 def test_loaded_collection_without_rows_is_emptied(spark, scratch):
