@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.crosswalk import XWALK_COLUMNS, mapped_codes
-from .plans import directory, facts, federal, organizations, outcomes, people, quality, reports, seeded, student_counts, students
+from .plans import directory, extracts, facts, federal, organizations, outcomes, people, quality, reports, seeded, student_counts, students
 from .plans.load import warehouse_year_load as _year_load
 from .plans.context import LoadContext
 from .plans.settings import reporting_calendar as _calendar
@@ -290,6 +290,37 @@ def unmapped_source_codes(spark, staging_dir) -> DataFrame:
     return quality.unmapped_source_codes(_ctx(spark, staging_dir))
 
 
+# Further extracts
+def _extract(name):
+    def job(spark, staging_dir, as_of=AS_OF) -> DataFrame:
+        return getattr(extracts, name)(_ctx(spark, staging_dir, as_of))
+    job.__name__, job.__doc__ = name, getattr(extracts, name).__doc__
+    return job
+
+
+def _extract_year(name):
+    def job(spark, staging_dir, school_year=SCHOOL_YEAR, as_of=AS_OF) -> DataFrame:
+        return getattr(extracts, name)(_ctx(spark, staging_dir, as_of), school_year)
+    job.__name__, job.__doc__ = name, getattr(extracts, name).__doc__
+    return job
+
+
+dim_seas = _extract("dim_seas")
+dim_charter_authorizers = _extract("dim_charter_authorizers")
+dim_charter_management_orgs = _extract("dim_charter_management_orgs")
+dim_education_networks = _extract("dim_education_networks")
+dim_ps_institutions = _extract("dim_ps_institutions")
+language_dimension = _extract("language_dimension")
+reference_lookup = _extract("staged_reference_lookup")
+course_section_fact = _extract("course_section_fact")
+ps_academic_record_fact = _extract("ps_academic_record_fact")
+title_i_count = _extract_year("title_i_count")
+neglected_delinquent_count = _extract_year("neglected_delinquent_count")
+seclusion_restraint_fact = _extract_year("seclusion_restraint_fact")
+address_bridge = _extract_year("address_bridge")
+
+
+# Reports that are stored
 def _stored(spark, df: DataFrame, name: str, target: str | None, partition: dict | None = None) -> DataFrame:
     """Write a report below ``target`` (a fresh folder when not given), replacing only ``partition``, and read it back."""
     target = target or new_run_folder(spark, name)

@@ -38,19 +38,3 @@ def decode(column: str | Column, pairs: dict[str, str], default: str | None = No
     m = F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])
     v = F.try_element_at(m, c)
     return v if default is None else F.coalesce(v, F.lit(default))
-
-
-def language_pairs(iso_639_2: DataFrame, iso_639_3: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Language dimension rows pairing ISO 639-2 and ISO 639-3 codes of the same language.
-
-    Each option set has columns (code, description); codes pair when their
-    descriptions agree (upper-cased). Rows already in ``existing`` are skipped.
-    """
-    a = iso_639_2.select(F.col("code").alias("iso_639_2_code"), norm("description").alias("_d"),
-                         F.col("description").alias("language_description"))
-    b = iso_639_3.select(F.col("code").alias("iso_639_3_code"), norm("description").alias("_d"))
-    pairs = a.join(b, "_d", "inner").drop("_d")
-    if existing is not None:
-        pairs = pairs.join(existing.select("iso_639_2_code", "iso_639_3_code"),
-                           ["iso_639_2_code", "iso_639_3_code"], "left_anti")
-    return pairs

@@ -112,20 +112,21 @@ def assign_surrogate_keys(new: DataFrame, existing: DataFrame | None, surrogate:
             .drop("_bucket", "_n", "_offset"))
 
 
-def fallback_version(df: DataFrame, versions: DataFrame, identity: Callable[[DataFrame], list[Column]], key: str,
-                     at: Column, lo: Column, hi: Column, as_of: dt.date, unknown: int = -1) -> DataFrame:
+def fallback_version(df: DataFrame, versions: DataFrame, identity: list[Column], version_identity: list[Column], key: str,
+                     at: Column, lo: Column, hi: Column, as_of: dt.date, any_time: bool = True, unknown: int = -1) -> DataFrame:
     """Add ``key`` of the version each row means, by the first of three tiers that finds one.
 
-    Of the versions with the row's ``identity``: the one valid at ``at``, else one
-    that overlaps [lo, hi], else any; always the earliest start, then the lowest key.
+    Of the versions whose ``version_identity`` is the row's ``identity``: the one valid
+    at ``at``, else one that overlaps [lo, hi], else (``any_time``) any; always the
+    earliest start, then the lowest key.
     An identity's versions are gathered in order first (there are at most as many as
     it has distinct validities), so all tiers take one join that never multiplies rows.
     """
-    names = [f"_i{k}" for k in range(len(identity(versions)))]
+    names = [f"_i{k}" for k in range(len(identity))]
     entry = F.struct(F.col("record_start_date").alias("start"), F.col(key).alias("key"), F.col("record_end_date").alias("end"))
-    people = (versions.select(*[c.alias(n) for c, n in zip(identity(versions), names)], entry.alias("v"))
+    people = (versions.select(*[c.alias(n) for c, n in zip(version_identity, names)], entry.alias("v"))
               .where(F.col(names[0]).isNotNull()).groupBy(*names).agg(F.array_sort(F.collect_list("v")).alias("_versions")))
-    keyed = df.withColumns({f"{n}_": c for n, c in zip(names, identity(df))})
+    keyed = df.withColumns({f"{n}_": c for n, c in zip(names, identity)})
     out = keyed.join(people, [F.col(f"{n}_") == F.col(n) for n in names], "left")
     at, lo, hi = F.coalesce(at, lo), F.coalesce(lo, at), F.coalesce(hi, F.lit(as_of))
 
@@ -134,7 +135,7 @@ def fallback_version(df: DataFrame, versions: DataFrame, identity: Callable[[Dat
 
     found = F.coalesce(first(lambda v: active_on(v["start"], v["end"], at, as_of)),
                        first(lambda v: (v["start"] <= hi) & (F.coalesce(v["end"], F.lit(as_of)) >= lo)),
-                       F.get("_versions", F.lit(0))["key"], F.lit(unknown).cast("long"))
+                       *([F.get("_versions", F.lit(0))["key"]] if any_time else []), F.lit(unknown).cast("long"))
     return out.withColumn(key, found).drop("_versions", *names, *[f"{n}_" for n in names])
 
 

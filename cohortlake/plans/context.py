@@ -57,6 +57,11 @@ class LoadContext:
         """The crosswalk after rollover to every staged enrollment year."""
         return crosswalk_rollover(self.table("code_crosswalk"), self.table("k12_enrollment"))
 
+    @cached_property
+    def extract_crosswalk(self) -> DataFrame:
+        """Both crosswalk tables as one, rolled over, for the codes of the further extracts."""
+        return self.crosswalk.unionByName(crosswalk_rollover(self.table("code_crosswalk_extension"), self.table("k12_enrollment")))
+
     def reporting_race(self, school_year: int) -> DataFrame | None:
         """A stored per-key reporting race for the year, when a load has written one."""
         return self.__dict__.get("_race", {}).get(int(school_year))

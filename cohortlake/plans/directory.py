@@ -96,29 +96,24 @@ def grades_offered_bridge(ctx: LoadContext, existing: DataFrame | None = None) -
     return found if existing is None else insert_if_absent(existing, found, found.columns)
 
 
+ELEMENT = ["element_id", "element_name", "definition", "url"]
+
+
+def describe_columns(df: DataFrame, elements: dict[str, dict[str, str]]) -> DataFrame:
+    """Attach the standard element of each column (id, name, definition, URL) to the schema, which Parquet files keep."""
+    return df.select(*[F.col(f"`{c}`").alias(c, metadata={k: v for k, v in elements[c].items() if k in ELEMENT}) if c in elements else F.col(f"`{c}`")
+                       for c in df.columns])
+
+
 def data_dictionary(ctx: LoadContext, tables: list[str]) -> DataFrame:
-    """Table and column rows: type, position, standard element name and definition, and filled share.
+    """Table and column rows: position, type, and the standard element that ``describe_columns`` attached.
 
-    Element metadata comes from each column's ``StructField.metadata``
-    (``element_id``, ``element_name``, ``definition``, ``url``) when the writer
-    recorded it; the filled count is measured in one pass per table.
+    A column without one is named after itself. Only schemas are read, no rows.
     """
-    parts = []
-    for t in tables:
-        df = ctx.table(t)
-        fields = df.schema.fields
-        counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                        *[F.count(F.col(f.name)).alias(f"_n{i}") for i, f in enumerate(fields)])
-        entries = [F.struct(F.lit(t).alias("table_name"), F.lit(f.name).alias("column_name"),
-                            F.lit(i + 1).alias("ordinal_position"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                            F.lit(f.metadata.get("element_id")).cast("string").alias("element_id"),
-                            F.lit(f.metadata.get("element_name")).cast("string").alias("element_name"),
-                            F.lit(f.metadata.get("definition")).cast("string").alias("definition"),
-                            F.lit(f.metadata.get("url")).cast("string").alias("url"),
-                            F.col(f"_n{i}").alias("filled_rows"), F.col("_rows").alias("table_rows"))
-                   for i, f in enumerate(fields)]
-        parts.append(counts.select(F.explode(F.array(*entries)).alias("c")).select("c.*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = []
+    for table in tables:
+        for i, f in enumerate(ctx.table(table).schema.fields, 1):
+            element = {"element_name": f.name.replace("_", " ").title()} | f.metadata
+            rows.append((table, f.name, i, f.dataType.simpleString(), *[element.get(k) for k in ELEMENT]))
+    return ctx.spark.createDataFrame(rows, "table_name string, column_name string, ordinal_position int, data_type string, "
+                                           + ", ".join(f"{k} string" for k in ELEMENT))

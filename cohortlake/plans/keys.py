@@ -12,13 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import MISSING, NO, YES, name_key
 from ..operators.crosswalk import code_option_set
 from ..operators.junk import UNKNOWN_KEY, junk_dimension
-from ..operators.versions import assign_surrogate_keys, fallback_version, version_at_first
+from ..operators.versions import fallback_version
 from .people import birth_key
 
 YES_NO = None
@@ -45,15 +45,20 @@ OTHER_NAMES = {"economic_disadvantage": "economic", "exit_grade_code": "grade_co
 
 
 def code_dimension_rows(xwalk: DataFrame, name: str, existing: DataFrame | None = None) -> DataFrame:
-    """A code dimension with its keys: members in ``existing`` keep theirs, new combinations get the next ones."""
+    """A code dimension with its keys: members in ``existing`` keep theirs, new combinations get the next ones.
+
+    Its size is bounded by the code tables, whatever the facts' size, so it is numbered as one list.
+    """
     key, attributes = CODE_DIMENSIONS[name]
     spark = xwalk.sparkSession
     if existing is None:
         existing = spark.range(1).select(F.lit(UNKNOWN_KEY).cast("long").alias(key), *[F.lit(MISSING).alias(a) for a in attributes])
     flags = spark.createDataFrame([(YES,), (NO,)], "code string")
     options = {a: code_option_set(xwalk, t, a).select(a) if t else flags for a, t in attributes.items()}
-    fresh = junk_dimension(options, existing)
-    return existing.unionByName(assign_surrogate_keys(fresh, existing, key, list(attributes)))
+    top = F.broadcast(existing.agg(F.greatest(F.max(key), F.lit(0)).alias("_top")))  # one row
+    number = F.row_number().over(Window.orderBy(*attributes)) + F.col("_top")
+    fresh = junk_dimension(options, existing).join(top).withColumn(key, number.cast("long"))
+    return existing.unionByName(fresh.drop("_top"))
 
 
 def junk_key_lookup(df: DataFrame, dimension: DataFrame, key: str, attributes: dict[str, Column]) -> DataFrame:
@@ -90,10 +95,10 @@ class Dimensions:
         a code that maps to nothing from one that was never sent.
         """
         out = person_key(df, self.people, at, F.col("entry"), F.col("exit"), as_of)
-        for dimension, own, key in ((self.schools, "school_identifier_sea", "k12_school_id"), (self.leas, "lea_identifier_sea", "k12_lea_id")):
-            column = own if own in df.columns else f"{own}_accountability"
-            out = version_at_first(out, dimension, column, own, [at, F.col("entry"), F.col("exit")], as_of, "_version", key)
-            out = out.withColumn(key, F.coalesce("_version.key", F.lit(UNKNOWN_KEY).cast("long"))).drop("_version")
+        for dimension, own, column, key in (
+                (self.schools, "school_identifier_sea", "school_identifier_sea", "k12_school_id"),
+                (self.leas, "lea_identifier_sea", "lea_identifier_sea_accountability", "k12_lea_id")):
+            out = fallback_version(out, dimension, [F.col(column)], [F.col(own)], key, at, F.col("entry"), F.col("exit"), as_of, any_time=False)
         codes = {}
         for c in df.columns:
             unmapped = F.col(sources[c]).isNotNull() & (F.col(c) == MISSING) if c in sources else F.lit(False)
@@ -109,10 +114,8 @@ def person_key(df: DataFrame, people: DataFrame, at: Column, lo: Column, hi: Col
                key: str = "k12_student_id", id_col: str = "student_identifier_state", birth: str = "birthdate") -> DataFrame:
     """Add the key of the person version of each row's identity: valid at a date, else the earliest
     that overlaps [lo, hi], else the earliest; -1 for unknown persons."""
-    def identity(rows: DataFrame) -> list[Column]:
-        return [rows[id_col], *[name_key(rows[c]) for c in ("first_name", "middle_name", "last_or_surname")], birth_key(rows[birth])]
-
-    return fallback_version(df, people, identity, key, at, lo, hi, as_of)
+    identity = [F.col(id_col), *[name_key(c) for c in ("first_name", "middle_name", "last_or_surname")], birth_key(birth)]
+    return fallback_version(df, people, identity, identity, key, at, lo, hi, as_of)
 
 
 def orphan_keys(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:

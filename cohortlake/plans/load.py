@@ -12,6 +12,7 @@ already shows as successful for the same school year.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from ..operators.junk import UNKNOWN_KEY
 from ..operators.versions import assign_surrogate_keys, close_versions, scd2_merge
 from ..sources.sinks import append_audit, load_fact_slice, publish, published, replace_collections
-from . import directory, facts, organizations, people, reports, student_counts
+from . import directory, extracts, facts, organizations, people, reports, student_counts
 from .context import LoadContext
 from .keys import CODE_DIMENSIONS, Dimensions, code_dimension_rows, orphan_keys, person_key
 from .students import reporting_race_by_key
@@ -105,7 +106,16 @@ def warehouse_year_load(ctx: LoadContext, warehouse_dir: str, school_year: int,
     L = YearLoad(ctx, warehouse_dir, school_year, restart)
     spark = ctx.spark
     ctx.use_crosswalk(L.whole("code_crosswalk", lambda old: ctx.crosswalk))
-    codes = {name: L.whole(name, lambda old, n=name: code_dimension_rows(ctx.crosswalk, n, old)) for name in CODE_DIMENSIONS}
+
+    def code_dimensions() -> int:
+        """All code dimensions at once: each is a few small jobs, which wait for each other otherwise."""
+        def load(name: str) -> int:
+            return publish(code_dimension_rows(ctx.crosswalk, name, L.table(name)), L.path(name)).count()
+        with ThreadPoolExecutor(8) as pool:
+            return sum(pool.map(load, CODE_DIMENSIONS))
+
+    L.step("code_dimensions", code_dimensions)
+    codes = {name: L.table(name) for name in CODE_DIMENSIONS}
 
     def versioned(build, key, sk):
         def merged(old: DataFrame | None) -> DataFrame:
@@ -172,6 +182,10 @@ def warehouse_year_load(ctx: LoadContext, warehouse_dir: str, school_year: int,
     L.slice("bridge_k12_student_enrollment_disabilities", "bridge_k12_student_enrollment_disabilities",
             lambda: facts.disability_bridge(ctx, L.year), "childcount")
     L.whole("bridge_grades_offered", lambda old: directory.grades_offered_bridge(ctx, old))
+    L.whole("dim_addresses", lambda old: extracts.address_dimension(ctx, old))
+    L.slice("bridge_k12_student_addresses", "bridge_k12_student_addresses", lambda: extracts.address_bridge(ctx, L.year), "childcount")
+    for name, fact_type in (("title_i_count", "titleI"), ("neglected_delinquent_count", "nord")):
+        L.slice(f"fact_{name}", "fact_k12_program_counts", lambda n=name: getattr(extracts, n)(ctx, L.year), fact_type)
     L.whole("enrollment_summary_by_school", lambda old: reports.enrollment_summary_by_school(ctx))
     L.whole("demographics_summary", lambda old: reports.demographics_summary(ctx))
 

@@ -140,8 +140,8 @@ def _current(spark: SparkSession, path: str) -> tuple[int, str] | None:
     try:
         log = spark.read.schema(SNAPSHOTS).parquet(f"{path}/log")
     except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
     last = log.agg(F.max(F.struct("number", "name")).alias("last")).first()["last"]
     return tuple(last) if last else None

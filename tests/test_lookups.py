@@ -1,7 +1,7 @@
 """Reference lookups, code decoding and language pairing on small rows made in the tests."""
 
 
-from cohortlake.operators.lookups import decode, language_pairs, reference_lookup
+from cohortlake.operators.lookups import decode, reference_lookup
 
 
 def test_reference_lookup_miss_is_null_and_no_fanout(spark):
@@ -11,12 +11,7 @@ def test_reference_lookup_miss_is_null_and_no_fanout(spark):
     assert sorted((r.id, r.state_name) for r in out.collect()) == [(1, "Alaska"), (2, None), (3, None)]
 
 
-def test_decode_and_language_pairs(spark):
+def test_decode(spark):
     df = spark.createDataFrame([("Regular",), ("Other",)], "t string")
     got = [r[0] for r in df.select(decode("t", {"Regular": "1", "Special": "2"}, "-1")).collect()]
     assert got == ["1", "-1"]
-    two = spark.createDataFrame([("spa", "Spanish"), ("eng", "English")], "code string, description string")
-    three = spark.createDataFrame([("spa", "spanish"), ("cmn", "Mandarin")], "code string, description string")
-    pairs = language_pairs(two, three)
-    assert [(r.iso_639_2_code, r.iso_639_3_code) for r in pairs.collect()] == [("spa", "spa")]
-    assert language_pairs(two, three, existing=pairs).count() == 0
