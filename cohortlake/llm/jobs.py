@@ -77,7 +77,8 @@ def shared_document_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents repeated so that small sources weigh more, in random order."""
-    return mix_sources(spark.read.parquet(f"{folder}/documents.parquet")).select("row.*", "copy")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return mix_sources(docs).select(*[F.col(f"row.`{c}`") for c in docs.columns if c != "copy"], "copy")
 
 
 def licence_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, epochs
         steps = F.broadcast(steps)
     uniform = F.shiftrightunsigned("draw", 11) / F.lit(float(2**53))
     drawn = rows.join(steps, rows["mixed_source"].eqNullSafe(steps["rated_source"]))
-    drawn = drawn.withColumn("uniform", uniform).withColumn("times", F.expr("size(filter(steps, x -> x <= uniform))")).where("times > 0")
+    drawn = drawn.withColumn("uniform", uniform).withColumn("times", F.expr("least_times + size(filter(steps, x -> x <= uniform))")).where("times > 0")
     copies = drawn.select("row", F.explode(F.sequence(F.lit(1), "times")).alias("copy"), "draw")
     copies = copies.withColumn("place", F.xxhash64(F.lit(seed), "draw", "copy"))
     return copies.repartition("place").sortWithinPartitions("place").select("row", "copy")
@@ -53,10 +53,20 @@ def repetition_rates(sizes: DataFrame, weights: dict[str, float] | None, epochs:
 
 
 def cumulative_poisson(rates: DataFrame) -> DataFrame:
-    """Add `steps`: P(count <= k) for k = 0, 1, ... up to where nothing is left to double precision."""
-    terms = rates.withColumn("k", F.explode(F.sequence(F.lit(0), F.ceil(F.col("rate") + 12 * F.sqrt("rate") + 30).cast("int"))))
-    upto = Window.partitionBy("rated_source").orderBy("k")
-    log_factorial = F.sum(F.log(F.greatest("k", F.lit(1)))).over(upto)
-    terms = terms.withColumn("chance", F.exp(F.col("k") * F.log("rate") - F.col("rate") - log_factorial))
-    terms = terms.withColumn("below", F.sum("chance").over(upto))
-    return terms.groupBy("rated_source", "rate").agg(F.array_sort(F.collect_list("below")).alias("steps"))
+    """Add `least_times`, n, and `steps`: P(count <= k) for k = n, n + 1, ...
+
+    Only counts around the mean are listed, 12 standard deviations and 30 to either
+    side: none outside them is ever drawn in double precision. So a list grows
+    with the square root of the rate.
+    """
+    mean, reach = F.floor("rate"), F.ceil(12 * F.sqrt("rate") + 30)
+    terms = rates.withColumn("least_times", F.greatest(mean - reach, F.lit(0)).cast("int"))
+    terms = terms.withColumn("k", F.explode(F.sequence("least_times", (mean + reach).cast("int"))))
+    source = Window.partitionBy("rated_source")
+    upto = source.orderBy("k")
+    # Each count's chance relative to the one before is rate / k.
+    ratio = F.when(F.col("k") > F.col("least_times"), F.log("rate") - F.log("k")).otherwise(0.0)
+    terms = terms.withColumn("logarithm", F.sum(ratio).over(upto))
+    terms = terms.withColumn("chance", F.exp(F.col("logarithm") - F.max("logarithm").over(source)))
+    terms = terms.withColumn("below", F.sum("chance").over(upto) / F.sum("chance").over(source))
+    return terms.groupBy("rated_source", "rate", "least_times").agg(F.array_sort(F.collect_list("below")).alias("steps"))

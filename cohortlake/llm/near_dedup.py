@@ -56,9 +56,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
 
 def without_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The rows of docs, one of each class of near-duplicates; only rows that are repeated as a whole are shuffled to do so."""
-    kept = checkpointed(_classes(docs, text, key, words, similarity).where("is_first").select(F.col("id").alias("_row_id"), F.col("n").alias("_n")))
-    found = docs.withColumn("_row_id", _row_id(text, key)).join(kept, "_row_id")
-    return found.where("_n = 1").unionByName(found.where("_n > 1").dropDuplicates(["_row_id"])).select(docs.columns)
+    kept = checkpointed(_classes(docs, text, key, words, similarity).where("is_first").select("id", "n"))
+    found = docs.select(F.struct("*").alias("row"), _row_id(text, key).alias("id")).join(kept, "id")
+    return found.where("n = 1").unionByName(found.where("n > 1").dropDuplicates(["id"])).select("row.*")
 
 
 def _row_id(text: str, key: str) -> Column:

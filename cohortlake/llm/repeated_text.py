@@ -62,7 +62,7 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> DataF
 
     def phrases(table: pa.Table) -> pa.Table:
         cell = _Cell(table, length)
-        return _messages(table, 1, *cell.phrase_keys(), buckets)
+        return _messages(table, 1, *cell.phrase_keys()[:2], buckets)
 
     def strings(key, table: pa.Table, answers: pa.Table) -> pa.Table:
         cell = _Cell(table, length)
@@ -157,16 +157,24 @@ class _Cell:
         self.reach = np.minimum(self.next + length - 1, self.stop)
         self.long = np.flatnonzero(self.reach - self.start >= length)
 
-    def phrase_keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of all whole phrases, then of all phrases with what follows them."""
+    def phrase_keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct keys of all whole phrases and of all phrases with what follows them.
+
+        With them: which key each of these phrases has (whole ones first), where
+        each key is first, and how often it occurs here.
+        """
         start = np.concatenate([self.start[self.whole], self.start[self.long]])
         end = np.concatenate([self.next[self.whole] + TRIGGER_WIDTH, self.reach[self.long]])
-        return self.hash.of(start, end), self.other.of(start, end)
+        keys, first, which, counts = np.unique(self.hash.of(start, end), return_index=True, return_inverse=True, return_counts=True)
+        return keys, self.other.of(start[first], end[first]), which, first, counts
 
     def learn_phrases(self, answers: pa.Table, buckets: int) -> None:
         """Find the starts known to be repeated, and those that are still to be compared."""
-        _, spread = self.phrase_keys()
+        _, spread, which, first, counts = self.phrase_keys()
         repeated, earliest = (_read(answers, 1, spread, buckets, x) for x in ("repeated", "earliest"))
+        is_first = np.zeros(len(which), bool)
+        is_first[first] = True
+        repeated, earliest = (repeated | (counts > 1))[which], earliest[which] & is_first
         cut = len(self.whole)
         n = len(self.data)
         once = self.whole[~repeated[:cut]]

@@ -27,6 +27,17 @@ def canonical_url(url: Column) -> Column:
     return F.concat(host, F.regexp_replace(F.regexp_replace(bare, r"^[^/?]*", ""), r"/+(?=$|\?)", ""))
 
 
+def _by_lower_name(headers: Column) -> Column:
+    """Headers by lower-case name, one entry for each."""
+    entries = F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>")))
+
+    def entry(name: Column) -> Column:
+        values = F.transform(F.filter(entries, lambda e: F.lower(e["key"]) == name), lambda e: e["value"])
+        return F.struct(name.alias("key"), F.when(F.size(values) == 1, values[0]).otherwise(F.array_join(F.array_sort(values), ", ")).alias("value"))
+
+    return F.map_from_entries(F.transform(F.array_distinct(F.transform(entries, lambda e: F.lower(e["key"]))), entry))
+
+
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Find for each revisit the response it stands for.
 
@@ -44,10 +55,10 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
     Of several responses at one time the largest record_id counts. A response
     taken at the very time of the revisit is not earlier. Header names compare
-    without case; repeated rows give repeated results.
+    without case; the values of names that differ in case alone are sorted and joined by ", ".
+    Repeated rows give repeated results.
     """
-    lowered = F.map_from_entries(F.array_distinct(F.transform(F.map_entries(F.coalesce("headers", F.create_map().cast("map<string,string>"))), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))))
-    rows = captures.select("record_id", "url", "captured_at", F.coalesce("is_revisit", F.lit(False)).alias("is_revisit"), lowered.alias("headers"))
+    rows = captures.select("record_id", "url", "captured_at", F.coalesce("is_revisit", F.lit(False)).alias("is_revisit"), _by_lower_name(F.col("headers")).alias("headers"))
     rows = rows.withColumn("page", canonical_url(F.col("url"))).withColumn("block", F.floor(F.unix_timestamp("captured_at") / BLOCK_SECONDS))
     known = rows.where("page is not null and captured_at is not null")
     response = F.when(~F.col("is_revisit"), F.struct("captured_at", F.col("record_id").alias("response_id"), F.col("headers").alias("response_headers")))

@@ -22,7 +22,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def _ensure_folder(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="corpus-"))
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and context.master.split("[")[0] != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="corpus-"))
 
 
 def text_bytes(df: DataFrame, column: str = "text") -> int:

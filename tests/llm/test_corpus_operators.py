@@ -1,6 +1,7 @@
 """Each corpus operator against a plain version of it, on small rows with nulls, empty and repeated texts."""
 
 import datetime as dt
+import math
 import re
 from collections import Counter
 from random import Random
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlake.llm.components import connected_components
 from cohortlake.llm.decontaminate import find_passages
 from cohortlake.llm.licences import Automaton, scan_licences
-from cohortlake.llm.mixing import mix_sources
+from cohortlake.llm.mixing import cumulative_poisson, mix_sources
 from cohortlake.llm.near_dedup import near_duplicates, without_near_duplicates
 from cohortlake.llm.passages import shared_passages
 from cohortlake.llm.quality import score_quality, train_quality
@@ -229,3 +230,22 @@ def test_revisits(spark):
 def test_canonical_url(spark):
     urls = ["HTTP://WWW.Site.org:80/a/?utm_source=f&b=1#c", "site.org/a?b=1", "https://site.org/a/?b=1&utm_id=2"]
     assert {r[0] for r in spark.createDataFrame([(u,) for u in urls], "u string").select(canonical_url(F.col("u"))).collect()} == {"site.org/a?b=1"}
+
+
+def test_headers_that_differ_in_case_are_joined(spark):
+    day = dt.datetime(2024, 1, 1)
+    rows = [(1, "http://a.example/", day, False, {"ETag": "x", "Set-Cookie": "a", "set-cookie": "b"}), (2, "http://a.example/", day + dt.timedelta(days=1), True, {"etag": "x", "Date": "d", "DATE": "e"})]
+    found = resolve_revisits(spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, is_revisit boolean, headers map<string,string>")).collect()
+    assert [(r.outcome, r.headers["set-cookie"], r.headers["date"]) for r in found] == [("resolved", "a, b", "d, e")]
+    assert resolve_revisits(spark.createDataFrame([], "record_id long, url string, captured_at timestamp, is_revisit boolean, headers map<string,string>")).count() == 0
+
+
+def test_counts_follow_the_poisson_distribution_at_any_rate(spark):
+    rates = spark.createDataFrame([("a", 0.3), ("b", 40.0), ("c", 67e6)], "rated_source string, rate double")
+    for r in cumulative_poisson(rates).collect():
+        assert len(r.steps) < 100 + 26 * r.rate**0.5
+        below, chance = 0.0, None
+        for k, step in enumerate(r.steps, r.least_times):
+            chance = math.exp(k * math.log(r.rate) - r.rate - math.lgamma(k + 1))
+            below += chance
+            assert abs(step - below) < 1e-6

@@ -73,3 +73,13 @@ def test_quality_of_no_documents(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     model = train_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     assert score_quality(docs, model).count() == 0
+
+
+def test_stages_keep_columns_with_names_of_their_own(spark, folder):
+    """Every stage passes on columns that are named like those it works with."""
+    own = ["is_cut", "no_text", "_row_id", "id", "n", "row", "doc", "score", "kept", "copy", "items", "draw"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns({c: F.concat(F.lit(f"{c} "), F.col("doc_id").cast("string")) for c in own})
+    for name, stage in pipeline.STAGES:
+        docs = pipeline.written(stage(spark, docs, folder))
+        kept = [c for c in own if c != "copy" or name != "mixing"]
+        assert docs.count() > 0 and docs.where(" or ".join(f"`{c}` <> concat('{c} ', doc_id)" for c in kept)).count() == 0
