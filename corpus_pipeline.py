@@ -32,15 +32,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut 200-byte strings that occur more than once; characters cut in half go too. Other documents stay as they are."""
-    found = cut_repeats(docs.withColumn("no_text", F.col("text").isNull()))
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    found = cut_repeats(docs.select(others.alias("doc"), F.col("text").isNull().alias("no_text"), "text"))
     text, lost, escape = F.col("kept").cast("string"), F.lit("\ufffd"), F.lit("\x01")
     # Replacement characters of the text itself are escaped while broken bytes become such characters and go.
     whole = F.replace(F.replace(text, escape, F.lit("\x01a")), lost, F.lit("\x01b"))
     whole = F.replace(F.make_valid_utf8(whole), lost, F.lit(""))
     whole = F.replace(F.replace(whole, F.lit("\x01b"), lost), F.lit("\x01a"), escape)
     is_cut = F.col("n_removed") > 0
-    cut = found.select("row.*", F.when(~F.col("row.no_text"), F.when(is_cut, whole).otherwise(text)).alias("text"), is_cut.alias("is_cut"))
-    return cut.withColumn("n_chars", F.when(F.col("is_cut"), F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    new = {"text": F.when(~F.col("row.no_text"), F.when(is_cut, whole).otherwise(text))}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(is_cut, F.length(new["text"]).cast("long")).otherwise(F.col("row.doc.n_chars"))
+    return found.select(*[(new[c] if c in new else F.col(f"row.doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,8 +53,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents so that small sources weigh more, and shuffle."""
-    return mix_sources(docs).select("row.*", "copy")
+    """Repeat documents so that small sources weigh more, and shuffle; `copy` numbers the copies, in place of any such column."""
+    return mix_sources(docs).select(*[F.col(f"row.`{c}`") for c in docs.columns if c != "copy"], "copy")
 
 
 STAGES = [
