@@ -121,6 +121,9 @@ def dim_people_unified(ctx: LoadContext) -> DataFrame:
     rows of the same id, names and birth date with overlapping validity;
     college-only people are added; an unlinked K-12 row is dropped when a linked
     row has the same id, birth date and start; all end dates are recomputed.
+    Rows without a student id belong to no person and are left out. Links are
+    those of a record: a college record linked to no K-12 row has a row of its own,
+    also when another record of the same person is linked.
     """
     as_of = ctx.as_of
     k12 = ctx.table("k12_enrollment").where(~F.upper(F.coalesce("data_collection_name", F.lit(""))).contains("DSCP"))

@@ -21,11 +21,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.codes import KEY, MISSING, NO, YES, flag_text, norm, with_student_key
+from ..functions.codes import KEY, MISSING, NO, YES, flag_text, name_key, norm, with_student_key
 from ..functions.dates import active_on, age_on, overlaps, within
 from ..operators.crosswalk import CodeSpec, map_codes
 from ..operators.temporal import active_at_point, attach, join_one, lowest, reduced_side, starts_within
+from ..operators.versions import broadcast_if_at_most
 from .context import LoadContext
+from .people import birth_key
 from .settings import membership_grades
 from .students import reporting_race_by_key
 
@@ -90,8 +92,8 @@ def with_reporting_race(ctx: LoadContext, df: DataFrame, school_year: int) -> Da
 
     Rows with a student id join on the plain key, reusing the partitioning of
     the earlier student-key joins; rows without an id take the race of their
-    id-less (LEA, school) group from a broadcast side that holds at most one
-    row per district and school pair.
+    id-less (LEA, school) group, at most one row per district and school pair,
+    broadcast after a bounded count.
     """
     race = ctx.reporting_race(school_year)
     if race is None:
@@ -103,7 +105,7 @@ def with_reporting_race(ctx: LoadContext, df: DataFrame, school_year: int) -> Da
     out = df.join(known, cond, "left").drop(*["_race_" + k for k in KEY])
     no_id = race.where(F.col("k_sid").isNull()).select(
         F.col("k_lea").alias("_n_lea"), F.col("k_sch").alias("_n_sch"), F.col("race_code").alias("_n_race"))
-    out = out.join(F.broadcast(no_id), F.col("k_sid").isNull() & (F.col("k_lea") == F.col("_n_lea"))
+    out = out.join(broadcast_if_at_most(no_id), F.col("k_sid").isNull() & (F.col("k_lea") == F.col("_n_lea"))
                    & (F.col("k_sch") == F.col("_n_sch")), "left")
     return (out.withColumn("race_code", F.coalesce("race_code", "_n_race", F.lit(MISSING)))
             .drop("_n_lea", "_n_sch", "_n_race"))
@@ -270,19 +272,15 @@ def hs_grad_ps_enrollment(ctx, school_year: int = 2023) -> DataFrame:
     """
     e = year_enrollments(ctx, school_year, ["high_school_diploma_type", "last_or_surname", "birthdate"])
     e = e.where(F.col("high_school_diploma_type").isNotNull())
+    person = [F.col("student_identifier_state"), name_key("last_or_surname"), birth_key("birthdate")]
+    # A later college entry exists exactly when the person's last one is late enough.
+    last = (ctx.table("ps_enrollment").where(F.col("student_identifier_state").isNotNull())
+            .groupBy(*[c.alias(f"_p{k}") for k, c in enumerate(person)]).agg(F.max(F.to_date("entry_date")).alias("_last_entry")))
+    e = e.join(last, [c == F.col(f"_p{k}") for k, c in enumerate(person)], "left")
+    later = F.col("_last_entry") >= F.coalesce("exit", F.lit(ctx.as_of))
+    e = e.withColumn("ps_enrolled", _yes_no(F.coalesce(later, F.lit(False)))).drop("_p0", "_p1", "_p2", "_last_entry")
     e = _status_flags(ctx, e, ["economic", "english_learner"])
     e = _idea_begins(ctx, e, False)
-    ps = ctx.table("ps_enrollment").select(
-        F.col("student_identifier_state").alias("p_sid"),
-        F.coalesce(norm("last_or_surname"), F.lit("")).alias("p_last"),
-        F.coalesce("birthdate", F.lit(dt.date(1900, 1, 1))).alias("p_birth"),
-        F.to_date("entry_date").alias("p_entry")).distinct()
-    cond = ((F.col("student_identifier_state") == F.col("p_sid"))
-            & (F.coalesce(norm("last_or_surname"), F.lit("")) == F.col("p_last"))
-            & (F.coalesce("birthdate", F.lit(dt.date(1900, 1, 1))) == F.col("p_birth"))
-            & (F.col("p_entry") >= F.coalesce(F.col("exit"), F.lit(ctx.as_of))))
-    linked = e.join(ps, cond, "left_semi").select("record_id").withColumn("_linked", F.lit(True))
-    e = e.join(linked, "record_id", "left").withColumn("ps_enrolled", _yes_no(F.coalesce("_linked", F.lit(False))))
     e = with_reporting_race(ctx, e, school_year)
     return _finish(ctx, e, [], ["ps_enrolled", "race_code", "economic", "english_learner", "idea_indicator"])
 

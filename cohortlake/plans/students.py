@@ -18,7 +18,8 @@ def reporting_race_by_key(enrollment: DataFrame, person_race: DataFrame, xwalk:
     Hispanic ethnicity on any enrollment row of the key and year wins; else a
     key with more than one mapped race row (repeats included) is two or more
     races; else the one mapped race; else MISSING. Race rows whose code the
-    year's crosswalk does not map drop out. With ``school_year`` given, the
+    year's crosswalk does not map drop out; enrollments without a year are a
+    group of their own. With ``school_year`` given, the
     result is grouped by the key alone, so it joins to facts of that year
     without another shuffle.
     """
@@ -50,7 +51,7 @@ def student_reporting_race(ctx: LoadContext) -> DataFrame:
            .select("student_identifier_state", "lea_identifier_sea_accountability", "school_identifier_sea",
                    "school_year", *KEY).distinct())
     cond = (ids["k_sid"].eqNullSafe(race["k_sid"]) & (ids["k_lea"] == race["k_lea"])
-            & (ids["k_sch"] == race["k_sch"]) & (ids["school_year"] == race["school_year"]))
+            & (ids["k_sch"] == race["k_sch"]) & ids["school_year"].eqNullSafe(race["school_year"]))
     return (ids.join(race, cond, "left")
             .select("student_identifier_state", "lea_identifier_sea_accountability", "school_identifier_sea",
                     ids["school_year"], F.coalesce(race["race_code"], F.lit(MISSING)).alias("race_code")))
