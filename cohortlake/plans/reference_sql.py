@@ -333,7 +333,7 @@ SELECT DISTINCT k.student_identifier_state, k.lea_identifier_sea_accountability,
        coalesce(r.race_code, 'MISSING') AS race_code
 FROM k12_enrollment k LEFT JOIN race r
   ON r.sid IS NOT DISTINCT FROM k.student_identifier_state AND r.lea = coalesce(k.lea_identifier_sea_accountability, '')
- AND r.sch = coalesce(k.school_identifier_sea, '') AND r.school_year = k.school_year
+ AND r.sch = coalesce(k.school_identifier_sea, '') AND r.school_year IS NOT DISTINCT FROM k.school_year
 """
 
 STUDENT_AGE_ON_DATE_SQL = _with(KEYED) + f"""
@@ -415,7 +415,7 @@ DEMOGRAPHICS_SUMMARY_SQL = _with(XWALK, RACE) + f"""
 SELECT k.school_year,
        coalesce((SELECT race_code FROM race r WHERE r.sid IS NOT DISTINCT FROM k.student_identifier_state
                  AND r.lea = coalesce(k.lea_identifier_sea_accountability, '') AND r.sch = coalesce(k.school_identifier_sea, '')
-                 AND r.school_year = k.school_year), 'MISSING') AS race_code,
+                 AND r.school_year IS NOT DISTINCT FROM k.school_year), 'MISSING') AS race_code,
        k.hispanic_latino_ethnicity AS hispanic, {_code('RefSex', 'k.sex', year='k.school_year')} AS sex_code,
        count(*) AS enrollments, count(*) AS student_count
 FROM k12_enrollment k GROUP BY 1, 2, 3, 4
