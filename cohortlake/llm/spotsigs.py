@@ -10,11 +10,12 @@ without a look inside when their lengths alone rule the wanted similarity out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .words import BASE, mix, pieces, split_words
@@ -70,6 +71,38 @@ def add_likeness(df: DataFrame, pairs: dict[str, tuple[str, str]], at_least: flo
     return df
 
 
+def similar_fingerprints(df: DataFrame, at_least: float = 0.8, key: str = "doc_id", fingerprint: str = "fingerprint") -> DataFrame:
+    """Pairs of different fingerprints with a Jaccard similarity of `at_least` or more, and no others.
+
+    Returns key and other_id, each the smallest key that has the fingerprint, and
+    likeness; texts with equal fingerprints stand for each other and make no pairs.
+    Fingerprints meet only inside partitions of set lengths that allow the similarity,
+    and only if they share one of their rarest chains: of n chains, any n - at_least * n + 1
+    hold one that both have. Empty and null fingerprints and null keys have no pairs.
+    """
+    if not 0 < at_least < 1:
+        raise ValueError("at_least must lie between 0 and 1")
+    prints = df.select(F.col(f"`{key}`").alias("id"), F.col(f"`{fingerprint}`").alias("print")).where("id is not null and print <> ''")
+    # A key may come with several fingerprints, so the print's hash tells them apart.
+    prints = prints.groupBy("print").agg(F.min("id").alias("id")).select(F.struct("id", F.xxhash64("print").alias("hash")).alias("set"), "print")
+    chains = prints.select("set", F.expr(f"length(print) div {DIGITS}").alias("n"), F.explode(F.regexp_extract_all("print", F.lit(f"(.{{{DIGITS}}})"))).alias("chain"))
+    ranked = chains.join(chains.groupBy("chain").agg(F.count("*").alias("sets")), "chain")
+    ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("set").orderBy("sets", "chain")))
+    rare = ranked.where((F.col("sets") > 1) & (F.col("rank") <= F.col("n") - F.ceil(at_least * F.col("n") - 1e-9) + 1))
+
+    def part(n: Column) -> Column:
+        return F.floor(F.log(n) / -math.log(at_least))
+
+    longest = F.floor(F.col("n") / at_least + 1e-9)
+    one = rare.select("chain", F.col("set").alias("a"), F.col("n").alias("n_a"), longest.alias("longest"), F.explode(F.sequence(part(F.col("n")), part(longest))).alias("part"))
+    other = rare.select("chain", F.col("set").alias("b"), F.col("n").alias("n_b"), part(F.col("n")).alias("part"))
+    is_longer = (F.col("n_b") > F.col("n_a")) | ((F.col("n_b") == F.col("n_a")) & (F.col("a") < F.col("b")))
+    pairs = one.join(other, ["chain", "part"]).where(is_longer & (F.col("n_b") <= F.col("longest"))).select("a", "b").distinct()
+    both = pairs.join(prints.select(F.col("set").alias("a"), F.col("print").alias("print_a")), "a").join(prints.select(F.col("set").alias("b"), F.col("print").alias("print_b")), "b")
+    found = add_likeness(both, {"likeness": ("print_a", "print_b")}).where(F.col("likeness") >= at_least)
+    return found.select(F.least("a.id", "b.id").alias(key), F.greatest("a.id", "b.id").alias("other_id"), "likeness")
+
+
 def _hashes(words: list[str]) -> np.ndarray:
     return np.sort(split_words(pa.array(words)).hashes)
 

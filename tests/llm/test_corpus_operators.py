@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import re
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -18,7 +19,7 @@ from cohortlake.llm.passages import shared_passages
 from cohortlake.llm.quality import score_quality, train_quality
 from cohortlake.llm.repeated_text import cut_repeats
 from cohortlake.llm.revisits import canonical_url, resolve_revisits
-from cohortlake.llm.spotsigs import add_fingerprints, add_likeness
+from cohortlake.llm.spotsigs import add_fingerprints, add_likeness, similar_fingerprints
 from cohortlake.llm.toxicity import score_toxicity, train_toxicity
 from cohortlake.llm.training import is_held_out
 from cohortlake.llm.words import split_words
@@ -249,3 +250,26 @@ def test_counts_follow_the_poisson_distribution_at_any_rate(spark):
             chance = math.exp(k * math.log(r.rate) - r.rate - math.lgamma(k + 1))
             below += chance
             assert abs(step - below) < 1e-6
+
+
+@pytest.mark.parametrize("at_least", [0.5, 0.8])
+def test_similar_fingerprints_are_those_of_all_pairs(spark, at_least):
+    chance = Random(7)
+    sets = [{chance.randrange(40) for _ in range(chance.randint(1, 30))} for _ in range(60)]
+    for one in sets[:40]:  # near copies, and copies at the very threshold
+        sets.append({*one, *range(100, 100 + len(one) // 4)})
+        sets.append({x for x in one if x % 9})
+    prints = ["".join(f"{x:08x}" for x in sorted(s)) for s in sets] + ["", None]
+    rows = [(k, p) for k, p in enumerate(prints)] + [(200, prints[0]), (3, prints[1]), (None, "0" * 8)]
+    first = {}
+    for k, p in rows:
+        if p and k is not None:
+            first[p] = min(k, first.get(p, k))
+    expected = []
+    for a, b in combinations(first, 2):
+        x, y = ({p[k : k + 8] for k in range(0, len(p), 8)} for p in (a, b))
+        if len(x & y) / len(x | y) >= at_least:
+            expected.append((*sorted((first[a], first[b])), len(x & y) / len(x | y)))
+    df = spark.createDataFrame(rows, "doc_id long, fingerprint string")
+    assert expected and sorted(map(tuple, similar_fingerprints(df, at_least).collect())) == sorted(expected)
+    assert similar_fingerprints(df.limit(0)).count() == 0
