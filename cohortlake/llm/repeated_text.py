@@ -15,7 +15,7 @@ distinct ones. Two exchanges settle every position:
 
 Only hashes are exchanged, dealt into buckets by their value and packed; every
 task sends a repeated string once, so no passage is too common. Texts are
-shuffled once and kept compressed in the checkpoint folder.
+kept compressed in the checkpoint folder and dealt into cells from there.
 """
 
 from __future__ import annotations
@@ -57,8 +57,7 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> DataF
     texts = docs.select(row.alias("row"), F.col(f"`{text}`").alias("text"))
     texts = texts.withColumn("cell", F.pmod(F.xxhash64(F.to_json("row"), "text"), F.lit(cells)))
     packed = texts.mapInArrow(_compress, texts.withColumn("text", F.col("text").cast("binary")).withColumn("size", F.lit(0)).schema)
-    width = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + total // (64 << 20))
-    packed = checkpointed(packed.repartition(width, "cell"))
+    packed = checkpointed(packed)
 
     def phrases(table: pa.Table) -> pa.Table:
         cell = _Cell(table, length)
