@@ -25,3 +25,8 @@ def test_year_filter_reaches_the_scan(spark, staging_dir):
     plan = _plan(jobs.membership_count(spark, staging_dir))
     assert "PushedFilters: [IsNotNull(school_year), EqualTo(school_year,2023)" in plan
     assert "LessThanOrEqual(enrollment_entry_date,2022-10-01)" in plan
+
+
+def test_people_are_shuffled_once(spark, staging_dir):
+    plan = _plan(jobs.dim_people_unified(spark, staging_dir))
+    assert plan.count("Exchange") == 1 and plan.count("FileScan") == 2
