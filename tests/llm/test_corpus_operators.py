@@ -163,6 +163,13 @@ def test_edited_passages_are_found_down_to_the_stated_identity(spark, prose):
     assert set(range(40)) | set(range(60, 100)) <= found and len(found) >= 80 + 34
 
 
+def test_edited_passages_are_found_beside_a_line_that_is_often_repeated(spark, prose):
+    line, passage = prose(6), prose(100)
+    edited = " ".join(f"edit{k}" if k % 8 == 7 else w for k, w in enumerate(passage.split()))
+    texts = [" ".join([prose(30), p, prose(70), *(f"{line} {prose(2)}" for _ in range(90))]) for p in (passage, edited)]
+    assert {k for k, start, end in passages(spark, texts) if start <= 30 and end >= 126} == {0, 1}
+
+
 def test_sources_reach_their_weights(spark):
     rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), F.expr("case when id % 3 > 0 then 'big' when id % 2 = 0 then 'small' end").alias("source"))
     mixed = mix_sources(rows, {"big": 1.0, "small": 1.0, None: 2.0}).cache()
