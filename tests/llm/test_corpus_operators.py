@@ -67,6 +67,13 @@ def test_repeated_strings_are_cut(spark, texts):
     assert cut_repeats(table(spark, texts).limit(0)).count() == 0
 
 
+def test_texts_are_shuffled_once_to_cut_repeats(spark, texts):
+    found = cut_repeats(table(spark, texts))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("_compress") == 1
+
+
 def test_near_duplicates_share_a_class(spark, texts):
     found = {r.doc_id: r for r in near_duplicates(table(spark, texts)).collect()}
     assert [found[k].class_id for k in range(len(texts))] == [0, 0, 0, 3, 4, 5, 6, 6, 6, 9, 10, 10, 12, 13]
