@@ -7,9 +7,11 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlake.llm import passages as shared
 from cohortlake.llm.components import connected_components
 from cohortlake.llm.decontaminate import find_passages
 from cohortlake.llm.licences import Automaton, scan_licences
@@ -177,6 +179,14 @@ def test_edited_passages_are_found_beside_a_line_that_is_often_repeated(spark, p
     assert {k for k, start, end in passages(spark, texts) if start <= 30 and end >= 126} == {0, 1}
 
 
+def test_texts_that_share_only_scattered_phrases_are_not_aligned(prose, monkeypatch):
+    phrases = [prose(4) for _ in range(8)]
+    texts = [" ".join(f"{p} {prose(9)}" for p in phrases) for _ in range(2)]
+    one, other = (split_words(pa.array([t])).hashes.astype("uint32") for t in texts)
+    monkeypatch.setattr(shared, "common_runs", lambda *_: pytest.fail("aligned"))
+    assert shared.aligned(one, other, 50, 0.8) == []
+
+
 def test_sources_reach_their_weights(spark):
     rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), F.expr("case when id % 3 > 0 then 'big' when id % 2 = 0 then 'small' end").alias("source"))
     mixed = mix_sources(rows, {"big": 1.0, "small": 1.0, None: 2.0}).cache()
