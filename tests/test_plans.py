@@ -3,6 +3,8 @@
 import pytest
 
 from cohortlake import jobs
+from cohortlake.plans import facts, reports
+from cohortlake.plans.context import STUDENT_TABLES, LoadContext
 
 JOBS = ["membership_count", "child_count", "special_ed_exit", "homeless_count", "graduation_cohort",
         "k12_enrollment_fact", "discipline_fact", "dim_leas", "dim_people_students", "race_bridge",
@@ -30,3 +32,13 @@ def test_year_filter_reaches_the_scan(spark, staging_dir):
 def test_people_are_shuffled_once(spark, staging_dir):
     plan = _plan(jobs.dim_people_unified(spark, staging_dir))
     assert plan.count("Exchange") == 1 and plan.count("FileScan") == 2
+
+
+def test_kept_students_are_not_shuffled_again(spark, staging_dir):
+    ctx = LoadContext.open(spark, staging_dir)
+    with ctx.students_kept():
+        for rows in (ctx.spells, *map(ctx.table, STUDENT_TABLES)):
+            rows.count()  # a plan can rely on kept rows once they are there
+        plan = _plan(facts.special_education_fact(ctx)) + _plan(reports.demographics_summary(ctx))
+    again = [x for x in plan.splitlines() if "Exchange hashpartitioning(" in x and "k_sid" in x and "ENSURE_REQUIREMENTS" in x]
+    assert "InMemoryTableScan" in plan and not again
